@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import WIDE_INTEGER, ratio
-from shelfrank.operators.grouping import running_totals
+from shelfrank.operators.grouping import running_totals, with_every_value
 from shelfrank.operators.ranking import DEFAULT_ALPHA, blend
-from shelfrank.session import summary_frame
 
 ALPHA_STEPS = 10
 HISTOGRAM_BINS = 25
@@ -73,8 +72,7 @@ def compare_scores(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
     """The ``curve_areas`` of several score columns, one row per ``score_name``."""
     stacked = rows.unpivot("label", list(scores), "score_name", "score")
     measured = separation(stacked, "score", ["score_name"], LEAST_PAIRS_TO_REPORT)
-    names = summary_frame(rows.sparkSession, [[name] for name in scores], "score_name string")
-    return names.join(measured, "score_name", "left").fillna(0)
+    return with_every_value(measured, "score_name", scores)
 
 
 def alpha_sweep(candidates: DataFrame, steps: int = ALPHA_STEPS) -> DataFrame:
@@ -85,8 +83,7 @@ def alpha_sweep(candidates: DataFrame, steps: int = ALPHA_STEPS) -> DataFrame:
     alpha = F.col("step") / steps
     blends = candidates.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
     measured = separation(blends.withColumn("score", blend(alpha)), "score", ["step"], LEAST_PAIRS_TO_TUNE)
-    grid = summary_frame(candidates.sparkSession, [[step] for step in range(steps + 1)], "step int")
-    sweep = grid.join(measured, "step", "left").select("step", alpha.alias("alpha"), "auc").fillna(0.0)
+    sweep = with_every_value(measured, "step", range(steps + 1)).select("step", alpha.alias("alpha"), "auc")
 
     whole_grid = Window.partitionBy()
     winner = F.max_by("alpha", F.struct("auc", -F.col("step"))).over(whole_grid)

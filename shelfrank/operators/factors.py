@@ -1,13 +1,14 @@
 """Latent factors as a second source of candidates: implicit-feedback ALS and an exact top-k search."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.grouping import join_lookup, running_totals, spread, task_count
-from shelfrank.operators.ranking import LIST_LENGTH, best_per_user
+from shelfrank.operators.grouping import fan_out, join_lookup, running_totals, spread, task_count
+from shelfrank.operators.ranking import LIST_LENGTH, best_per_user, with_score_to_beat
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently
 from shelfrank.storage.scratch import materialize, scratch_folder
@@ -22,10 +23,10 @@ _BOUND_SLACK = 1 + 1e-9
 class FactorSettings:
     """Length of the vectors, and how ALS learns them."""
 
-    rank: int = 8
-    iterations: int = 8
-    regularization: float = 0.1
-    confidence: float = 4.0
+    rank: int = 16
+    iterations: int = 5
+    regularization: float = 0.5
+    confidence: float = 1.0
     seed: int = 42
 
 
@@ -79,20 +80,22 @@ def best_unheld_items(
     norm = F.sqrt(_dot("vector", "vector", rank))
     users = users.select("user_id", F.col("vector").alias("taste"), norm.alias("user_norm"))
     ordered = running_totals(items.withColumns({"norm": norm, "n": F.lit(1)}), [], [F.desc("norm"), "item_id"], ["n"])
-    blocks = materialize(ordered.withColumn("block", F.floor((F.col("running_n") - 1) / block_size)))
-
-    def unheld_scores(visits: DataFrame) -> DataFrame:
-        pairs = join_lookup(spread(visits, "user_id", "block"), blocks, ["block"], "inner")
-        scored = pairs.withColumn("score", _dot("taste", "vector", rank)).where(F.col("score") >= F.col("to_beat"))
+    blocks = materialize(
+        ordered.groupBy(F.floor((F.col("running_n") - 1) / block_size).alias("block")).agg(
+            F.max("norm").alias("norm"), F.collect_list(F.struct("item_id", "vector")).alias("members")
+        )
+    )
+
+    def unheld_scores(pairs: DataFrame, least: Column) -> DataFrame:
+        scored = pairs.withColumn("score", _dot("taste", "vector", rank)).where(F.col("score") >= least)
         return scored.select(*PAIR, "score").join(held, PAIR, "left_anti")
 
-    anything = F.lit(float("-inf"))
-    opening = unheld_scores(users.withColumns({"block": F.lit(0).cast("bigint"), "to_beat": anything}))
-    leaders = materialize(best_per_user(opening, "score", k))
-    marks = leaders.where(F.col("rank") == k).select("user_id", F.col("score").alias("to_beat"))
-    seekers = users.join(marks, "user_id", "left").withColumn("to_beat", F.coalesce("to_beat", anything))
+    first_block = blocks.where(F.col("block") == 0).select("members").scalar()
+    opening = spread(users, "user_id").withColumn("members", first_block).select("user_id", "taste", F.inline("members"))
+    leaders = materialize(best_per_user(unheld_scores(opening, F.lit(-math.inf)), "score", k))
 
-    challengers = unheld_scores(_promising_blocks(seekers, blocks))
+    visits = _promising_blocks(with_score_to_beat(users, leaders, "score", k), blocks)
+    challengers = unheld_scores(fan_out(visits, blocks, "block"), F.col("to_beat"))
     best = best_per_user(leaders.drop("rank").unionByName(challengers), "score", k)
     return best.select("user_id", "rank", "item_id", "score")
 

@@ -17,9 +17,10 @@ def task_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal rows over all tasks ahead of a step that multiplies them.
 
-    Adaptive execution sizes tasks by their input, and would give such a step far too few.
+    Adaptive execution sizes tasks by their input, and would give such a step far too few. The keys are
+    hashed so that Spark doesn't drop the request for rows that are partitioned by them already.
     """
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(task_count(rows), F.xxhash64(*keys))
 
 
 def top_k(
@@ -53,6 +54,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_route")
 
 
+def fan_out(rows: DataFrame, bundles: DataFrame, key: str) -> DataFrame:
+    """Replace ``key`` by the fields of each struct in its bundle's short array ``members``.
+
+    The join is kept an outer one, so that Spark cannot broadcast ``rows`` and leave all the multiplying
+    to the few tasks that hold the bundles.
+    """
+    joined = join_lookup(spread(rows, *rows.columns), bundles, [key])
+    return joined.select(*rows.drop(key).columns, F.inline(F.coalesce("members", F.array())))
+
+
+def with_every_value(summary: DataFrame, key: str, values: Sequence[int | str]) -> DataFrame:
+    """Give a grouped summary a row for each of ``values``, with zeros where that group had no input."""
+    keys = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
+    return keys.join(summary, key, "left").fillna(0)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import ratio
-from shelfrank.operators.events import label_pairs
-from shelfrank.operators.grouping import join_lookup
+from shelfrank.operators.events import label_pairs, of_users_in
+from shelfrank.operators.grouping import join_lookup, with_every_value
 from shelfrank.operators.ranking import LIST_LENGTH, best_per_user
 from shelfrank.schemas import PAIR
 
@@ -39,19 +39,17 @@ def quality_at(hits: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
 
     Precision divides by ``k`` even where a list is shorter. Without such users every mean is 0.
     """
-    users = F.count("*")
-    rows = [
-        F.struct(
-            F.lit(k).alias("k"),
-            users.alias("users"),
-            F.coalesce(F.sum(_hits_within(k)), F.lit(0)).alias("hits"),
-            ratio(F.sum(_hits_within(k)), users * k).alias("mean_precision"),
-            ratio(F.sum(_hits_within(k) / F.col("truth_count")), users).alias("mean_recall"),
-            ratio(F.sum(ratio(_dcg(k), _ideal_dcg(_hits_within(k), k))), users).alias("mean_ndcg"),
-        )
-        for k in cutoffs
-    ]
-    return hits.where(F.col("truth_count") > 0).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    k, longest = F.col("k"), max(cutoffs)
+    judged = hits.where(F.col("truth_count") > 0).withColumn("k", F.explode(F.lit(list(cutoffs))))
+    found = judged.withColumns({"found": _hits_within(k), "dcg": _dcg(k, longest)})
+    means = found.groupBy("k").agg(
+        F.count("*").alias("users"),
+        F.sum("found").alias("hits"),
+        (F.avg("found") / k).alias("mean_precision"),
+        F.avg(F.col("found") / F.col("truth_count")).alias("mean_recall"),
+        F.avg(ratio("dcg", _ideal_dcg(F.col("found"), longest))).alias("mean_ndcg"),
+    )
+    return with_every_value(means, "k", cutoffs)
 
 
 def user_ndcg(hits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -59,14 +57,10 @@ def user_ndcg(hits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
     ``ndcg`` compares with the best order of what was found; ``ndcg_truth`` also counts what was missed.
     """
-    return hits.where(F.col("truth_count") > 0).select(
-        "user_id",
-        "truth_count",
-        _hits_within(k).cast("bigint").alias("hits"),
-        _dcg(k).alias("dcg"),
-        ratio(_dcg(k), _ideal_dcg(_hits_within(k), k)).alias("ndcg"),
-        ratio(_dcg(k), _ideal_dcg(F.col("truth_count"), k)).alias("ndcg_truth"),
-    )
+    judged = hits.where(F.col("truth_count") > 0)
+    gains = judged.select("user_id", "truth_count", _hits_within(k).cast("bigint").alias("hits"), _dcg(k, k).alias("dcg"))
+    ideals = {"ndcg": _ideal_dcg(F.col("hits"), k), "ndcg_truth": _ideal_dcg(F.col("truth_count"), k)}
+    return gains.withColumns({name: ratio("dcg", ideal) for name, ideal in ideals.items()})
 
 
 def mean_ndcg(users: DataFrame) -> float:
@@ -117,8 +111,7 @@ def coverage_depth(requested: int | None = None) -> int:
 
 def candidate_band(candidates: DataFrame, users: DataFrame, depth: int | None = None) -> DataFrame:
     """The best candidates by ``cf_score``, down to ``depth``, of the users that occur in ``users``."""
-    wanted = join_lookup(candidates, users.select("user_id").distinct(), ["user_id"], "left_semi")
-    return best_per_user(wanted, "cf_score", coverage_depth(depth))
+    return best_per_user(of_users_in(candidates, users), "cf_score", coverage_depth(depth))
 
 
 def candidate_coverage(candidates: DataFrame, truth: DataFrame, depths: Sequence[int | None] = (None,)) -> DataFrame:
@@ -145,11 +138,11 @@ def pool_hit_rate(lists: DataFrame, truth: DataFrame, by: Sequence[str] = ()) ->
     return counts.withColumn("hit_rate", ratio("pool_hits", "list_rows"))
 
 
-def _ranks_within(k: int) -> Column:
+def _ranks_within(k: Column | int) -> Column:
     return F.filter("hit_ranks", lambda rank: rank <= k)
 
 
-def _hits_within(k: int) -> Column:
+def _hits_within(k: Column | int) -> Column:
     return F.size(_ranks_within(k))
 
 
@@ -157,8 +150,8 @@ def _gains(k: int) -> list[float]:
     return [1 / math.log2(rank + 1) for rank in range(1, k + 1)]
 
 
-def _dcg(k: int) -> Column:
-    gains = F.lit(_gains(k))
+def _dcg(k: Column | int, longest: int) -> Column:
+    gains = F.lit(_gains(longest))
     return F.aggregate(_ranks_within(k), F.lit(0.0), lambda total, rank: total + F.element_at(gains, rank))
 
 

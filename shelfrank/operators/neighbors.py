@@ -1,11 +1,14 @@
 """Item-to-item collaborative filtering: from pair counts to similar items to candidates per user."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.grouping import join_lookup, spread, top_k
-from shelfrank.operators.ranking import best_per_user
+from shelfrank.operators.grouping import fan_out, join_lookup, top_k
+from shelfrank.operators.ranking import best_per_user, with_score_to_beat
 from shelfrank.schemas import PAIR
+from shelfrank.storage.scratch import materialize
 
 NEIGHBORS_PER_ITEM = 40
 CANDIDATES_PER_USER = 10
@@ -13,6 +16,9 @@ CANDIDATES_PER_USER = 10
 # The total of an item that has only been viewed.
 MISSING_TOTAL = 1e-9
 
+# How many places of a list one neighbour per held item tends to fill. It affects only the speed.
+_PLACES_PER_CLOSE_NEIGHBOR = 4
+
 
 def item_similarity(pair_counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Damp each pair's count by the geometric mean of its items' implicit totals.
@@ -44,11 +50,27 @@ def neighbor_candidates(
     """Each user's ``k`` best neighbours of items they hold, as ``(user_id, item_id, cf_score, rank)``.
 
     A candidate scores the largest similarity that leads to it. Held and purchased items are left out.
-    Neighbours travel as one short array per item and are unpacked only where they are aggregated.
+
+    Following every neighbour would shuffle forty rows per rating. Instead, each item's few closest
+    neighbours give provisional lists, and the others are followed only where they reach the last score
+    on a user's list. The result is the same. Both inputs are read more than once.
     """
-    offers = neighbors.groupBy("item_id").agg(F.collect_list(F.struct("neighbor_id", "sim")).alias("offers"))
     held = ratings.select(*PAIR)
-    reached = join_lookup(spread(held, *PAIR), offers, ["item_id"], "inner").select("user_id", F.inline("offers"))
-    scored = reached.groupBy("user_id", F.col("neighbor_id").alias("item_id")).agg(F.max("sim").alias("cf_score"))
     owned = held if purchases is None else held.union(purchases.select(*PAIR))
-    return best_per_user(scored.join(owned, PAIR, "left_anti"), "cf_score", k)
+
+    def best(offers: DataFrame) -> DataFrame:
+        scored = offers.groupBy(*PAIR).agg(F.max("cf_score").alias("cf_score"))
+        return best_per_user(scored.join(owned, PAIR, "left_anti"), "cf_score", k)
+
+    is_close = F.col("rank") <= math.ceil(k / _PLACES_PER_CLOSE_NEIGHBOR)
+    leaders = materialize(best(_follow(held, neighbors.where(is_close))))
+    further = _follow(with_score_to_beat(held, leaders, "cf_score", k), neighbors.where(~is_close))
+    challengers = further.where(F.col("cf_score") >= F.col("to_beat")).drop("to_beat")
+    return best(leaders.drop("rank").unionByName(challengers))
+
+
+def _follow(held: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Replace each held item by its neighbours, which cross the join as one short array per item."""
+    offer = F.struct(F.col("neighbor_id").alias("item_id"), F.col("sim").alias("cf_score"))
+    offers = neighbors.groupBy("item_id").agg(F.collect_list(offer).alias("members"))
+    return fan_out(held, offers, "item_id")

@@ -15,6 +15,13 @@ USER_FEATURES = ["up_age", "up_gender", "up_user_level", "up_purchase_freq", "up
 ITEM_FEATURES = ["ip_log_price", "ip_log_like", "ip_interaction_rate"]
 FEATURES = USER_FEATURES + ITEM_FEATURES
 
+_USER_MAXIMA = ["age", "gender", "user_level"]
+_USER_MEANS = ["purchase_freq", "register_days"]
+_ITEM_MEANS = ["price", "like_num", "interaction_rate"]
+
+# The columns of the log that the features are made from.
+FEATURE_INPUTS = _USER_MAXIMA + _USER_MEANS + _ITEM_MEANS
+
 
 def user_rollups(train: DataFrame) -> DataFrame:
     """Each user's number of rows, highest level and mean purchase frequency."""
@@ -35,17 +42,18 @@ def item_rollups(train: DataFrame) -> DataFrame:
 def user_profile(train: DataFrame) -> DataFrame:
     """The user side of the features. A figure without any value stays null here."""
     return train.groupBy("user_id").agg(
-        *(F.max(name).alias(f"up_{name}") for name in ("age", "gender", "user_level")),
-        *(F.avg(name).alias(f"up_{name}") for name in ("purchase_freq", "register_days")),
+        *(F.max(name).alias(f"up_{name}") for name in _USER_MAXIMA),
+        *(F.avg(name).alias(f"up_{name}") for name in _USER_MEANS),
     )
 
 
 def item_profile(train: DataFrame) -> DataFrame:
     """The item side of the features, with the item's greatest category."""
-    return train.groupBy("item_id").agg(
-        F.max("category").alias("ip_category"),
-        *(F.avg(name).alias(f"ip_{name}") for name in ("price", "like_num", "interaction_rate")),
-    )
+    return train.groupBy("item_id").agg(F.max("category").alias("ip_category"), *_item_means())
+
+
+def _item_means() -> list[Column]:
+    return [F.avg(name).alias(f"ip_{name}") for name in _ITEM_MEANS]
 
 
 def register_views(train: DataFrame) -> None:
@@ -67,7 +75,7 @@ class Profiles:
     @classmethod
     def of(cls, train: DataFrame) -> "Profiles":
         """Profile the users and items of the train rows."""
-        return cls(user_profile(train), item_profile(train).drop("ip_category"))
+        return cls(user_profile(train), train.groupBy("item_id").agg(*_item_means()))
 
     def add_features(self, pairs: DataFrame) -> DataFrame:
         """Add the eight features to rows with a user and an item. Whatever is unknown counts as 0."""
@@ -85,10 +93,14 @@ class Profiles:
         )
 
 
-def rated_rows(split: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The rows of a split whose pair has an implicit rating; pairs that were only viewed teach nothing."""
-    lookup = ratings.select(*PAIR, F.col("implicit").cast("double"))
-    return join_lookup(split, lookup, PAIR, "inner").select("row_no", *PAIR, "side", "label", "implicit")
+def with_ratings(split: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add each row's ``implicit`` rating, which is null for a pair that was only viewed."""
+    return join_lookup(split, ratings.select(*PAIR, F.col("implicit").cast("double")), PAIR)
+
+
+def rated_rows(split: DataFrame) -> DataFrame:
+    """The rows of ``with_ratings`` that classifiers deal with: mere views teach nothing."""
+    return split.where(F.col("implicit").isNotNull()).select("row_no", *PAIR, "side", "label", "implicit")
 
 
 def with_finite_features(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """From scored candidates to lists: normalising, fusing, cutting and diversifying."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +86,12 @@ def best_per_user(candidates: DataFrame, score: str, k: int = LIST_LENGTH) -> Da
     return top_k(candidates, ["user_id"], [F.desc(score), "item_id"], k)
 
 
+def with_score_to_beat(rows: DataFrame, lists: DataFrame, score: str, k: int) -> DataFrame:
+    """Add ``to_beat``: the score at rank ``k`` of the user's list, or minus infinity while it has room."""
+    marks = lists.where(F.col("rank") == k).select("user_id", F.col(score).alias("to_beat"))
+    return join_lookup(rows, marks, ["user_id"]).withColumn("to_beat", F.coalesce("to_beat", F.lit(-math.inf)))
+
+
 def rival_lists(fused: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's list under the ``ranking`` 'fused' and under 'cf', from one pass over the candidates."""
     scores = F.create_map(F.lit("fused"), "fused", F.lit("cf"), "cf_norm")

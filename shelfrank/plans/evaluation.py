@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import curves, list_metrics, ranking, splits, strata
-from shelfrank.operators.events import item_categories, label_pairs, purchased_pairs
-from shelfrank.operators.grouping import join_lookup
+from shelfrank.operators.events import item_categories, label_pairs, of_users_in, purchased_pairs
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently, summary_frame
 from shelfrank.storage import filesystem, versions
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, materialize_all
 
 METRIC_SCHEMA = "metric string, value double"
 
@@ -58,11 +57,6 @@ def final_lists(fused: DataFrame, events: DataFrame, pool: int = ranking.LIST_LE
     return ranking.diversify(ranking.best_per_user(fused, "fused", pool), item_categories(events))
 
 
-def of_users_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose user occurs in ``others``."""
-    return join_lookup(rows, others.select("user_id").distinct(), ["user_id"], "left_semi")
-
-
 def evaluate(
     split: DataFrame, retrieved: DataFrame, scored: DataFrame, lists: DataFrame, depth: int | None = None
 ) -> Evaluation:
@@ -114,10 +108,9 @@ def evaluate_feed(events: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     Nothing is trained, tuned or injected. Returns the stored ``(metric, value)`` rows.
     """
     protocol = splits.resolve_protocol(events)
-    split, scored = concurrently(
-        events.sparkSession,
-        lambda: materialize(protocol.apply(events).select(*PAIR, "label", "side")),
-        lambda: materialize(ranking.fuse(label_pairs(ranking.scored_offers(feed), purchased_pairs(events)))),
+    split, scored = materialize_all(
+        protocol.apply(events).select(*PAIR, "label", "side"),
+        ranking.fuse(label_pairs(ranking.scored_offers(feed), purchased_pairs(events))),
     )
     lists = materialize(final_lists(scored, events))
     evaluation = evaluate(split, ranking.matched_offers(feed), scored, lists)

@@ -12,8 +12,10 @@ from shelfrank.operators import baskets, implicit, neighbors
 from shelfrank.operators.events import purchased_pairs
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently
-from shelfrank.sources.datasets import read_fact
+from shelfrank.sources.datasets import read_fact, write_candidate_lines
+from shelfrank.sources.scores import write_score_lines
 from shelfrank.storage import filesystem, versions
+from shelfrank.storage.scratch import materialize_all
 from shelfrank.storage.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -135,6 +137,12 @@ def store_late_stages(stages: Stages, symmetric: bool = False) -> DataFrame:
     return stages.store("candidates", candidates)
 
 
+def export_text(stages: Stages) -> None:
+    """Write the stored ratings and candidates as text lines too, for consumers that cannot read Parquet."""
+    write_score_lines(stages.read("ratings"), stages.folder("ratings_text"))
+    write_candidate_lines(stages.read("candidates"), stages.folder("candidates_text"))
+
+
 def basket_pair_counts(events: DataFrame) -> DataFrame:
     """The co-occurrence stage as one lazy plan."""
     return baskets.count_pairs(baskets.proxy_baskets(events, baskets.category_top_items(events)))
@@ -147,6 +155,6 @@ def basket_similarity(events: DataFrame) -> DataFrame:
 
 
 def unstaged_candidates(events: DataFrame, k: int, symmetric: bool = False) -> DataFrame:
-    """The candidates as one lazy plan, for callers that have no use for the stages."""
+    """Each user's ``k`` best candidates, for callers that have no use for the stages."""
     nearest = neighbors.top_neighbors(basket_similarity(events), symmetric=symmetric)
-    return neighbors.neighbor_candidates(implicit.implicit_ratings(events), nearest, k=k)
+    return neighbors.neighbor_candidates(*materialize_all(implicit.implicit_ratings(events), nearest), k=k)

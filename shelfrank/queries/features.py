@@ -45,7 +45,7 @@ def dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated train and test event with its label and its eight features."""
     log = read_table(spark, data_dir, "interactions")
-    rated = profiles.rated_rows(splits.split_time_last(log), implicit_ratings(log))
+    rated = profiles.rated_rows(profiles.with_ratings(splits.split_time_last(log), implicit_ratings(log)))
     return profiles.Profiles.of(train_rows(spark, data_dir)).add_features(rated)
 
 

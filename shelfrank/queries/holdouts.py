@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import sampling, splits
 from shelfrank.operators.events import purchased_pairs
 from shelfrank.operators.implicit import implicit_ratings
-from shelfrank.operators.profiles import rated_rows
+from shelfrank.operators.profiles import rated_rows, with_ratings
 from shelfrank.schemas import PAIR
 from shelfrank.sources.tables import read_table
 from shelfrank.storage.scratch import materialize
@@ -71,8 +71,8 @@ def truth_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def downsample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated train rows, with negatives thinned to about three per positive."""
     events = read_table(spark, data_dir, "interactions")
-    rated = splits.rows_on(splits.TRAIN, rated_rows(splits.split_time_last(events), implicit_ratings(events)))
-    return sampling.downsample_negatives(materialize(rated.select(*_ROW)))
+    rated = rated_rows(with_ratings(splits.split_time_last(events), implicit_ratings(events)))
+    return sampling.downsample_negatives(materialize(splits.rows_on(splits.TRAIN, rated).select(*_ROW)))
 
 
 def split_fit_validation(spark: SparkSession, data_dir: str) -> DataFrame:

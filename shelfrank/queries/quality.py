@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import ratio
 from shelfrank.operators import curves, estimates, list_metrics, ranking, splits, strata
 from shelfrank.operators.events import label_pairs, purchased_pairs
+from shelfrank.operators.grouping import with_every_value
 from shelfrank.plans import evaluation, item_cf
 from shelfrank.queries.collaborative import HOLDOUT_CANDIDATES
 from shelfrank.queries.holdouts import STANDARD_SPLIT, published_truth
@@ -65,7 +66,7 @@ def user_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
 def pool_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the fused and the collaborative lists, the share of items that any test user bought."""
     rates = list_metrics.pool_hit_rate(top_ten_per_user(spark, data_dir), published_truth(spark, data_dir), ["ranking"])
-    return summary_frame(spark, [["cf"], ["fused"]], "ranking string").join(rates, "ranking", "left").fillna(0)
+    return with_every_value(rates, "ranking", ["cf", "fused"])
 
 
 def bootstrap_precision(spark: SparkSession, data_dir: str) -> DataFrame:

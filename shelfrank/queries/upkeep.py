@@ -43,48 +43,48 @@ def refresh_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings parsed as they arrive, with user and movie attributes."""
     job = ingest.RatingIngest(spark, _folder(spark), read_users(spark, data_dir), read_movies(spark, data_dir))
-    return _catch_up(job, data_dir, "rating_lines")
+    return _catch_up(job, data_dir)
 
 
 def stream_implicit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implicit ratings, kept current by a stream."""
-    return _catch_up(behaviour.ImplicitRatings(spark, _folder(spark)), data_dir, "interactions")
+    return _catch_up(behaviour.ImplicitRatings(spark, _folder(spark)), data_dir)
 
 
 def stream_daily_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, purchases and strength per day and item, with late events counted on their own day."""
-    return _catch_up(behaviour.DailyItemTotals(spark, _folder(spark)), data_dir, "interactions")
+    return _catch_up(behaviour.DailyItemTotals(spark, _folder(spark)), data_dir)
 
 
 def stream_category_top_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's most visited item, kept current by a stream."""
-    return _catch_up(behaviour.CategoryTopItems(spark, _folder(spark)), data_dir, "interactions").drop("first_row_no")
+    return _catch_up(behaviour.CategoryTopItems(spark, _folder(spark)), data_dir).drop("first_row_no")
 
 
 def stream_latest_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest event and history size, whatever the order of arrival."""
-    return _catch_up(behaviour.LatestEvents(spark, _folder(spark)), data_dir, "interactions")
+    return _catch_up(behaviour.LatestEvents(spark, _folder(spark)), data_dir)
 
 
 def stream_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item pair counts, kept current while score lines fill the baskets."""
-    return _catch_up(ingest.PairCounts(spark, _folder(spark)), data_dir, "score_lines")
+    return _catch_up(ingest.PairCounts(spark, _folder(spark)), data_dir)
 
 
 def stream_fused_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's fused top ten, kept current while candidates arrive."""
-    return _catch_up(candidates.FusedTopTen(spark, _folder(spark)), data_dir, "candidate_feed")
+    return _catch_up(candidates.FusedTopTen(spark, _folder(spark)), data_dir)
 
 
 def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates scored on arrival by a saved logistic regression."""
     scorer = training_data(spark, data_dir).fit(classifiers.LOGISTIC)
-    return _catch_up(candidates.CandidateScoring(spark, _folder(spark), scorer), data_dir, "candidate_feed")
+    return _catch_up(candidates.CandidateScoring(spark, _folder(spark), scorer), data_dir)
 
 
 def _folder(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream")
 
 
-def _catch_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    return job.catch_up(read_stream(job.spark, table_path(data_dir, table), table))
+def _catch_up(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.catch_up(read_stream(job.spark, table_path(data_dir, job.input_table), job.input_table))

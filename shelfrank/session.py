@@ -41,3 +41,8 @@ def summary_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: st
         for row in rows
     ]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A DataFrame that the planner knows to be empty, so that joins with it cost nothing."""
+    return summary_frame(spark, [[None] * len(StructType.fromDDL(schema))], schema).limit(0)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.implicit import sum_scores
-from shelfrank.schemas import FACT_COLUMNS, ddl
+from shelfrank.schemas import FACT_COLUMNS, INPUT_TABLES, ddl
+from shelfrank.session import empty_frame
 from shelfrank.sources.lines import number_in_reading_order
 from shelfrank.sources.scores import read_score_files
 from shelfrank.storage import filesystem
@@ -68,13 +69,15 @@ def write_candidate_lines(candidates: DataFrame, folder: str) -> str:
 
 
 def read_split_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the first two fields of the ``*.base`` and ``*.test`` files of a folder.
+    """Read the first two fields of the ``*.base`` and ``*.test`` files in or below a folder.
 
-    The result has the columns of the ``split_keys`` table. A folder that does not exist has no keys.
+    The result has the columns of the ``split_keys`` table, with file names in lower case. It is empty if
+    there are no such files, which makes a fixed split fall back to the default protocol.
     """
-    names = [name for name in filesystem.child_names(spark, folder) if name.lower().endswith((".base", ".test"))]
-    reader = spark.read.schema("user_key string, item_key string")
-    keys = reader.csv([f"{folder}/{name}" for name in names], **_TSV_DIALECT)
+    files = [path for path in filesystem.walk_files(spark, folder) if path.lower().endswith((".base", ".test"))]
+    if not files:
+        return empty_frame(spark, INPUT_TABLES["split_keys"])
+    keys = spark.read.schema("user_key string, item_key string").csv(files, **_TSV_DIALECT)
     return keys.select(F.lower("_metadata.file_name").alias("file_name"), "user_key", "item_key")
 
 

@@ -9,9 +9,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.session import concurrently
 from shelfrank.storage.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,3 +58,8 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several DataFrames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.session import empty_frame
 from shelfrank.storage import versions
 
 # Reads slow down as change sets pile up; this many are folded into a new full version.
@@ -54,8 +55,7 @@ class StoredTable:
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in self._types.items()]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 

@@ -60,6 +60,19 @@ def live_versions(spark: SparkSession, folder: str) -> list[Version]:
     return live
 
 
+def superseded_paths(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The versions in or below ``folder`` that a finished full version has replaced, for retention to clear.
+
+    Keep the ``_SUCCESS`` file of one that has a tag for as long as its input may be offered again.
+    """
+    live = live_versions(spark, folder)
+    for name in sorted(filesystem.child_names(spark, folder)):
+        if not (match := _FOLDER_NAME.fullmatch(name)):
+            yield from superseded_paths(spark, f"{folder}/{name}")
+        elif live and int(match[1]) < live[0].number:
+            yield f"{folder}/{name}"
+
+
 def current_paths(spark: SparkSession, path: str) -> list[str]:
     """The paths to read for an input, which may be a versioned folder, a plain folder or a file."""
     if not filesystem.exists(spark, path):

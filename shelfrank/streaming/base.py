@@ -26,12 +26,14 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
 
 
 class StreamJob(ABC):
-    """Keeps ``table`` current. The job's folder holds its tables and the checkpoint that belongs to them.
+    """Keeps ``table`` current from a stream that has the schema of ``input_table``.
 
-    After a stop, start the job again on the same folder. Spark then offers the last unfinished batch once
-    more, so handling a batch twice must have the effect of handling it once.
+    The job's folder holds its tables and the checkpoint that belongs to them. After a stop, start the job
+    again on the same folder. Spark then offers the last unfinished batch once more, so handling a batch
+    twice must have the effect of handling it once.
     """
 
+    input_table: str
     table: StoredTable
 
     def __init__(self, spark: SparkSession, folder: str):

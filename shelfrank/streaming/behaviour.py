@@ -14,6 +14,7 @@ from shelfrank.streaming.base import StreamJob
 
 
 class _RunningAggregate(StreamJob):
+    input_table = "interactions"
     schema: str
     key: list[str]
 

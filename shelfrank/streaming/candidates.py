@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import ranking
-from shelfrank.operators.grouping import join_lookup
+from shelfrank.operators.events import of_users_in
 from shelfrank.plans.training import Scorer
 from shelfrank.schemas import PAIR
 from shelfrank.storage.scratch import materialize
@@ -19,6 +19,8 @@ class CandidateScoring(MergeJob):
     of the table come from one model.
     """
 
+    input_table = "candidate_feed"
+
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer | None = None):
         super().__init__(spark, folder)
         if scorer and not live_versions(spark, f"{folder}/scorer"):
@@ -41,6 +43,8 @@ class FusedTopTen(MergeJob):
     and the users of a batch are ranked anew. Lists never shrink, so writing by rank replaces them whole.
     """
 
+    input_table = "candidate_feed"
+
     def __init__(self, spark: SparkSession, folder: str, alpha: float = ranking.DEFAULT_ALPHA):
         super().__init__(spark, folder)
         self.alpha = alpha
@@ -54,6 +58,5 @@ class FusedTopTen(MergeJob):
 
     def merge(self, rows: DataFrame, tag: str, scratch: str) -> None:
         self.pairs.upsert(rows, tag)
-        of_batch_users = join_lookup(self.pairs.read(), rows.select("user_id").distinct(), ["user_id"], "left_semi")
-        fused = ranking.fuse(materialize(of_batch_users, scratch), self.alpha)
+        fused = ranking.fuse(materialize(of_users_in(self.pairs.read(), rows), scratch), self.alpha)
         self.table.upsert(ranking.best_per_user(fused, "fused"), tag)

@@ -16,6 +16,8 @@ from shelfrank.streaming.base import MergeJob
 class RatingIngest(MergeJob):
     """Appends each usable rating line, with user and movie attributes, exactly once; likewise the rejects."""
 
+    input_table = "rating_lines"
+
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, movies: DataFrame):
         super().__init__(spark, folder)
         self.users, self.movies = materialize(users), materialize(movies)
@@ -39,6 +41,8 @@ class RatingIngest(MergeJob):
 class PairCounts(MergeJob):
     """Item pair counts over the baskets that arriving score lines fill."""
 
+    input_table = "score_lines"
+
     def __init__(self, spark: SparkSession, folder: str, basket_size: int = USER_BASKET_SIZE):
         super().__init__(spark, folder)
         self.store = PairCountStore(spark, folder, basket_size)
