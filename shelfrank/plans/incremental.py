@@ -58,9 +58,11 @@ class PairCountStore:
     def apply(self, scores: DataFrame, tag: str, scratch: str | None = None) -> DataFrame:
         """Take in parsed scores; return the pairs whose count moved, with ``old_users`` and ``new_users``.
 
-        Counts are written before baskets. After a stop between the two, offer the same ``tag`` again
-        before any other: the counts then know it, and only the baskets catch up.
+        Counts are written before baskets. After a stop between the two, the same ``tag`` has to be offered
+        again before any other: the counts then know it, and only the baskets catch up.
         """
+        if halfway := self.counts.applied_tags() - self.baskets.applied_tags() - {tag}:
+            raise ValueError(f"{', '.join(halfway)} stopped halfway and must be offered again before {tag}")
         grown = baskets.grow_baskets(self.baskets.read(), baskets.score_baskets(scores), self.basket_size)
         grown = materialize(grown, scratch)
         moves = baskets.pair_count_changes(grown.limit(0) if self.counts.has_applied(tag) else grown)

@@ -30,9 +30,13 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._live_paths())
 
+    def applied_tags(self) -> set[str]:
+        """The tags of all finished writes."""
+        return {v.tag for v in versions.list_versions(self.spark, self.folder) if v.finished and v.tag}
+
     def has_applied(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(v.finished and v.tag == tag for v in versions.list_versions(self.spark, self.folder))
+        return tag in self.applied_tags()
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the result. Empty before the first write."""
