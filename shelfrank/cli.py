@@ -211,7 +211,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _options(args: Arguments) -> experiment.ExperimentOptions:
-    return experiment.ExperimentOptions(args.protocol, args.fixed_split, args.coverage_depth, args.pool, args.save_scorer)
+    return experiment.ExperimentOptions(
+        args.protocol, args.fixed_split, args.coverage_depth, args.pool, args.save_scorer
+    )
 
 
 def _run_stream(job: StreamJob, args: Arguments) -> None:

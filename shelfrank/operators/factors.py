@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.grouping import fan_out, join_lookup, running_totals, spread, task_count
+from shelfrank.operators.grouping import fan_out, join_lookup, running_totals, spread
 from shelfrank.operators.ranking import LIST_LENGTH, best_per_user, with_score_to_beat
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently
@@ -36,7 +36,8 @@ DEFAULT_SETTINGS = FactorSettings()
 def learn_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:
     """Learn ``(user_id, vector)`` and ``(item_id, vector)`` from positive implicit ratings."""
     spark = ratings.sparkSession
-    if ratings.isEmpty():
+    count = ratings.count()
+    if count == 0:
         no_vector = F.lit(None).cast("array<double>").alias("vector")
         return ratings.select("user_id", no_vector), ratings.select("item_id", no_vector)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -51,8 +52,8 @@ def learn_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTING
         regParam=settings.regularization,
         alpha=settings.confidence,
         seed=settings.seed,
-        numUserBlocks=task_count(ratings),
-        numItemBlocks=task_count(ratings),
+        numUserBlocks=_solver_blocks(count),
+        numItemBlocks=_solver_blocks(count),
         checkpointInterval=4,
     ).fit(numbered.select("user", "item", F.log1p("implicit").alias("rating")))
 
@@ -91,7 +92,7 @@ def best_unheld_items(
         return scored.select(*PAIR, "score").join(held, PAIR, "left_anti")
 
     first_block = blocks.where(F.col("block") == 0).select("members").scalar()
-    opening = spread(users, "user_id").withColumn("members", first_block).select("user_id", "taste", F.inline("members"))
+    opening = spread(users, "user_id").withColumn("members", first_block).select("*", F.inline("members"))
     leaders = materialize(best_per_user(unheld_scores(opening, F.lit(-math.inf)), "score", k))
 
     visits = _promising_blocks(with_score_to_beat(users, leaders, "score", k), blocks)
@@ -109,6 +110,11 @@ def factor_candidates(
     return best_unheld_items(users, items, ratings.select(*PAIR), settings.rank, k)
 
 
+def _solver_blocks(ratings: int) -> int:
+    """About five million ratings per block, within limits: ALS keeps a buffer for every two blocks."""
+    return min(max(math.ceil(ratings / 5_000_000), 8), 1000)
+
+
 def _numbered(ratings: DataFrame, kind: str) -> DataFrame:
     """Number users or items from 1: ALS wants 32-bit ids, and hashes of that size would collide."""
     ids = ratings.select(f"{kind}_id").distinct().withColumn("n", F.lit(1))

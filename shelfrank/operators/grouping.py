@@ -9,9 +9,9 @@ from shelfrank.storage.scratch import materialize
 
 
 def task_count(rows: DataFrame) -> int:
-    """The number of tasks that the session wants a wide step to have."""
+    """The number of tasks for a wide step: one per core, or the shuffle partitions if more were asked for."""
     spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:

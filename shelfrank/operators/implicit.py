@@ -36,10 +36,14 @@ def visit_score(weights: Weights = DEFAULT_WEIGHTS) -> Column:
     return sum(F.when(happened, weight).otherwise(0) for happened, weight in signals)
 
 
+def visit_scores(events: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """``(user_id, item_id, score)`` for every visit that was more than a view."""
+    return identified(events).select(*PAIR, visit_score(weights).alias("score")).where(F.col("score") > 0)
+
+
 def implicit_ratings(events: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """The summed score of each user and item with more than views. Works on streams too."""
-    scored = identified(events).withColumn("score", visit_score(weights))
-    return sum_scores(scored.where(F.col("score") > 0))
+    """The summed visit scores of each user and item. Works on streams too."""
+    return sum_scores(visit_scores(events, weights))
 
 
 def sum_scores(scores: DataFrame) -> DataFrame:
@@ -47,9 +51,9 @@ def sum_scores(scores: DataFrame) -> DataFrame:
     return scores.groupBy(*PAIR).agg(F.sum("score").alias("implicit"))
 
 
-def item_totals(ratings: DataFrame) -> DataFrame:
-    """The sum of each item's implicit ratings, which similarity divides by."""
-    return ratings.groupBy("item_id").agg(F.sum("implicit").alias("total"))
+def item_totals(ratings: DataFrame, strength: str = "implicit") -> DataFrame:
+    """Each item's summed ratings, which similarity divides by. Visit scores give the same with one shuffle less."""
+    return ratings.groupBy("item_id").agg(F.sum(strength).alias("total"))
 
 
 def daily_item_totals(events: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:

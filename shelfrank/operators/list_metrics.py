@@ -58,7 +58,7 @@ def user_ndcg(hits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     ``ndcg`` compares with the best order of what was found; ``ndcg_truth`` also counts what was missed.
     """
     judged = hits.where(F.col("truth_count") > 0)
-    gains = judged.select("user_id", "truth_count", _hits_within(k).cast("bigint").alias("hits"), _dcg(k, k).alias("dcg"))
+    gains = judged.withColumns({"hits": _hits_within(k).cast("bigint"), "dcg": _dcg(k, k)}).drop("hit_ranks")
     ideals = {"ndcg": _ideal_dcg(F.col("hits"), k), "ndcg_truth": _ideal_dcg(F.col("truth_count"), k)}
     return gains.withColumns({name: ratio("dcg", ideal) for name, ideal in ideals.items()})
 

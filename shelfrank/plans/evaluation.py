@@ -40,6 +40,20 @@ METRIC_MEANINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """A split, the protocol that made it, and the log that says who its users and items are."""
+
+    protocol: splits.Protocol
+    events: DataFrame
+    split: DataFrame
+
+    @property
+    def truth(self) -> DataFrame:
+        """The held-out purchases."""
+        return splits.held_out_purchases(self.split)
+
+
 @dataclass(frozen=True)
 class Evaluation:
     """The figures of one set of lists, and the stored tables behind them, which the breakdowns reuse."""
@@ -58,14 +72,14 @@ def final_lists(fused: DataFrame, events: DataFrame, pool: int = ranking.LIST_LE
 
 
 def evaluate(
-    split: DataFrame, retrieved: DataFrame, scored: DataFrame, lists: DataFrame, depth: int | None = None
+    holdout: Holdout, retrieved: DataFrame, scored: DataFrame, lists: DataFrame, depth: int | None = None
 ) -> Evaluation:
-    """Measure retrieval, scores and lists against the test side of ``split``.
+    """Measure retrieval, scores and lists against the test side of a hold-out.
 
     ``retrieved`` are the candidates as retrieval gave them, and ``scored`` those that were ranked, with
     ``cf_norm``, ``fused`` and ``label``. All four inputs are read more than once and should be stored.
     """
-    truth = splits.held_out_purchases(split)
+    split, truth = holdout.split, holdout.truth
     test_scores = of_users_in(scored, splits.rows_on(splits.TEST, split)).select("fused", "label")
 
     def list_quality():
@@ -113,7 +127,7 @@ def evaluate_feed(events: DataFrame, feed: DataFrame, output: str) -> DataFrame:
         ranking.fuse(label_pairs(ranking.scored_offers(feed), purchased_pairs(events))),
     )
     lists = materialize(final_lists(scored, events))
-    evaluation = evaluate(split, ranking.matched_offers(feed), scored, lists)
+    evaluation = evaluate(Holdout(protocol, events, split), ranking.matched_offers(feed), scored, lists)
     setup = {"protocol": protocol, "alpha": ranking.DEFAULT_ALPHA, "coverage depth": list_metrics.coverage_depth()}
     return write_report(events.sparkSession, output, setup, evaluation.metrics)
 
@@ -139,14 +153,13 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return table
 
 
-def write_breakdowns(
-    evaluation: Evaluation, events: DataFrame, split: DataFrame, lists: DataFrame, output: str
-) -> None:
+def write_breakdowns(holdout: Holdout, evaluation: Evaluation, lists: DataFrame, output: str) -> None:
     """Write the hit rates by kind of user, and the series behind curves and histograms, as CSV."""
-    users = materialize(strata.user_pool_hits(lists, splits.held_out_purchases(split)))
+    events, train = holdout.events, splits.rows_on(splits.TRAIN, holdout.split)
+    users = materialize(strata.user_pool_hits(lists, holdout.truth))
     tables = {
         "hit_rate_by_gender": lambda: strata.by_gender(users, events),
-        "hit_rate_by_activity": lambda: strata.by_activity(users, splits.rows_on(splits.TRAIN, split)),
+        "hit_rate_by_activity": lambda: strata.by_activity(users, train),
         "hit_rate_by_dominant_category": lambda: strata.by_dominant_category(users, events),
         "hit_rate_by_level": lambda: strata.by_level(users, events),
         "roc_pr_curve": lambda: curves.curve_points(evaluation.thresholds),

@@ -1,7 +1,7 @@
 """Stored tables that take in new data piece by piece, each piece exactly once.
 
-In all three, the stored rows are narrowed to the keys that a piece touches before anything is merged, and
-only rows that change are written.
+The stored rows are joined only with the keys that a piece touches, so a small piece needs no shuffle of
+the table, and only rows that change are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,15 @@ from shelfrank.operators import baskets, facts
 from shelfrank.operators.grouping import join_lookup
 from shelfrank.operators.implicit import sum_scores
 from shelfrank.plans.fact_table import FACT_SCHEMA
+from shelfrank.plans.item_cf import STAGE_SCHEMAS
 from shelfrank.schemas import PAIR
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, materialize_all
 from shelfrank.storage.tables import KeyedTable
 
 ITEM_PAIR = ["item_i", "item_j"]
 
+_FIGURES = [*facts.USER_FIGURES, "price"]
+
 
 class RatingStore:
     """Implicit ratings to which numbered deliveries of scores are added."""
@@ -52,7 +55,7 @@ class PairCountStore:
 
     def __init__(self, spark: SparkSession, folder: str, basket_size: int = baskets.USER_BASKET_SIZE):
         self.basket_size = basket_size
-        self.counts = KeyedTable(spark, f"{folder}/pair_counts", "item_i string, item_j string, users bigint", ITEM_PAIR)
+        self.counts = KeyedTable(spark, f"{folder}/pair_counts", STAGE_SCHEMAS["cooccurrence"], ITEM_PAIR)
         self.baskets = KeyedTable(spark, f"{folder}/baskets", "user_id string, items array<string>", ["user_id"])
 
     def apply(self, scores: DataFrame, tag: str, scratch: str | None = None) -> DataFrame:
@@ -61,8 +64,9 @@ class PairCountStore:
         Counts are written before baskets. After a stop between the two, the same ``tag`` has to be offered
         again before any other: the counts then know it, and only the baskets catch up.
         """
-        if halfway := self.counts.applied_tags() - self.baskets.applied_tags() - {tag}:
-            raise ValueError(f"{', '.join(halfway)} stopped halfway and must be offered again before {tag}")
+        last_counted = self.counts.last_tag()
+        if last_counted not in (tag, self.baskets.last_tag()):
+            raise ValueError(f"{last_counted} stopped halfway and must be offered again before {tag}")
         grown = baskets.grow_baskets(self.baskets.read(), baskets.score_baskets(scores), self.basket_size)
         grown = materialize(grown, scratch)
         moves = baskets.pair_count_changes(grown.limit(0) if self.counts.has_applied(tag) else grown)
@@ -108,24 +112,35 @@ class FactStore:
         if self.table.has_applied(tag):
             return stored.limit(0).withColumn("change", F.lit("insert"))
 
-        keys = {"user_id": F.col("user_key"), "item_id": F.col("item_key"), "rating": F.col("like_num")}
-        old_ratings = stored.withColumns(keys).select(*ratings.columns)
-        all_ratings = old_ratings.union(ratings)
-        user_values, item_values = F.struct(*facts.USER_FIGURES), F.col("price")
-        by_user = facts.user_figures(all_ratings).select(F.col("user_id").alias("user_key"), user_values.alias("new"))
-        by_item = facts.item_figures(all_ratings).select(F.col("item_id").alias("item_key"), item_values.alias("new_price"))
-
-        no_figures = {name: F.lit(None) for name in [*facts.USER_FIGURES, "price"]}
+        by_user, by_item = materialize_all(*_fresh_figures(stored, ratings))
+        no_figures = dict.fromkeys(_FIGURES, F.lit(None))
         inserts = _stored_rows(ratings.withColumns(no_figures), users, movies).withColumn("change", F.lit("insert"))
         rows = stored.withColumn("change", F.lit("update")).unionByName(inserts)
         compared = join_lookup(join_lookup(rows, by_user, ["user_key"]), by_item, ["item_key"])
-        moved = ~user_values.eqNullSafe(F.col("new")) | ~item_values.eqNullSafe(F.col("new_price"))
-        corrected = {name: F.col("new")[name] for name in facts.USER_FIGURES} | {"price": F.col("new_price")}
+
+        corrected = {name: F.coalesce(f"new_{name}", name) for name in _FIGURES}
+        moved = ~F.struct(*corrected.values()).eqNullSafe(F.struct(*_FIGURES))
         changes = materialize(compared.where(moved).withColumns(corrected).select(*rows.columns))
         self.table.upsert(changes, tag)
         return changes
 
 
+def _fresh_figures(stored: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new figures of the users for whom ``ratings`` change any, and the new prices of their items.
+
+    Users are found by comparing: a rating older than all others moves the days of users it does not name.
+    """
+    as_rating = {"user_id": F.col("user_key"), "item_id": F.col("item_key"), "rating": F.col("like_num")}
+    all_ratings = stored.withColumns(as_rating).select(*ratings.columns).union(ratings)
+    of_rated_items = join_lookup(all_ratings, ratings.select("item_id").distinct(), ["item_id"], "left_semi")
+
+    known = stored.select(F.col("user_key").alias("user_id"), *facts.USER_FIGURES).distinct()
+    by_user = facts.user_figures(all_ratings).select(*known.columns).join(known, known.columns, "left_anti")
+    by_item = facts.item_figures(of_rated_items).select("item_id", "price")
+    names = {"user_id": "user_key", "item_id": "item_key"} | {name: f"new_{name}" for name in _FIGURES}
+    return by_user.withColumnsRenamed(names), by_item.withColumnsRenamed(names)
+
+
 def _stored_rows(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     keys = (F.col("user_id").alias("user_key"), F.col("item_id").alias("item_key"))
     return facts.attach_attributes(ratings, users, movies).select("line_no", *facts.fact_columns(), *keys)

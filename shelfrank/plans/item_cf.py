@@ -54,7 +54,7 @@ class Stages:
     def of_stopped_run(cls, spark: SparkSession, output: str) -> "Stages":
         """Take over the last run in ``output``; fail naming the needed stages that it did not finish."""
         newest = {name: versions.list_versions(spark, f"{output}/{name}")[-1:] for name in RESUME_STAGES}
-        if lacking := [name for name, found in newest.items() if not (found and found[0].finished)]:
+        if lacking := [name for name, found in newest.items() if not (found and found[0].is_finished(spark))]:
             raise FileNotFoundError(f"cannot resume from {output}: missing or unfinished: {', '.join(lacking)}")
         runs = {name: found[0].tag for name, found in newest.items()}
         if len(set(runs.values())) > 1:
@@ -86,7 +86,7 @@ class Stages:
     def _log(self, name: str, seconds: float) -> None:
         size = filesystem.size_in_bytes(self.spark, versions.live_versions(self.spark, self.folder(name))[-1].path)
         now = datetime.now(timezone.utc)
-        entry = {"run_id": self.run_id, "stage": name, "finished_at": now.isoformat(), "seconds": seconds, "bytes": size}
+        entry = dict(run_id=self.run_id, stage=name, finished_at=now.isoformat(), seconds=seconds, bytes=size)
         path = f"{self.folder('stage_log')}/{now:%Y%m%dT%H%M%S%f}-{name}.json"
         filesystem.create_text_file(self.spark, path, json.dumps(entry) + "\n")
         log.info("stage %s: %.1f s, %d bytes", name, seconds, size)
@@ -150,7 +150,7 @@ def basket_pair_counts(events: DataFrame) -> DataFrame:
 
 def basket_similarity(events: DataFrame) -> DataFrame:
     """The similarity stage as one lazy plan."""
-    totals = implicit.item_totals(implicit.implicit_ratings(events))
+    totals = implicit.item_totals(implicit.visit_scores(events), "score")
     return neighbors.item_similarity(basket_pair_counts(events), totals)
 
 

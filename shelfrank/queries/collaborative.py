@@ -20,8 +20,8 @@ def implicit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item totals stage: each item's summed implicit ratings."""
-    ratings = implicit.implicit_ratings(_log(spark, data_dir))
-    return _new_stages(spark).store("item_totals", implicit.item_totals(ratings))
+    scores = implicit.visit_scores(_log(spark, data_dir))
+    return _new_stages(spark).store("item_totals", implicit.item_totals(scores, "score"))
 
 
 def purchased_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,11 @@ def train_only_cf_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_cf.unstaged_candidates(train, HOLDOUT_CANDIDATES)
 
 
+def symmetric_cf_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten candidates per user from neighbours in both directions, so that small ids can be recommended too."""
+    return item_cf.unstaged_candidates(_log(spark, data_dir), neighbors.CANDIDATES_PER_USER, symmetric=True)
+
+
 def latent_factor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten candidates per user from factors learned on the rows before each user's latest."""
     return factors.factor_candidates(implicit.implicit_ratings(train_rows(spark, data_dir)))

@@ -76,19 +76,26 @@ ITEM_NEIGHBORS_SYMMETRIC = _nearest(f"""
 SELECT unnest([item_i, item_j]) AS item_id, unnest([item_j, item_i]) AS neighbor_id, sim FROM ({ITEM_SIMILARITY})
 """)
 
-_RANKED_CANDIDATES = f"""
-WITH held AS ({IMPLICIT_RATINGS}),
-reached AS (
-    SELECT user_id, neighbor_id AS item_id, max(sim) AS cf_score
-    FROM held JOIN ({ITEM_NEIGHBORS}) USING (item_id)
-    GROUP BY user_id, neighbor_id
-)
-SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY cf_score DESC, item_id)::INTEGER AS rank
-FROM reached ANTI JOIN held USING (user_id, item_id)
-"""
+
+def _ranked_candidates(neighbors: str) -> str:
+    return f"""
+    WITH held AS ({IMPLICIT_RATINGS}),
+    reached AS (
+        SELECT user_id, neighbor_id AS item_id, max(sim) AS cf_score
+        FROM held JOIN ({neighbors}) USING (item_id)
+        GROUP BY user_id, neighbor_id
+    )
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY cf_score DESC, item_id)::INTEGER AS rank
+    FROM reached ANTI JOIN held USING (user_id, item_id)
+    """
+
+
+_RANKED_CANDIDATES = _ranked_candidates(ITEM_NEIGHBORS)
 
 ITEM_CF_CANDIDATES = f"SELECT * FROM ({_RANKED_CANDIDATES}) WHERE rank <= 10"
 
+SYMMETRIC_CF_CANDIDATES = f"SELECT * FROM ({_ranked_candidates(ITEM_NEIGHBORS_SYMMETRIC)}) WHERE rank <= 10"
+
 TRAIN_ONLY_CF_CANDIDATES = f"""
 WITH past AS MATERIALIZED ({TRAIN_ROWS})
 SELECT * FROM (WITH interactions AS (SELECT * FROM past) SELECT * FROM ({_RANKED_CANDIDATES})) WHERE rank <= 50

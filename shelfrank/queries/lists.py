@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import list_metrics, ranking, splits
 from shelfrank.operators.events import item_categories
-from shelfrank.plans.experiment import prepare_candidates
+from shelfrank.plans.evaluation import Holdout
+from shelfrank.plans.experiment import count_injected, prepare_candidates
 from shelfrank.schemas import PAIR
 from shelfrank.sources.tables import read_table
 
@@ -16,7 +17,8 @@ POOLS = [10, 50]
 def labeled_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's pairs and the held-out purchases it missed, labelled and normalised per user."""
     events, feed = read_table(spark, data_dir, "interactions"), read_table(spark, data_dir, "candidate_feed")
-    candidates, _ = prepare_candidates(feed, events, splits.split_time_last(events))
+    candidates = prepare_candidates(feed, Holdout(splits.Protocol(), events, splits.split_time_last(events)))
+    count_injected(candidates)
     return ranking.normalize_scores(candidates).select(*PAIR, "cf_score", "cf_norm", "injected", "label")
 
 

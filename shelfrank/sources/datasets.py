@@ -1,7 +1,5 @@
 """What jobs hand to each other, as Parquet or as text: facts, ratings, candidates and split keys."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +80,7 @@ def read_split_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    names = (posixpath.basename(file) for file in filesystem.walk_files(spark, path))
-    first = next((name for name in names if not name.startswith(("_", "."))), None)
+    first = next((file for file in filesystem.walk_files(spark, path) if not filesystem.is_hidden(file)), None)
     if first is None:
         raise FileNotFoundError(f"no data files in {path}")
     return first.endswith(".parquet")

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import posixpath
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern matches, hidden ones aside."""
+    system, location = hadoop_path(spark, pattern)
+    paths = [status.getPath().toString() for status in system.globStatus(location) or []]
+    return [path for path in paths if not is_hidden(path)]
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers skip this file, as they do markers and checksums."""
+    return posixpath.basename(path).startswith(("_", "."))
+
+
 def walk_files(spark: SparkSession, path: str) -> Iterator[str]:
     """Paths of all files at or below ``path``, listed lazily."""
     system, location = hadoop_path(spark, path)

@@ -30,13 +30,14 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._live_paths())
 
-    def applied_tags(self) -> set[str]:
-        """The tags of all finished writes."""
-        return {v.tag for v in versions.list_versions(self.spark, self.folder) if v.finished and v.tag}
-
     def has_applied(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return tag in self.applied_tags()
+        return any(version.tag == tag and version.is_finished(self.spark) for version in self._newest_first())
+
+    def last_tag(self) -> str | None:
+        """The tag of the last finished write that had one."""
+        tags = (version.tag for version in self._newest_first() if version.tag and version.is_finished(self.spark))
+        return next(tags, None)
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the result. Empty before the first write."""
@@ -54,6 +55,9 @@ class StoredTable:
     def _declared(self) -> list[Column]:
         return [F.col(name).cast(data_type) for name, data_type in self._types.items()]
 
+    def _newest_first(self) -> list[versions.Version]:
+        return versions.list_versions(self.spark, self.folder)[::-1]
+
     def _live_paths(self) -> list[str]:
         return [version.path for version in versions.live_versions(self.spark, self.folder)]
 

@@ -37,27 +37,28 @@ class Version:
     kind: str
     tag: str | None
     path: str
-    finished: bool
+
+    def is_finished(self, spark: SparkSession) -> bool:
+        """Whether the write came to its end."""
+        return filesystem.exists(spark, f"{self.path}/_SUCCESS")
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:
     """All versions in a folder, oldest first, half-written ones included."""
-    versions = []
-    for name in filesystem.child_names(spark, folder):
-        if match := _FOLDER_NAME.fullmatch(name):
-            path = f"{folder}/{name}"
-            finished = filesystem.exists(spark, f"{path}/_SUCCESS")
-            versions.append(Version(int(match[1]), match[2], match[3], path, finished))
+    matches = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.child_names(spark, folder)))
+    versions = [Version(int(match[1]), match[2], match[3], f"{folder}/{match[0]}") for match in matches]
     return sorted(versions, key=lambda version: version.number)
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
     """What a reader sees: the newest finished full version and the finished changes after it."""
-    live: list[Version] = []
-    for version in list_versions(spark, folder):
-        if version.finished:
-            live = [version] if version.kind == FULL else [*live, version]
-    return live
+    live = []
+    for version in reversed(list_versions(spark, folder)):
+        if version.is_finished(spark):
+            live.append(version)
+            if version.kind == FULL:
+                break
+    return live[::-1]
 
 
 def superseded_paths(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -74,8 +75,10 @@ def superseded_paths(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def current_paths(spark: SparkSession, path: str) -> list[str]:
-    """The paths to read for an input, which may be a versioned folder, a plain folder or a file."""
+    """The paths to read for an input, which may be a versioned folder, a plain folder, a file or a pattern."""
     if not filesystem.exists(spark, path):
+        if matches := filesystem.matching_paths(spark, path):
+            return matches
         raise FileNotFoundError(f"input not found: {path}")
     if not list_versions(spark, path):
         return [str(path)]

@@ -12,6 +12,9 @@ from shelfrank.storage.filesystem import is_file
 from shelfrank.storage.scratch import short_lived_folder
 from shelfrank.storage.tables import StoredTable
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that arrive at ``path`` with the declared schema of an input table."""
@@ -50,6 +53,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run at an ``interval`` such as '1 minute', or else until all input so far has been taken in."""
+        # State has no end of life here, so it goes to disk instead of the heap, unless a store was chosen.
+        if self.spark.conf.get(_STATE_STORE_SETTING, None) is None:
+            self.spark.conf.set(_STATE_STORE_SETTING, _ROCKS_DB)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)

@@ -12,7 +12,8 @@ from shelfrank.schemas import INPUT_TABLES
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples in the order of the schema, or dicts that leave the other columns null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:

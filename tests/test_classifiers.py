@@ -59,7 +59,11 @@ def test_the_logistic_model_reaches_the_exact_minimum(spark, medium_data, rows):
 
 @pytest.mark.parametrize(
     "name, query",
-    [("LR", models.logistic_purchase_model), ("GBT", models.boosted_purchase_model), ("RF", models.forest_purchase_model)],
+    [
+        ("LR", models.logistic_purchase_model),
+        ("GBT", models.boosted_purchase_model),
+        ("RF", models.forest_purchase_model),
+    ],
 )
 def test_each_model_matches_the_best_single_feature_on_validation(spark, medium_data, rows, selection, name, query):
     scored = rows.join(query(spark, medium_data).toPandas().set_index("row_no").p_buy)

@@ -1,5 +1,7 @@
 """Whole experiments: their reports are recomputed from what they stored."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -43,7 +45,8 @@ def test_lists_are_the_diversified_best_of_the_stored_scores(spark, small_data,
     assert scored.fused.to_numpy() == pytest.approx(alpha * scored.p_buy + (1 - alpha) * scored.cf_norm)
     categories = dict(rows_of(features.item_categories(spark, small_data)))
     ranked = scored.sort_values(["fused", "item_id"], ascending=[False, True]).groupby("user_id").item_id.agg(list)
-    expected = [(u, n, item) for u, own in ranked.items() for n, item in enumerate(greedy_list(own[:10], categories), 1)]
+    walked = ranked.map(lambda items: greedy_list(items[:10], categories))
+    expected = [(user, rank, item) for user, items in walked.items() for rank, item in enumerate(items, 1)]
     assert rows_of(result.lists, "user_id", "rank", "item_id") == sorted(expected)
 
 
@@ -52,7 +55,8 @@ def test_the_report_agrees_with_the_stored_scores_and_lists(spark, small_data, r
     truth, listed = test[test.label == 1][["user_id", "item_id"]], result.lists.toPandas()
     hits, judged = listed.merge(truth), truth.user_id.isin(listed.user_id).sum()
     tested = scored[scored.user_id.isin(test.user_id)]
-    tuned = scored[scored.user_id.isin(models.training_data(spark, small_data).rows_in("validation").toPandas().user_id)]
+    validation = models.training_data(spark, small_data).rows_in("validation").toPandas()
+    tuned = scored[scored.user_id.isin(validation.user_id)]
     sweep = [exact_auc(alpha * tuned.p_buy + (1 - alpha) * tuned.cf_norm, tuned.label) for alpha in ALPHAS]
     cf_lists = scored.sort_values(["cf_norm", "item_id"], ascending=[False, True]).groupby("user_id").head(10)
     untrained = dict(rows_of(quality.feed_evaluation_report(spark, small_data)))
@@ -136,7 +140,7 @@ def test_test_ratings_have_no_part_in_the_leak_free_lists(spark, small_data, tmp
     other = F.concat_ws(" ", "user_id", "item_id", F.expr("if(rating < 4, 5, 1)"), "event_ts")
     same = F.concat_ws(" ", "user_id", "item_id", "rating", "event_ts")
     line = F.when(F.col("line_no").isin(held_out), other).otherwise(same)
-    flipped = films.FilmLines(films.parse_ratings(files.ratings).select("line_no", line.alias("line")), files.users, files.movies)
+    flipped = replace(files, ratings=films.parse_ratings(files.ratings).select("line_no", line.alias("line")))
 
     first = leak_free.run_leak_free(files, tmp_path / "first")
     second = leak_free.run_leak_free(flipped, tmp_path / "second", breakdowns=False)

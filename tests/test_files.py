@@ -1,4 +1,4 @@
-"""Reading real files, and round trips through the files that jobs write. Broken input is made up."""
+"""Reading real files, and reading back the files that jobs write. Broken input is made up."""
 
 import csv
 
@@ -25,7 +25,8 @@ def test_latin_1_lines_are_numbered_in_order_across_blocks(spark, tmp_path, sett
 def test_files_are_numbered_by_name_and_not_by_size(spark, tmp_path):
     (tmp_path / "a.txt").write_text("first\n")
     (tmp_path / "b.txt").write_text("second\nthird\n")
-    assert rows_of(read_numbered_lines(spark, tmp_path), "line_no", "line") == [(1, "first"), (2, "second"), (3, "third")]
+    numbered = read_numbered_lines(spark, tmp_path)
+    assert rows_of(numbered, "line_no", "line") == [(1, "first"), (2, "second"), (3, "third")]
 
 
 def test_the_fact_table_from_files_equals_that_from_tables_and_survives_csv(spark, small_data, tmp_path):
@@ -90,6 +91,8 @@ def test_candidates_and_split_keys_are_read_from_tab_separated_files(spark, tmp_
     (tmp_path / "offers").mkdir()
     (tmp_path / "offers" / "part-0").write_text('U1\t"I1\t0.5\nU1\tI2\tnone\nU2\n')
     assert rows_of(datasets.read_candidates(spark, tmp_path / "offers")) == [("U1", '"I1', 0.5), ("U1", "I2", None)]
+    (tmp_path / "offers" / "_SUCCESS").touch()
+    assert datasets.read_candidates(spark, tmp_path / "off*" / "*").count() == 2
     assert rows_of(datasets.read_split_keys(spark, tmp_path)) == []
     (tmp_path / "F1.base").write_text("1\t2\t5\t99\n3\n")
     assert rows_of(datasets.read_split_keys(spark, tmp_path)) == [("f1.base", "1", "2"), ("f1.base", "3", None)]

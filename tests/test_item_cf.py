@@ -69,7 +69,8 @@ def test_pruned_candidates_equal_following_every_neighbour(spark, k):
     edges = [(item, other, -s, rank) for item, offers in near.items() for rank, (s, other) in enumerate(offers, 1)]
     ratings = pairs_of(spark, [(user, item) for user, own in held.items() for item in own])
     table = frame(spark, item_cf.STAGE_SCHEMAS["neighbors"], edges)
-    assert rows_of(neighbors.neighbor_candidates(ratings, table, pairs_of(spark, bought.items()), k)) == sorted(expected)
+    found = neighbors.neighbor_candidates(ratings, table, pairs_of(spark, bought.items()), k)
+    assert rows_of(found) == sorted(expected)
 
 
 def test_topping_up_reaches_past_any_number_of_held_items(spark):

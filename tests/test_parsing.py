@@ -64,7 +64,8 @@ def test_the_last_complete_user_line_wins(spark):
 
 
 def test_the_first_flag_names_the_genre(spark):
-    lines = ['1| "Été ||||0|2| 1 |1', "2|||||0", "3|Late||||" + "0|" * 19 + "1", "4|West||||" + "0|" * 18 + "1\r", "5|x"]
+    unset = "0|" * 18
+    lines = ['1| "Été ||||0|2| 1 |1', "2|||||0", f"3|Late||||{unset}0|1", f"4|West||||{unset}1\r", "5|x"]
     assert rows_of(films.parse_movies(lines_of(spark, lines))) == [
         ("1", '"Été', "Adventure"),
         ("2", "", "unknown"),

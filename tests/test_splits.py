@@ -86,7 +86,9 @@ def test_fit_rows_are_85_in_100_and_weighted(spark, medium_data):
     assert abs(validation - 0.15 * total) <= 2 * math.sqrt(total) + 1
 
 
-@pytest.mark.parametrize("draw", [splits.split_user_random, sampling.downsample_negatives, sampling.split_fit_validation])
+@pytest.mark.parametrize(
+    "draw", [splits.split_user_random, sampling.downsample_negatives, sampling.split_fit_validation]
+)
 def test_draws_depend_on_the_seed_and_not_on_the_layout(spark, small_data, draw):
     log = read_table(spark, small_data, "interactions").select("row_no", "user_id", "item_id", "label")
     shuffled = log.repartition(5).sortWithinPartitions(F.desc("item_id"))
