@@ -11,6 +11,7 @@ from shelfrank.plans.training import Scorer
 from shelfrank.session import start_session
 from shelfrank.sources import datasets, films
 from shelfrank.sources.scores import read_score_files
+from shelfrank.storage.scratch import shared_folder
 from shelfrank.storage.versions import superseded_paths
 from shelfrank.streaming import behaviour, candidates, ingest
 from shelfrank.streaming.base import StreamJob, read_stream
@@ -202,8 +203,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
+    spark = start_session(f"shelfrank {args.run.__name__}")
     try:
-        args.run(start_session(f"shelfrank {args.run.__name__}"), args)
+        log.info("scratch space: %s", shared_folder(spark))
+        args.run(spark, args)
     except (FileNotFoundError, ValueError, end_to_end.JobFailed) as error:
         log.error("%s", error)
         return 1

@@ -38,7 +38,8 @@ def parse_truncated(text: Column, data_type: str) -> Column:
     scaled = text.try_cast("double")
     has_exponent = text.contains("e") | text.contains("E")
     return (
-        F.when(~text.rlike(_DECIMAL), None)
+        F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+        .when(~text.rlike(_DECIMAL), None)
         .when(~has_exponent, whole_digits.try_cast(data_type))
         .when(F.abs(scaled) < 2.0**63, scaled.try_cast(data_type))
     )

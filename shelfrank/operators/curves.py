@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import WIDE_INTEGER, ratio
@@ -84,10 +84,12 @@ def alpha_sweep(candidates: DataFrame, steps: int = ALPHA_STEPS) -> DataFrame:
     blends = candidates.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
     measured = separation(blends.withColumn("score", blend(alpha)), "score", ["step"], LEAST_PAIRS_TO_TUNE)
     sweep = with_every_value(measured, "step", range(steps + 1)).select("step", alpha.alias("alpha"), "auc")
-
-    whole_grid = Window.partitionBy()
-    winner = F.max_by("alpha", F.struct("auc", -F.col("step"))).over(whole_grid)
-    return sweep.withColumn("best_alpha", F.when(F.max("auc").over(whole_grid) > 0, winner).otherwise(DEFAULT_ALPHA))
+    winner = F.max_by("alpha", F.struct("auc", -F.col("step")))
+    summary = sweep.agg(
+        F.sort_array(F.collect_list(F.struct(*sweep.columns))).alias("steps"),
+        F.when(F.max("auc") > 0, winner).otherwise(DEFAULT_ALPHA).alias("best_alpha"),
+    )
+    return summary.select(F.inline("steps"), "best_alpha")
 
 
 def score_histogram(rows: DataFrame, score: str, bins: int = HISTOGRAM_BINS) -> DataFrame:

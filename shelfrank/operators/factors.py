@@ -1,19 +1,24 @@
 """Latent factors as a second source of candidates: implicit-feedback ALS and an exact top-k search."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.grouping import fan_out, join_lookup, running_totals, spread
+from shelfrank.operators.grouping import join_lookup, number_rows, spread
 from shelfrank.operators.ranking import LIST_LENGTH, best_per_user, with_score_to_beat
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently
 from shelfrank.storage.scratch import materialize, scratch_folder
 
-ITEMS_PER_BLOCK = 64
+OPENING_ITEMS = 64
+ITEMS_PER_BLOCK = 1024
+USERS_PER_CREW = 1024
 
 # Covers the floating-point error in a product of norms, so that no block is skipped wrongly.
 _BOUND_SLACK = 1 + 1e-9
@@ -68,35 +73,35 @@ def best_unheld_items(
     users: DataFrame,
     items: DataFrame,
     held: DataFrame,
-    rank: int,
     k: int = LIST_LENGTH,
+    opening_size: int = OPENING_ITEMS,
     block_size: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
     """Each user's ``k`` unheld items with the largest dot product, exactly, without scoring every pair.
 
-    Items are cut into blocks by falling norm (Teflioudi et al., "LEMP", 2015). The first block gives each
-    user a score to beat. No item can score more than the product of the two norms, so the user then
+    Items are cut into blocks by falling norm (Teflioudi et al., "LEMP", 2015). A small opening block gives
+    each user a score to beat. No item can score more than the product of the two norms, so the user then
     visits only those blocks whose largest norm could beat it.
     """
-    norm = F.sqrt(_dot("vector", "vector", rank))
-    users = users.select("user_id", F.col("vector").alias("taste"), norm.alias("user_norm"))
-    ordered = running_totals(items.withColumns({"norm": norm, "n": F.lit(1)}), [], [F.desc("norm"), "item_id"], ["n"])
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    placed = number_rows(items.withColumn("norm", norm), [], [F.desc("norm"), "item_id"], "place")
+    block = F.greatest(F.ceil((F.col("place") - opening_size) / block_size), F.lit(0))
     blocks = materialize(
-        ordered.groupBy(F.floor((F.col("running_n") - 1) / block_size).alias("block")).agg(
-            F.max("norm").alias("norm"), F.collect_list(F.struct("item_id", "vector")).alias("members")
+        placed.groupBy(block.alias("block")).agg(
+            F.max("norm").alias("norm"), F.collect_list(F.struct("item_id", "vector")).alias("items")
         )
     )
+    crews = users.count() // USERS_PER_CREW + 1
 
-    def unheld_scores(pairs: DataFrame, least: Column) -> DataFrame:
-        scored = pairs.withColumn("score", _dot("taste", "vector", rank)).where(F.col("score") >= least)
-        return scored.select(*PAIR, "score").join(held, PAIR, "left_anti")
+    def unheld_scores(seekers: DataFrame, first_block: int) -> DataFrame:
+        reaching = seekers.where(F.col("last_block") >= first_block)
+        visits = reaching.withColumn("block", F.explode(F.sequence(F.lit(first_block), "last_block")))
+        return _winning_scores(visits, blocks, crews).join(held, PAIR, "left_anti")
 
-    first_block = blocks.where(F.col("block") == 0).select("members").scalar()
-    opening = spread(users, "user_id").withColumn("members", first_block).select("*", F.inline("members"))
-    leaders = materialize(best_per_user(unheld_scores(opening, F.lit(-math.inf)), "score", k))
-
-    visits = _promising_blocks(with_score_to_beat(users, leaders, "score", k), blocks)
-    challengers = unheld_scores(fan_out(visits, blocks, "block"), F.col("to_beat"))
+    opening = unheld_scores(users.withColumns({"to_beat": F.lit(-math.inf), "last_block": F.lit(0)}), 0)
+    leaders = materialize(best_per_user(opening, "score", k))
+    seekers = with_score_to_beat(users.withColumn("user_norm", norm), leaders, "score", k)
+    challengers = unheld_scores(_with_last_block(seekers, blocks), 1)
     best = best_per_user(leaders.drop("rank").unionByName(challengers), "score", k)
     return best.select("user_id", "rank", "item_id", "score")
 
@@ -107,7 +112,7 @@ def factor_candidates(
     """The ``k`` best unheld items of every user with a rating, as ``(user_id, rank, item_id, score)``."""
     ratings = materialize(ratings)
     users, items = learn_factors(ratings, settings)
-    return best_unheld_items(users, items, ratings.select(*PAIR), settings.rank, k)
+    return best_unheld_items(users, items, ratings.select(*PAIR), k)
 
 
 def _solver_blocks(ratings: int) -> int:
@@ -117,17 +122,12 @@ def _solver_blocks(ratings: int) -> int:
 
 def _numbered(ratings: DataFrame, kind: str) -> DataFrame:
     """Number users or items from 1: ALS wants 32-bit ids, and hashes of that size would collide."""
-    ids = ratings.select(f"{kind}_id").distinct().withColumn("n", F.lit(1))
-    numbered = running_totals(ids, [], [f"{kind}_id"], ["n"])
-    return materialize(numbered.select(f"{kind}_id", F.col("running_n").cast("int").alias(kind)))
-
+    numbered = number_rows(ratings.select(f"{kind}_id").distinct(), [], [f"{kind}_id"], kind)
+    return materialize(numbered.withColumn(kind, F.col(kind).cast("int")))
 
-def _dot(left: str, right: str, rank: int) -> Column:
-    return sum(F.col(left)[n] * F.col(right)[n] for n in range(rank))
 
-
-def _promising_blocks(seekers: DataFrame, blocks: DataFrame) -> DataFrame:
-    """One row per user and later block that may hold an item good enough for them.
+def _with_last_block(seekers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``last_block``: beyond it, no item can reach the user's score to beat.
 
     Norms are graded on a logarithmic scale, which has a few thousand steps over all floats. The last block
     of each grade is thus a small table, whatever the size of the catalogue.
@@ -135,6 +135,28 @@ def _promising_blocks(seekers: DataFrame, blocks: DataFrame) -> DataFrame:
     grades = blocks.groupBy(F.floor(F.log2("norm") * 8)).agg(F.max("norm").alias("norm"), F.max("block").alias("last"))
     scale = grades.agg(F.collect_list(F.struct("norm", "last"))).scalar()
     in_reach = F.filter("scale", lambda grade: grade.norm * F.col("user_norm") * _BOUND_SLACK >= F.col("to_beat"))
-    reaching = seekers.withColumn("scale", scale).withColumn("last", F.array_max(in_reach.getField("last")))
-    later_blocks = F.explode(F.sequence(F.lit(1), "last")).alias("block")
-    return reaching.where(F.col("last") > 0).select("user_id", "taste", "to_beat", later_blocks)
+    return seekers.withColumn("scale", scale).withColumn("last_block", F.array_max(in_reach.getField("last")))
+
+
+def _winning_scores(visits: DataFrame, blocks: DataFrame, crews: int) -> DataFrame:
+    """The ``(user_id, item_id, score)`` in the visited blocks that reach the user's score to beat.
+
+    A block's visitors are split into crews, and each crew is scored by one small matrix product. Only the
+    winning scores become rows.
+    """
+
+    def score_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for crew, block in zip(batch["users"], batch["items"]):
+                users, items = crew.values, block.values
+                tastes = users.field("vector").flatten().to_numpy().reshape(len(users), -1)
+                traits = items.field("vector").flatten().to_numpy().reshape(len(items), -1)
+                scores = tastes @ traits.T
+                user, item = np.nonzero(scores >= users.field("to_beat").to_numpy()[:, None])
+                columns = [users.field("user_id").take(user), items.field("item_id").take(item), scores[user, item]]
+                yield pa.record_batch(columns, [*PAIR, "score"])
+
+    grouped = visits.groupBy("block", F.pmod(F.xxhash64("user_id"), F.lit(crews)).alias("crew"))
+    packed = grouped.agg(F.collect_list(F.struct("user_id", "vector", "to_beat")).alias("users"))
+    tiles = join_lookup(spread(packed, "block", "crew"), blocks, ["block"]).select("users", "items")
+    return tiles.mapInArrow(score_tiles, "user_id string, item_id string, score double")

@@ -54,16 +54,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_route")
 
 
-def fan_out(rows: DataFrame, bundles: DataFrame, key: str) -> DataFrame:
-    """Replace ``key`` by the fields of each struct in its bundle's short array ``members``.
-
-    The join is kept an outer one, so that Spark cannot broadcast ``rows`` and leave all the multiplying
-    to the few tasks that hold the bundles.
-    """
-    joined = join_lookup(spread(rows, *rows.columns), bundles, [key])
-    return joined.select(*rows.drop(key).columns, F.inline(F.coalesce("members", F.array())))
-
-
 def with_every_value(summary: DataFrame, key: str, values: Sequence[int | str]) -> DataFrame:
     """Give a grouped summary a row for each of ``values``, with zeros where that group had no input."""
     keys = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
@@ -78,12 +68,14 @@ def running_totals(
     One window per group would sort the group in a single task. Here the order is cut into ranges of
     similar size; each range is summed on its own and then shifted by the sum of the ranges before it.
     The ranges are written out, because their sampled borders must be the same for both uses.
-    ``keys`` must not be null, and ``order`` must leave no ties.
+    ``order`` must leave no ties.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    range_key = [*keys, "_range"]
+    # As one struct, the keys may be null or none at all and still name a group.
+    placement = {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0).alias("_"), *keys)}
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumns(placement))
+    range_key = list(placement)
 
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy("_group")
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     range_sums = ranged.groupBy(*range_key).agg(*(F.sum(name).alias(name) for name in amounts))
     offsets = range_sums.select(
@@ -94,4 +86,10 @@ def running_totals(
 
     so_far = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     shifted = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts}
-    return ranged.join(offsets, range_key).withColumns(shifted).drop("_range")
+    return ranged.join(offsets, range_key, "left").withColumns(shifted).drop(*range_key)
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows of each group from 1, as ``row_number`` would, but with no group in a single task."""
+    counted = running_totals(rows.withColumn("_one", F.lit(1)), keys, order, ["_one"])
+    return counted.select(*rows.columns, F.col("running__one").alias(name))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.grouping import fan_out, join_lookup, top_k
+from shelfrank.operators.grouping import join_lookup, spread, top_k
 from shelfrank.operators.ranking import best_per_user, with_score_to_beat
 from shelfrank.schemas import PAIR
 from shelfrank.storage.scratch import materialize
@@ -70,7 +70,12 @@ def neighbor_candidates(
 
 
 def _follow(held: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Replace each held item by its neighbours, which cross the join as one short array per item."""
+    """Replace each held item by its neighbours, which cross the join as one short array per item.
+
+    The join is kept an outer one, so that Spark cannot broadcast ``held`` and leave all the unpacking to
+    the few tasks that hold the arrays.
+    """
     offer = F.struct(F.col("neighbor_id").alias("item_id"), F.col("sim").alias("cf_score"))
-    offers = neighbors.groupBy("item_id").agg(F.collect_list(offer).alias("members"))
-    return fan_out(held, offers, "item_id")
+    offers = neighbors.groupBy("item_id").agg(F.collect_list(offer).alias("offers"))
+    joined = join_lookup(spread(held, *PAIR), offers, ["item_id"])
+    return joined.select(*held.drop("item_id").columns, F.inline(F.coalesce("offers", F.array())))

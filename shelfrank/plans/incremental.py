@@ -69,13 +69,14 @@ class PairCountStore:
             raise ValueError(f"{last_counted} stopped halfway and must be offered again before {tag}")
         grown = baskets.grow_baskets(self.baskets.read(), baskets.score_baskets(scores), self.basket_size)
         grown = materialize(grown, scratch)
-        moves = baskets.pair_count_changes(grown.limit(0) if self.counts.has_applied(tag) else grown)
+        uncounted = grown.limit(0) if self.counts.has_applied(tag) else grown
+        # Written out because the planner would size the pairs by their baskets, and might broadcast them.
+        moves = materialize(baskets.pair_count_changes(uncounted), scratch)
         stored = self.counts.read().join(moves, ITEM_PAIR, "left_semi")
         old_users = F.coalesce("users", F.lit(0))
         changes = moves.join(stored, ITEM_PAIR, "left").select(
             *ITEM_PAIR, old_users.alias("old_users"), (old_users + F.col("change")).alias("new_users")
         )
-        changes = materialize(changes, scratch)
         self.counts.upsert(changes.withColumnRenamed("new_users", "users"), tag, delete_when=F.col("users") == 0)
         self.baskets.upsert(grown, tag)
         return changes

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators.implicit import sum_scores
 from shelfrank.schemas import EVENT_COLUMNS, ddl
 from shelfrank.sources import exports, films
-from shelfrank.sources.lines import read_numbered_lines
+from shelfrank.sources.lines import list_files, number_in_reading_order, read_lines
 from shelfrank.sources.scores import write_score_lines
 from shelfrank.storage.scratch import materialize
 from shelfrank.storage.tables import StoredTable
@@ -42,8 +42,12 @@ class ExportLoader:
         self.rejected = StoredTable(spark, f"{output}/rejected_lines", f"{origin}, line string, reason string")
 
     def load_files(self, path: str) -> DataFrame:
-        """Load all files at or below ``path``; return the whole typed table."""
-        return self.load_lines(read_numbered_lines(self.spark, path))
+        """Load the files at or below ``path``, opening only new ones; return the whole typed table."""
+        lines = read_lines(self.spark, path)
+        if self.events.exists():
+            new_files = _from_other_files(list_files(self.spark, path), self.events).collect()
+            lines = lines.where(lines.file_name.isin([row.file_name for row in new_files]))
+        return self.load_lines(number_in_reading_order(lines, "line_no"))
 
     def load_lines(self, lines: DataFrame) -> DataFrame:
         """Load ``(line_no, file_name, line)`` rows; return the whole typed table."""

@@ -1,6 +1,6 @@
 """The shop's CSV exports of the behaviour log, which come in two layouts and with bad values."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import parse_decimal, parse_truncated
@@ -13,6 +13,13 @@ _OLD_LAYOUT_FIELDS = len(EVENT_COLUMNS) - 1
 # The signals behind implicit ratings. One that cannot be read did not happen.
 _ZERO_WHEN_BAD = ("like_num", "collect_num", "add2cart", "coupon_used", "label")
 
+_PARSERS = {
+    "string": lambda text: F.when(text != "", text),
+    "int": lambda text: parse_truncated(text, "int"),
+    "bigint": lambda text: parse_truncated(text, "bigint"),
+    "double": parse_decimal,
+}
+
 
 def split_export_lines(lines: DataFrame) -> DataFrame:
     """Drop headers and empty lines, and add the ``fields`` of the others."""
@@ -22,14 +29,23 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_events(split_lines: DataFrame) -> DataFrame:
-    """One typed row per line that has enough fields, with its ``file_name`` and ``line_no``."""
+    """One typed row per line that has enough fields, with its ``file_name`` and ``line_no``.
+
+    The fields of one type are parsed in one loop, so the plan holds four parsers instead of 33.
+    """
     text = {name: F.get("fields", place) for place, name in enumerate(EVENT_COLUMNS)}
     is_old = F.size("fields") == _OLD_LAYOUT_FIELDS
     text["label"] = F.when(is_old, text["event_ts"]).otherwise(text["label"])
     text["event_ts"] = F.when(~is_old, text["event_ts"])
-    return split_lines.where(F.size("fields") >= _OLD_LAYOUT_FIELDS).select(
-        "file_name", "line_no", *(_typed(name, value).alias(name) for name, value in text.items())
-    )
+
+    arrays, values = {}, {}
+    for data_type, parse in _PARSERS.items():
+        names = [name for name in EVENT_COLUMNS if EVENT_COLUMNS[name] == data_type]
+        arrays[data_type] = F.transform(F.array(*(text[name] for name in names)), parse)
+        values |= {name: F.get(data_type, place) for place, name in enumerate(names)}
+
+    typed = split_lines.where(F.size("fields") >= _OLD_LAYOUT_FIELDS).withColumns(arrays).withColumns(values)
+    return typed.select("file_name", "line_no", *EVENT_COLUMNS).fillna(0, _ZERO_WHEN_BAD)
 
 
 def rejected_lines(split_lines: DataFrame) -> DataFrame:
@@ -37,11 +53,3 @@ def rejected_lines(split_lines: DataFrame) -> DataFrame:
     reason = F.format_string(f"too few fields: %d of {_OLD_LAYOUT_FIELDS}", F.size("fields"))
     short = split_lines.where(F.size("fields") < _OLD_LAYOUT_FIELDS)
     return short.select("file_name", "line_no", "line", reason.alias("reason"))
-
-
-def _typed(name: str, text: Column) -> Column:
-    data_type = EVENT_COLUMNS[name]
-    if data_type == "string":
-        return F.when(text != "", text)
-    value = parse_decimal(text) if data_type == "double" else parse_truncated(text, data_type)
-    return F.coalesce(value, F.lit(0)) if name in _ZERO_WHEN_BAD else value

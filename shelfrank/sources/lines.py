@@ -23,6 +23,12 @@ def read_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFra
     return text.select(F.col("_metadata.file_path").alias("file_name"), line.alias("line"))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of everything that ``read_lines`` would read, without opening any file."""
+    files = spark.read.load(current_paths(spark, path), "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"))
+
+
 def read_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """``read_lines`` with a ``line_no``."""
     return number_in_reading_order(read_lines(spark, path, encoding), "line_no")

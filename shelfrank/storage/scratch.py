@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="shelfrank-")
     spark.conf.set(SHARED_FOLDER_SETTING, f"file://{folder}")
     return spark.conf.get(SHARED_FOLDER_SETTING)

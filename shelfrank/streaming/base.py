@@ -12,8 +12,14 @@ from shelfrank.storage.filesystem import is_file
 from shelfrank.storage.scratch import short_lived_folder
 from shelfrank.storage.tables import StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State has no end of life in these jobs, so it is kept on disk and checkpointed as changes. These apply
+# where the session has made no choice of its own.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_STORE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -53,9 +59,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run at an ``interval`` such as '1 minute', or else until all input so far has been taken in."""
-        # State has no end of life here, so it goes to disk instead of the heap, unless a store was chosen.
-        if self.spark.conf.get(_STATE_STORE_SETTING, None) is None:
-            self.spark.conf.set(_STATE_STORE_SETTING, _ROCKS_DB)
+        for name, value in _STATE_STORE_DEFAULTS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)

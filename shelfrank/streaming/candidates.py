@@ -1,6 +1,7 @@
 """Streams of candidates: scoring them with a saved model, and keeping top-ten lists current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators import ranking
 from shelfrank.operators.events import of_users_in
@@ -54,9 +55,12 @@ class FusedTopTen(MergeJob):
         self.table = KeyedTable(spark, f"{folder}/table", list_schema, ["user_id", "rank"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return ranking.scored_offers(stream)
+        return stream
 
     def merge(self, rows: DataFrame, tag: str, scratch: str) -> None:
-        self.pairs.upsert(rows, tag)
-        fused = ranking.fuse(materialize(of_users_in(self.pairs.read(), rows), scratch), self.alpha)
-        self.table.upsert(ranking.best_per_user(fused, "fused"), tag)
+        arrived = ranking.scored_offers(rows).withColumn("touched", F.lit(True))
+        stored = of_users_in(self.pairs.read(), rows).withColumn("touched", F.lit(False))
+        largest = [F.max(name).alias(name) for name in ("cf_score", "p_buy", "touched")]
+        pairs = materialize(arrived.unionByName(stored).groupBy(*PAIR).agg(*largest), scratch)
+        self.pairs.upsert(pairs.where("touched"), tag)
+        self.table.upsert(ranking.best_per_user(ranking.fuse(pairs, self.alpha), "fused"), tag)

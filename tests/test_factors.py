@@ -11,7 +11,8 @@ from tests.builders import frame, pairs_of, rows_of
 RATINGS = "user_id string, item_id string, implicit bigint"
 
 
-def test_the_pruned_search_finds_what_scoring_everything_finds(spark):
+def test_the_pruned_search_finds_what_scoring_everything_finds(spark, monkeypatch):
+    monkeypatch.setattr(factors, "USERS_PER_CREW", 10)
     rng = np.random.default_rng(4)
     users = {f"U{n}": rng.integers(-4, 5, 3).astype(float) for n in range(40)} | {"blank": np.zeros(3)}
     items = {f"I{n}": rng.integers(-3, 4, 3) * 2.0 ** rng.integers(-5, 2) for n in range(150)} | {"": np.zeros(3)}
@@ -26,8 +27,8 @@ def test_the_pruned_search_finds_what_scoring_everything_finds(spark):
         frame(spark, "user_id string, vector array<double>", users.items()),
         frame(spark, "item_id string, vector array<double>", items.items()),
         pairs_of(spark, [(user, item) for user, own in held.items() for item in own]),
-        rank=3,
         k=5,
+        opening_size=6,
         block_size=8,
     )
     assert rows_of(found) == sorted(expected)

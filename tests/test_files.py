@@ -66,11 +66,11 @@ def test_each_export_file_is_loaded_once(spark, small_data, tmp_path):
     lines = pq.read_table(f"{small_data}/interaction_lines.parquet").sort_by("line_no")["line"].to_pylist()
     expected = rows_of(ingestion.load_interaction_csv(spark, small_data).drop("line_no"))
     loader = loading.ExportLoader(spark, tmp_path / "out")
-    (tmp_path / "in" / "later").mkdir(parents=True)
+    (tmp_path / "in" / "later on").mkdir(parents=True)
     (tmp_path / "in" / "first.csv").write_text("\n".join(lines[:60]))
     (tmp_path / "in" / "cut-off.csv").write_text("U1,I1,3\n")
     loader.load_files(tmp_path / "in")
-    (tmp_path / "in" / "later" / "second.csv").write_text("\n".join([lines[0], *lines[60:]]))
+    (tmp_path / "in" / "later on" / "second.csv").write_text("\n".join([lines[0], *lines[60:]]))
     loader.load_files(tmp_path / "in")
     assert rows_of(loader.load_files(tmp_path / "in").drop("file_name", "line_no")) == expected
     assert loader.rejected.read().where("file_name LIKE '%cut-off.csv'").count() == 1

@@ -53,7 +53,7 @@ def test_top_k_is_the_same_through_salted_shards(offers, settings):
 
 
 def test_running_totals_span_many_ranges(spark, nothing_is_small):
-    rows = spark.range(6000).select((F.col("id") % 3 == 0).alias("key"), "id", (F.col("id") % 7).alias("n"))
+    rows = spark.range(6000).select(F.when(F.col("id") % 3 == 0, 1).alias("key"), "id", (F.col("id") % 7).alias("n"))
     found = rows_of(grouping.running_totals(rows, ["key"], [F.desc("id")], ["n"]), "id", "running_n", "total_n")
     expected = []
     for key in (True, False):
