@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -55,7 +56,7 @@ def build_fact(spark: SparkSession, args: Arguments) -> None:
 
 
 def refresh_fact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the newest day of the raw ratings into a stored fact table."""
+    """Merge the ratings that were appended to the raw file into a stored fact table."""
     incremental.FactStore(spark, args.output).refresh(*films.FilmLines.from_folder(spark, args.raw).parse())
 
 
@@ -204,12 +205,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     spark = start_session(f"shelfrank {args.run.__name__}")
+    started = time.monotonic()
     try:
         log.info("scratch space: %s", shared_folder(spark))
         args.run(spark, args)
     except (FileNotFoundError, ValueError, end_to_end.JobFailed) as error:
         log.error("%s", error)
         return 1
+    log.info("finished in %.1f s", time.monotonic() - started)
     return 0
 
 

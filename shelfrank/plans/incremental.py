@@ -1,7 +1,6 @@
 """Stored tables that take in new data piece by piece, each piece exactly once.
 
-The stored rows are joined only with the keys that a piece touches, so a small piece needs no shuffle of
-the table, and only rows that change are written.
+The stored rows are joined only with the keys that a piece touches, and only rows that change are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,21 +95,22 @@ class FactStore:
         return self.table.read().drop("user_key", "item_key")
 
     def refresh(self, ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-        """Apply the newest day of ``ratings``. The days before it start the table if there is none yet."""
-        day = whole_days(F.col("event_ts"))
-        newest = ratings.agg(F.max(day)).first()[0]
+        """``apply`` all ``ratings``; a table that does not exist yet is first built up to the newest day."""
         if not self.table.exists():
-            earlier = ratings.where(day < F.lit(newest))
+            day = whole_days(F.col("event_ts"))
+            earlier = ratings.where(day < F.lit(ratings.agg(F.max(day)).first()[0]))
             self.table.replace(_stored_rows(facts.attach_figures(earlier, earlier), users, movies))
-        return self.apply(ratings.where(day == F.lit(newest)), users, movies, f"day-{newest}")
+        return self.apply(ratings, users, movies)
 
-    def apply(self, ratings: DataFrame, users: DataFrame, movies: DataFrame, tag: str) -> DataFrame:
-        """Insert new ratings and correct the figures that they move on older rows; return the rows written.
+    def apply(self, ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+        """Insert the ratings that the table lacks, and correct the figures that they move on older rows.
 
-        These carry ``change``, 'insert' or 'update'. Nothing is written for a ``tag`` that has gone in.
+        Ratings are known by their ``line_no``, so skipped days and late lines go in, and nothing goes in
+        twice. Returns the rows written, with ``change`` set to 'insert' or 'update'.
         """
         stored = self.table.read()
-        if self.table.has_applied(tag):
+        ratings = materialize(ratings.join(stored, "line_no", "left_anti"))
+        if ratings.isEmpty():
             return stored.limit(0).withColumn("change", F.lit("insert"))
 
         by_user, by_item = materialize_all(*_fresh_figures(stored, ratings))
@@ -122,7 +122,7 @@ class FactStore:
         corrected = {name: F.coalesce(f"new_{name}", name) for name in _FIGURES}
         moved = ~F.struct(*corrected.values()).eqNullSafe(F.struct(*_FIGURES))
         changes = materialize(compared.where(moved).withColumns(corrected).select(*rows.columns))
-        self.table.upsert(changes, tag)
+        self.table.upsert(changes)
         return changes
 
 

@@ -97,7 +97,9 @@ def run_item_cf(spark: SparkSession, fact_path: str, output: str, symmetric: boo
 
     A missing input fails the job before anything is written.
     """
-    return store_all_stages(read_fact(spark, fact_path), Stages(spark, output), symmetric)
+    stages = Stages(spark, output)
+    store_early_stages(read_fact(spark, fact_path), stages)
+    return store_late_stages(stages, symmetric)
 
 
 def resume_item_cf(spark: SparkSession, output: str, symmetric: bool = False) -> DataFrame:
@@ -105,12 +107,6 @@ def resume_item_cf(spark: SparkSession, output: str, symmetric: bool = False) ->
     return store_late_stages(Stages.of_stopped_run(spark, output), symmetric)
 
 
-def store_all_stages(events: DataFrame, stages: Stages, symmetric: bool = False) -> DataFrame:
-    """Store all eight stages and return the candidates."""
-    store_early_stages(events, stages)
-    return store_late_stages(stages, symmetric)
-
-
 def store_early_stages(events: DataFrame, stages: Stages) -> None:
     """Store everything that needs the log, up to the costly pair counts."""
 

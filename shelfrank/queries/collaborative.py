@@ -7,7 +7,7 @@ from shelfrank.plans import item_cf
 from shelfrank.plans.publishing import publish_lists
 from shelfrank.queries.holdouts import train_rows
 from shelfrank.sources.scores import parse_scores
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_table, table_path
 from shelfrank.storage.scratch import materialize, scratch_folder
 
 HOLDOUT_CANDIDATES = 50
@@ -79,7 +79,7 @@ def item_neighbors_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_cf_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, through all stored stages, to ten candidates per user."""
-    return item_cf.store_all_stages(_log(spark, data_dir), _new_stages(spark))
+    return item_cf.run_item_cf(spark, table_path(data_dir, "interactions"), scratch_folder(spark, "item-cf"))
 
 
 def item_cf_resume(spark: SparkSession, data_dir: str) -> DataFrame:

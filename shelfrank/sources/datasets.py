@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.implicit import sum_scores
-from shelfrank.schemas import FACT_COLUMNS, INPUT_TABLES, ddl
+from shelfrank.schemas import FACT_COLUMNS, INPUT_TABLES, PAIR, ddl
 from shelfrank.session import empty_frame
 from shelfrank.sources.lines import number_in_reading_order
 from shelfrank.sources.scores import read_score_files
 from shelfrank.storage import filesystem
-from shelfrank.storage.versions import CSV_DIALECT, current_paths, publish
+from shelfrank.storage.tables import KeyedTable
+from shelfrank.storage.versions import CSV_DIALECT, UPSERT, current_paths, live_versions, publish
 
 _OPTIONAL_FACT_COLUMNS = {"event_ts"}
 _CANDIDATE_COLUMNS = {"user_id": "string", "item_id": "string", "cf_score": "double"}
@@ -17,6 +18,8 @@ _CANDIDATE_COLUMNS = {"user_id": "string", "item_id": "string", "cf_score": "dou
 # Headerless and tab-separated; quotes mean nothing.
 _TSV_DIALECT = {"sep": "\t", "quote": ""}
 
+_PARQUET_MAGIC = b"PAR1"
+
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read a behaviour log or fact table, from Parquet or from CSV with a header.
@@ -25,16 +28,17 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     keep their ``row_no``, or the ``line_no`` of a built fact table, and are otherwise numbered as read.
     """
     paths = current_paths(spark, path)
-    if _holds_parquet(spark, paths[0]):
-        reader = spark.read.format("parquet")
-    else:
-        reader = spark.read.format("csv").options(**CSV_DIALECT, enforceSchema="false")
-
-    found = reader.load(paths).columns
+    is_parquet = _holds_parquet(spark, paths[0])
+    csv_reader = spark.read.options(**CSV_DIALECT, enforceSchema="false")
+    found = (spark.read.parquet(*paths) if is_parquet else csv_reader.csv(paths)).columns
     if missing := [name for name in FACT_COLUMNS if name not in {*found, *_OPTIONAL_FACT_COLUMNS}]:
         raise ValueError(f"{path} lacks the fact columns {', '.join(missing)}")
+
     types = FACT_COLUMNS | {"row_no": "bigint", "line_no": "bigint"}
-    rows = reader.schema(ddl({name: types.get(name, "string") for name in found})).load(paths)
+    if is_parquet:
+        rows = _read_parquet(spark, path, {name: types[name] for name in found if name in types}, ["line_no"])
+    else:
+        rows = csv_reader.csv(paths, ddl({name: types.get(name, "string") for name in found}))
 
     columns = [name for name in FACT_COLUMNS if name in found]
     if "row_no" in found:
@@ -46,19 +50,24 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_implicit_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``(user_id, item_id, implicit)`` from a stored stage or from keyed score lines."""
-    paths = current_paths(spark, path)
-    if _holds_parquet(spark, paths[0]):
-        return spark.read.schema("user_id string, item_id string, implicit bigint").parquet(*paths)
-    return sum_scores(read_score_files(spark, path))
+    """Read ``(user_id, item_id, implicit)`` from a stored stage or table, or from keyed score lines."""
+    first = current_paths(spark, path)[0]
+    if not _holds_parquet(spark, first):
+        return sum_scores(read_score_files(spark, path))
+    # Ratings from behaviour are whole numbers; those with delivered scores merged in are not.
+    is_whole = ("implicit", "bigint") in spark.read.parquet(first).dtypes
+    columns = {"user_id": "string", "item_id": "string", "implicit": "bigint" if is_whole else "double"}
+    return _read_parquet(spark, path, columns, PAIR)
 
 
 def read_candidates(spark: SparkSession, path: str) -> DataFrame:
     """Read ``(user_id, item_id, match_score)`` from a stored stage or headerless tab-separated files."""
     paths = current_paths(spark, path)
-    reader = spark.read.schema(ddl(_CANDIDATE_COLUMNS))
-    rows = reader.parquet(*paths) if _holds_parquet(spark, paths[0]) else reader.csv(paths, **_TSV_DIALECT)
-    return rows.dropna(subset=["user_id", "item_id"]).withColumnRenamed("cf_score", "match_score")
+    if _holds_parquet(spark, paths[0]):
+        rows = _read_parquet(spark, path, _CANDIDATE_COLUMNS, PAIR)
+    else:
+        rows = spark.read.csv(paths, ddl(_CANDIDATE_COLUMNS), **_TSV_DIALECT)
+    return rows.dropna(subset=PAIR).withColumnRenamed("cf_score", "match_score")
 
 
 def write_candidate_lines(candidates: DataFrame, folder: str) -> str:
@@ -79,8 +88,21 @@ def read_split_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keys.select(F.lower("_metadata.file_name").alias("file_name"), "user_key", "item_key")
 
 
+def _read_parquet(spark: SparkSession, path: str, columns: dict[str, str], key: list[str]) -> DataFrame:
+    """Read declared columns; of a table that has had upserts, only the newest row of each ``key``.
+
+    Spark would fill a column that the files lack with nulls, so that is checked first.
+    """
+    paths = current_paths(spark, path)
+    if missing := sorted(set(columns) - set(spark.read.parquet(paths[0]).columns)):
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if any(version.kind == UPSERT for version in live_versions(spark, path)):
+        return KeyedTable(spark, path, ddl(columns), key).read()
+    return spark.read.schema(ddl(columns)).parquet(*paths)
+
+
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
     first = next((file for file in filesystem.walk_files(spark, path) if not filesystem.is_hidden(file)), None)
     if first is None:
         raise FileNotFoundError(f"no data files in {path}")
-    return first.endswith(".parquet")
+    return filesystem.first_bytes(spark, first, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC

@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -60,11 +61,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, or all of a shorter one."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file; it is an error if the file exists."""
     system, location = hadoop_path(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()

@@ -50,7 +50,7 @@ class StoredTable:
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``, unless ``tag`` has been applied already."""
         if not (tag and self.has_applied(tag)):
-            versions.publish(rows.select(*self._declared()), self.folder, kind=versions.CHANGES, tag=tag)
+            versions.publish(rows.select(*self._declared()), self.folder, kind=versions.APPEND, tag=tag)
 
     def _declared(self) -> list[Column]:
         return [F.col(name).cast(data_type) for name, data_type in self._types.items()]
@@ -106,6 +106,6 @@ class KeyedTable(StoredTable):
             return
         number = F.lit(versions.next_number(self.spark, self.folder))
         changes = rows.select(*self._declared(), deleted.alias("_deleted"), number.alias("_version"))
-        versions.publish(changes, self.folder, kind=versions.CHANGES, tag=tag)
+        versions.publish(changes, self.folder, kind=versions.UPSERT, tag=tag)
         if len(self._live_paths()) > COMPACT_AFTER:
             self.replace(self.read())

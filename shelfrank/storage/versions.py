@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.storage import filesystem
 
 FULL = "full"
-CHANGES = "changes"
+APPEND = "append"
+UPSERT = "upsert"
 
-_FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES})(?:-(.+))?")
+_FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{APPEND}|{UPSERT})(?:-(.+))?")
 
 # Standard CSV: quotes are doubled, and padding belongs to the value.
 CSV_DIALECT = {
@@ -31,7 +32,7 @@ CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class Version:
-    """One write: a ``FULL`` replacement or ``CHANGES`` on top of it. ``tag`` names the input behind it."""
+    """One write: a ``FULL`` replacement, or an ``APPEND`` or ``UPSERT`` on top. ``tag`` names its input."""
 
     number: int
     kind: str
@@ -51,7 +52,7 @@ def list_versions(spark: SparkSession, folder: str) -> list[Version]:
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """What a reader sees: the newest finished full version and the finished changes after it."""
+    """What a reader sees: the newest finished full version and the finished ones after it."""
     live = []
     for version in reversed(list_versions(spark, folder)):
         if version.is_finished(spark):

@@ -81,7 +81,7 @@ class MergeJob(StreamJob):
     """A job that joins each batch with stored tables.
 
     The batch is first written to scratch space. It can then be read several times, and is read through
-    the job's own session: Spark plans a stream's batches without adaptive execution, so without skew handling.
+    the job's own session, since that of a stateful stream has adaptive execution and skew handling off.
     """
 
     @abstractmethod

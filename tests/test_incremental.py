@@ -6,7 +6,7 @@ import pytest
 
 from shelfrank.operators import baskets, facts
 from shelfrank.plans.incremental import FactStore, PairCountStore, RatingStore
-from shelfrank.sources import films
+from shelfrank.sources import datasets, films
 from tests.builders import frame, lines_of, rows_of
 
 SCORES = "batch_no int, user_id string, item_id string, score double"
@@ -28,6 +28,9 @@ def test_each_delivery_is_added_once(spark, tmp_path):
     # A stop inside the last delivery: its rows are on disk, but were never committed.
     next(tmp_path.glob("*-delivery-4/_SUCCESS")).unlink()
     assert run() == expected
+    assert rows_of(datasets.read_implicit_ratings(spark, tmp_path)) == [row[:3] for row in expected]
+    with pytest.raises(ValueError, match="lacks the columns cf_score"):
+        datasets.read_candidates(spark, tmp_path)
 
 
 def test_pair_counts_follow_baskets_that_push_items_out(spark, tmp_path):
@@ -72,8 +75,9 @@ def test_a_refreshed_fact_table_equals_a_full_build(spark, tmp_path):
 
     # A rating from before the first one moves every user's days.
     with_late = films.parse_ratings(lines_of(spark, [*lines, "9 13 1 -500000"]))
-    store.apply(with_late.where("line_no = 8"), users, movies, "late")
-    assert rows_of(store.read()) == rows_of(facts.build_fact(with_late, users, movies))
+    store.refresh(with_late, users, movies)
+    rebuilt = rows_of(facts.build_fact(with_late, users, movies))
+    assert rows_of(store.read()) == rows_of(datasets.read_fact(spark, tmp_path)) == rebuilt
 
 
 def test_prices_halfway_between_cents_go_to_the_even_one(spark):

@@ -28,7 +28,7 @@ def test_a_half_written_version_neither_shows_nor_records_its_tag(spark, tmp_pat
     table = StoredTable(spark, tmp_path, SCHEMA)
     rows = frame(spark, SCHEMA, [("a", 1)])
     table.append(rows, "first")
-    (tmp_path / "v000001-changes-first" / "_SUCCESS").unlink()
+    (tmp_path / "v000001-append-first" / "_SUCCESS").unlink()
     assert not table.has_applied("first")
     with pytest.raises(FileNotFoundError, match="no finished version"):
         versions.current_paths(spark, tmp_path)
