@@ -8,14 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from shelfrank.plans import end_to_end, experiment, fact_table, incremental, item_cf, leak_free, loading, publishing
+from shelfrank.plans.evaluation import evaluate_feed
 from shelfrank.plans.training import Scorer
+from shelfrank.queries.catalog import QUERIES
+from shelfrank.schemas import INPUT_TABLES
 from shelfrank.session import start_session
 from shelfrank.sources import datasets, films
 from shelfrank.sources.scores import read_score_files
+from shelfrank.storage import versions
 from shelfrank.storage.scratch import shared_folder
-from shelfrank.storage.versions import superseded_paths
 from shelfrank.streaming import behaviour, candidates, ingest
-from shelfrank.streaming.base import StreamJob, read_stream
+from shelfrank.streaming.base import FILES_PER_BATCH, StreamJob, read_stream
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,8 @@ _PATH_HELP = {
     "fact": "fact table or behaviour log, as Parquet or as CSV with a header",
     "ratings": "stored ratings stage, or score lines",
     "candidates": "stored candidates stage, or tab-separated user, item and score",
+    "feed": "Parquet candidates with match_score and logged_prob",
+    "data": "folder with the Parquet input tables",
     "exports": "CSV export, or folder of exports",
     "scores": "file or folder of score lines",
     "source": "folder in which Parquet files arrive",
@@ -110,6 +115,19 @@ def run_experiment(spark: SparkSession, args: Arguments) -> None:
     experiment.run_experiment_on_files(spark, *inputs, args.output, _options(args), keys).report.show()
 
 
+def compare_protocols(spark: SparkSession, args: Arguments) -> None:
+    """Run the experiment under all four evaluation protocols."""
+    inputs = experiment.read_inputs(spark, args.fact, args.ratings, args.candidates)
+    keys = datasets.read_split_keys(spark, args.split_keys)
+    experiment.compare_protocols(*inputs, keys, args.fixed_split, args.output).show()
+
+
+def report_feed(spark: SparkSession, args: Arguments) -> None:
+    """Report on candidates that come scored, without training anything."""
+    feed = spark.read.schema(INPUT_TABLES["candidate_feed"]).parquet(*versions.current_paths(spark, args.feed))
+    evaluate_feed(datasets.read_fact(spark, args.fact), feed, args.output).show()
+
+
 def recommend(spark: SparkSession, args: Arguments) -> None:
     """Go from the three raw files to diversified lists and their report."""
     end_to_end.recommend_from_folder(spark, args.raw, args.output, _options(args)).report.show()
@@ -142,9 +160,14 @@ def stream_scoring(spark: SparkSession, args: Arguments) -> None:
     _run_stream(candidates.CandidateScoring(spark, args.output, Scorer.load(spark, args.scorer)), args)
 
 
+def run_query(spark: SparkSession, args: Arguments) -> None:
+    """Store the result of one of the ready-made queries as Parquet."""
+    log.info("wrote %s", versions.publish(QUERIES[args.query](spark, args.data), args.output))
+
+
 def list_superseded(spark: SparkSession, args: Arguments) -> None:
     """List the replaced versions below an output folder. The library never deletes them itself."""
-    for path in superseded_paths(spark, args.output):
+    for path in versions.superseded_paths(spark, args.output):
         print(path)
 
 
@@ -179,7 +202,11 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--coverage-depth", type=int, help="from 10 to 500; 50 by default")
         sub.add_argument("--pool", type=int, default=10, help="candidates per user to diversify from")
         sub.add_argument("--save-scorer", action="store_true", help="keep the chosen classifier for stream-scoring")
+    compared = command(compare_protocols, "fact", "ratings", "candidates", "output")
+    compared.add_argument("--split-keys", required=True, help="folder with the key files of fixed splits")
+    compared.add_argument("--fixed-split", required=True, metavar="NAME", help="the fixed split to compare")
     command(run_leak_free, "raw", "output")
+    command(report_feed, "fact", "feed", "output")
     command(publish, "fact", "output")
 
     command(refresh_fact, "raw", "output")
@@ -193,7 +220,12 @@ def build_parser() -> argparse.ArgumentParser:
     film_ratings = command(stream_film_ratings, "source", "users", "movies", "output")
     for sub in (plain, film_ratings, command(stream_scoring, "source", "scorer", "output")):
         sub.add_argument("--interval", help="keep running at this interval, such as '1 minute'")
-        sub.add_argument("--files-per-batch", type=int, help="take in at most this many files at a time")
+        sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="files to take in at a time")
+
+    query = command(run_query, "data", "output")
+    query.add_argument("--query", choices=QUERIES, required=True, metavar="NAME", help="one of those below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
 
     command(list_superseded, "output")
     return parser

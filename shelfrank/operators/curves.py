@@ -107,7 +107,7 @@ def score_histogram(rows: DataFrame, score: str, bins: int = HISTOGRAM_BINS) ->
     def edge(place: Column) -> Column:
         return F.when(place == bins, high).otherwise(low + place * (high - low) / bins)
 
-    place = F.least(F.floor(bins * (F.col(score) - low) / (high - low)), F.lit(bins - 1)).cast("int")
+    place = F.least(F.floor(ratio(bins * (F.col(score) - low), F.lit(high - low))), F.lit(bins - 1)).cast("int")
     counts = rows.groupBy("label", place.alias("bin")).agg(F.count("*").alias("pairs"))
     cells = rows.sparkSession.range(bins if comparable else 0, numPartitions=1).select(
         F.explode(F.lit([0, 1])).alias("label"), F.col("id").cast("int").alias("bin")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.operators.grouping import join_lookup
 from shelfrank.operators.implicit import sum_scores
 from shelfrank.schemas import EVENT_COLUMNS, ddl
 from shelfrank.sources import exports, films
@@ -58,4 +59,4 @@ class ExportLoader:
 
 
 def _from_other_files(rows: DataFrame, table: StoredTable) -> DataFrame:
-    return rows.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+    return join_lookup(rows, table.read().select("file_name").distinct(), ["file_name"], "left_anti")

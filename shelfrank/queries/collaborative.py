@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import audiences, baskets, events, factors, graph, implicit, neighbors
 from shelfrank.plans import item_cf
 from shelfrank.plans.publishing import publish_lists
-from shelfrank.queries.holdouts import train_rows
+from shelfrank.queries.inputs import train_rows
 from shelfrank.sources.scores import parse_scores
 from shelfrank.sources.tables import read_table, table_path
 from shelfrank.storage.scratch import materialize, scratch_folder

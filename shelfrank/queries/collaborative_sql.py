@@ -94,6 +94,8 @@ _RANKED_CANDIDATES = _ranked_candidates(ITEM_NEIGHBORS)
 
 ITEM_CF_CANDIDATES = f"SELECT * FROM ({_RANKED_CANDIDATES}) WHERE rank <= 10"
 
+ITEM_CF_RESUME = ITEM_CF_CANDIDATES
+
 SYMMETRIC_CF_CANDIDATES = f"SELECT * FROM ({_ranked_candidates(ITEM_NEIGHBORS_SYMMETRIC)}) WHERE rank <= 10"
 
 TRAIN_ONLY_CF_CANDIDATES = f"""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import cold_start, estimates, events, profiles, ranking, splits
 from shelfrank.operators.implicit import implicit_ratings
-from shelfrank.queries.holdouts import train_rows
-from shelfrank.queries.ingestion import parsed_ratings, read_movies, read_users
+from shelfrank.queries.ingestion import read_movies, read_users
+from shelfrank.queries.inputs import parsed_ratings, train_rows
 from shelfrank.sources.films import parse_ratings
 from shelfrank.sources.tables import read_table
 

@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import sampling, splits
-from shelfrank.operators.events import purchased_pairs
 from shelfrank.operators.implicit import implicit_ratings
 from shelfrank.operators.profiles import rated_rows, with_ratings
+from shelfrank.queries.inputs import STANDARD_SPLIT, published_truth, train_rows
 from shelfrank.schemas import PAIR
 from shelfrank.sources.tables import read_table
 from shelfrank.storage.scratch import materialize
 
-# The published split that fixed-split queries use.
-STANDARD_SPLIT = "f1"
-
 _ROW = ["row_no", *PAIR, "label"]
 
 
@@ -78,15 +75,3 @@ def downsample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_fit_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled train rows, divided 85 to 15 into weighted fit rows and validation rows."""
     return sampling.split_fit_validation(train_rows(spark, data_dir).select(*_ROW))
-
-
-def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train side of the default split, with all columns of the log."""
-    return splits.rows_on(splits.TRAIN, splits.split_time_last(read_table(spark, data_dir, "interactions")))
-
-
-def published_truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchased pairs that the test file of the published split names."""
-    listed = splits.listed_pairs(read_table(spark, data_dir, "split_keys"), STANDARD_SPLIT)
-    purchases = purchased_pairs(read_table(spark, data_dir, "interactions"))
-    return purchases.join(splits.rows_on(splits.TEST, listed), PAIR, "left_semi")

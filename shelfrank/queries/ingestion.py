@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import facts
 from shelfrank.plans import loading
 from shelfrank.plans.fact_table import store_fact
+from shelfrank.queries.inputs import parsed_ratings
 from shelfrank.sources import films
 from shelfrank.sources.scores import parse_scores
 from shelfrank.sources.tables import read_table
-from shelfrank.storage.scratch import materialize, scratch_folder
+from shelfrank.storage.scratch import scratch_folder
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,3 @@ def merge_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered scores added up per user and item, and written out as score lines again."""
     scores = parse_scores(read_table(spark, data_dir, "score_lines"))
     return loading.merge_scores(scores, scratch_folder(spark, "scores"))
-
-
-def parsed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable ratings, parsed once for queries that read them several times."""
-    return materialize(films.parse_ratings(read_table(spark, data_dir, "rating_lines")))

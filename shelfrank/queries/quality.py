@@ -11,12 +11,14 @@ from shelfrank.operators.events import label_pairs, purchased_pairs
 from shelfrank.operators.grouping import with_every_value
 from shelfrank.plans import evaluation, item_cf
 from shelfrank.queries.collaborative import HOLDOUT_CANDIDATES
-from shelfrank.queries.holdouts import STANDARD_SPLIT, published_truth
+from shelfrank.queries.inputs import STANDARD_SPLIT, published_truth
 from shelfrank.queries.lists import top_ten_per_user
 from shelfrank.session import summary_frame
 from shelfrank.sources.tables import read_table
 from shelfrank.storage.scratch import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def alpha_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC AUC of eleven blends of the feed's two scores, and the best weight."""
@@ -59,7 +61,7 @@ def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high each user's held-out purchases stand in their logged list. The mean is logged."""
     users = materialize(list_metrics.user_ndcg(_user_hits(spark, data_dir)))
-    logging.getLogger(__name__).info("mean ndcg: %.6f", list_metrics.mean_ndcg(users))
+    log.info("mean ndcg: %.6f", list_metrics.mean_ndcg(users))
     return users
 
 

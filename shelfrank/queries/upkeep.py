@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfrank.operators import classifiers, facts
 from shelfrank.operators.implicit import implicit_ratings
 from shelfrank.plans.incremental import FactStore, PairCountStore, RatingStore
-from shelfrank.queries.ingestion import parsed_ratings, read_movies, read_users
-from shelfrank.queries.models import training_data
+from shelfrank.queries.ingestion import read_movies, read_users
+from shelfrank.queries.inputs import parsed_ratings, training_data
 from shelfrank.schemas import PAIR
 from shelfrank.sources.scores import parse_scores
 from shelfrank.sources.tables import read_table, table_path

@@ -1,6 +1,6 @@
 """The exact results of ``upkeep`` in plain DuckDB SQL, each computed from scratch."""
 
-from shelfrank.queries.collaborative_sql import IMPLICIT_RATINGS, SCORE_COOCCURRENCE, SCORED_EVENTS
+from shelfrank.queries.collaborative_sql import CATEGORY_TOP_ITEM, IMPLICIT_RATINGS, SCORE_COOCCURRENCE, SCORED_EVENTS
 from shelfrank.queries.holdouts_sql import EVENTS_BY_RECENCY
 from shelfrank.queries.ingestion_sql import BUILD_FACT_TABLE, RATINGS_WITH_ATTRIBUTES, READ_RATINGS, VALID_SCORES
 from shelfrank.queries.lists_sql import TOP_TEN_PER_USER
@@ -34,6 +34,9 @@ WHERE old_users <> new_users
 """
 
 STREAM_RATING_INGEST = RATINGS_WITH_ATTRIBUTES
+STREAM_IMPLICIT_RATINGS = IMPLICIT_RATINGS
+STREAM_CATEGORY_TOP_ITEM = CATEGORY_TOP_ITEM
+STREAM_COOCCURRENCE = SCORE_COOCCURRENCE
 
 STREAM_DAILY_ITEM_TOTALS = f"""
 SELECT event_ts // 86400 AS day_no, item_id, count(*) AS visits, count(*) FILTER (label = 1) AS purchases,

@@ -12,6 +12,9 @@ from shelfrank.storage.filesystem import is_file
 from shelfrank.storage.scratch import short_lived_folder
 from shelfrank.storage.tables import StoredTable
 
+# A large backlog is taken in over several batches, so that a stop loses little work.
+FILES_PER_BATCH = 1000
+
 # State has no end of life in these jobs, so it is kept on disk and checkpointed as changes. These apply
 # where the session has made no choice of its own.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -22,11 +25,9 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the Parquet files that arrive at ``path`` with the declared schema of an input table."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INPUT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         folder, name = posixpath.split(re.sub(r"([\\*?\[\]{},])", r"\\\1", str(path)))

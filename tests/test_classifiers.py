@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from shelfrank.operators import classifiers
 from shelfrank.operators.profiles import FEATURES
 from shelfrank.plans.training import Scorer
-from shelfrank.queries import features, holdouts, models
+from shelfrank.queries import features, holdouts, inputs, models
 from tests.brute_force import exact_auc
 from tests.builders import pairs_of, rows_of
 
 
 @pytest.fixture(scope="module")
 def data(spark, medium_data):
-    return models.training_data(spark, medium_data)
+    return inputs.training_data(spark, medium_data)
 
 
 @pytest.fixture(scope="module")

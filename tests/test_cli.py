@@ -4,6 +4,7 @@ import pytest
 
 from shelfrank import cli
 from shelfrank.plans.incremental import FactStore, PairCountStore, RatingStore
+from shelfrank.queries import ingestion
 from shelfrank.streaming.behaviour import ImplicitRatings
 from shelfrank.streaming.candidates import CandidateScoring
 from tests.builders import numbered, rows_of, visit, write_film_files, write_input
@@ -55,3 +56,11 @@ def test_upkeep_commands(spark, run, small_data, tmp_path):
 def test_a_missing_input_gives_a_message_and_a_failing_status(run, tmp_path, caplog):
     assert run("recommend", tmp_path / "nowhere", tmp_path / "out") == 1
     assert "u.data, u.user, u.item not found" in caplog.text
+
+
+def test_queries_are_described_and_run_by_name(spark, run, small_data, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("run-query", "--help")
+    assert "cold_item_fallback: A stand-in" in capsys.readouterr().out
+    assert run("run-query", small_data, tmp_path, "--query", "read_users") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/v000001-full")) == rows_of(ingestion.read_users(spark, small_data))

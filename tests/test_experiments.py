@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import facts, splits
 from shelfrank.operators.implicit import implicit_ratings
 from shelfrank.plans import end_to_end, experiment, item_cf, leak_free
-from shelfrank.queries import features, holdouts, ingestion, lists, models, quality
+from shelfrank.queries import features, holdouts, ingestion, inputs, lists, models, quality
 from shelfrank.sources import films
 from shelfrank.sources.tables import read_table
 from tests.brute_force import exact_auc, greedy_list
@@ -55,7 +55,7 @@ def test_the_report_agrees_with_the_stored_scores_and_lists(spark, small_data, r
     truth, listed = test[test.label == 1][["user_id", "item_id"]], result.lists.toPandas()
     hits, judged = listed.merge(truth), truth.user_id.isin(listed.user_id).sum()
     tested = scored[scored.user_id.isin(test.user_id)]
-    validation = models.training_data(spark, small_data).rows_in("validation").toPandas()
+    validation = inputs.training_data(spark, small_data).rows_in("validation").toPandas()
     tuned = scored[scored.user_id.isin(validation.user_id)]
     sweep = [exact_auc(alpha * tuned.p_buy + (1 - alpha) * tuned.cf_norm, tuned.label) for alpha in ALPHAS]
     cf_lists = scored.sort_values(["cf_norm", "item_id"], ascending=[False, True]).groupby("user_id").head(10)

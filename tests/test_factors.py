@@ -5,7 +5,7 @@ import pytest
 
 from shelfrank.operators import factors, splits
 from shelfrank.operators.implicit import implicit_ratings
-from shelfrank.queries import collaborative, holdouts
+from shelfrank.queries import collaborative, holdouts, inputs
 from tests.builders import frame, pairs_of, rows_of
 
 RATINGS = "user_id string, item_id string, implicit bigint"
@@ -36,7 +36,7 @@ def test_the_pruned_search_finds_what_scoring_everything_finds(spark, monkeypatc
 
 def test_factor_lists_are_complete_and_beat_popularity(spark, medium_data):
     lists = collaborative.latent_factor_candidates(spark, medium_data).toPandas()
-    ratings = implicit_ratings(holdouts.train_rows(spark, medium_data)).toPandas()
+    ratings = implicit_ratings(inputs.train_rows(spark, medium_data)).toPandas()
     truth = set(rows_of(splits.held_out_purchases(holdouts.split_time_last(spark, medium_data))))
     held = ratings.groupby("user_id").item_id.agg(set).to_dict()
     chart = list(ratings.item_id.value_counts().index)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import sampling, splits
-from shelfrank.queries import features, holdouts
+from shelfrank.queries import features, holdouts, inputs
 from shelfrank.schemas import INPUT_TABLES
 from shelfrank.sources.tables import read_table
 from tests.builders import frame, log_of, rows_of, visit
@@ -82,7 +82,7 @@ def test_fit_rows_are_85_in_100_and_weighted(spark, medium_data):
     counts = {row[:3]: row[3] for row in rows_of(rows.groupBy("role", "label", "weight").count())}
     assert set(counts) == {("fit", 0, 1.0), ("fit", 1, 2.0), ("validation", 0, None), ("validation", 1, None)}
     total, validation = sum(counts.values()), counts["validation", 0, None] + counts["validation", 1, None]
-    assert total == holdouts.train_rows(spark, medium_data).where("label IN (0, 1)").count()
+    assert total == inputs.train_rows(spark, medium_data).where("label IN (0, 1)").count()
     assert abs(validation - 0.15 * total) <= 2 * math.sqrt(total) + 1
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.operators import ranking
-from shelfrank.queries import collaborative_sql, ingestion, models, upkeep, upkeep_sql
+from shelfrank.queries import collaborative_sql, ingestion, inputs, upkeep, upkeep_sql
 from shelfrank.sources.tables import read_table, table_path
 from shelfrank.streaming import behaviour, candidates, ingest
 from shelfrank.streaming.base import read_stream
@@ -86,7 +86,7 @@ def test_every_rating_line_is_stored_or_rejected_exactly_once(spark, data_dir, t
 
 
 def test_scoring_keeps_its_first_model_across_restarts(spark, data_dir, tmp_path):
-    data = models.training_data(spark, data_dir)
+    data = inputs.training_data(spark, data_dir)
     logistic, forest = data.fit("LR"), data.fit("RF")
     offered = iter([logistic, forest, None])
     table = run_with_stops(
