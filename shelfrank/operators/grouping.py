@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.storage.scratch import materialize
 
+_MOST_SALTED_KEYS = 1000
+
 
 def task_count(rows: DataFrame) -> int:
     """The number of tasks for a wide step: one per core, or the shuffle partitions if more were asked for."""
@@ -48,10 +50,29 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     partitions of ``rows`` over many tasks. It refuses that split when the join shares its partitioning
     with an aggregate before it or a window after it, which is the usual case for per-user figures.
     Joining on a hash of the key as well gives the join shuffles of its own, and so keeps the split open.
+
+    Where the session's settings rule the split out, an extra pass finds the busiest keys and salts them.
     """
-    route = F.hash(*(F.col(key).cast("string") for key in keys))
-    joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    row_route = lookup_route = key_hash = F.hash(*(F.col(key).cast("string") for key in keys))
+    if not _splits_skewed_joins(rows.sparkSession):
+        tasks = task_count(rows)
+        busiest = rows.groupBy(key_hash).count().orderBy(F.desc("count")).take(min(tasks, _MOST_SALTED_KEYS))
+        shards = F.when(key_hash.isin([value for value, _ in busiest]), tasks).otherwise(1)
+        row_route, lookup_route = F.spark_partition_id() % shards, F.explode(F.sequence(F.lit(0), shards - 1))
+    routed = lookup.withColumn("_route", lookup_route)
+    return rows.withColumn("_route", row_route).join(routed, [*keys, "_route"], how).drop("_route")
+
+
+def _splits_skewed_joins(spark: SparkSession) -> bool:
+    """With very many partitions Spark tracks only their mean size, and misses a hot one unless told to look."""
+    setting = spark.conf.get
+    many_partitions = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    sees_sizes = (
+        int(setting("spark.sql.shuffle.partitions")) <= many_partitions
+        or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    )
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return sees_sizes and all(setting(name).lower() == "true" for name in switches)
 
 
 def with_every_value(summary: DataFrame, key: str, values: Sequence[int | str]) -> DataFrame:

@@ -99,7 +99,7 @@ class FactStore:
         if not self.table.exists():
             day = whole_days(F.col("event_ts"))
             earlier = ratings.where(day < F.lit(ratings.agg(F.max(day)).first()[0]))
-            self.table.replace(_stored_rows(facts.attach_figures(earlier, earlier), users, movies))
+            self.table.replace(_stored_rows(facts.enrich(earlier, users, movies)))
         return self.apply(ratings, users, movies)
 
     def apply(self, ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -115,8 +115,8 @@ class FactStore:
 
         by_user, by_item = materialize_all(*_fresh_figures(stored, ratings))
         no_figures = dict.fromkeys(_FIGURES, F.lit(None))
-        inserts = _stored_rows(ratings.withColumns(no_figures), users, movies).withColumn("change", F.lit("insert"))
-        rows = stored.withColumn("change", F.lit("update")).unionByName(inserts)
+        inserts = _stored_rows(facts.attach_attributes(ratings, users, movies).withColumns(no_figures))
+        rows = stored.withColumn("change", F.lit("update")).unionByName(inserts.withColumn("change", F.lit("insert")))
         compared = join_lookup(join_lookup(rows, by_user, ["user_key"]), by_item, ["item_key"])
 
         corrected = {name: F.coalesce(f"new_{name}", name) for name in _FIGURES}
@@ -142,6 +142,6 @@ def _fresh_figures(stored: DataFrame, ratings: DataFrame) -> tuple[DataFrame, Da
     return by_user.withColumnsRenamed(names), by_item.withColumnsRenamed(names)
 
 
-def _stored_rows(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def _stored_rows(enriched: DataFrame) -> DataFrame:
     keys = (F.col("user_id").alias("user_key"), F.col("item_id").alias("item_key"))
-    return facts.attach_attributes(ratings, users, movies).select("line_no", *facts.fact_columns(), *keys)
+    return enriched.select("line_no", *facts.fact_columns(), *keys)

@@ -39,6 +39,20 @@ def test_a_hot_user_is_split_in_a_join_between_an_aggregate_and_a_window(offers,
     assert "SortMergeJoin(skew=true)" in plan
 
 
+def test_a_hot_user_is_salted_where_spark_would_not_split_the_join(offers, nothing_is_small, settings):
+    lookup = offers.where("user_id <> 'U1'").groupBy("user_id").count()
+
+    def joins():
+        kinds = ("left", "inner", "left_semi", "left_anti")
+        return [rows_of(grouping.join_lookup(offers, lookup, ["user_id"], how)) for how in kinds]
+
+    unsalted = joins()
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert joins() == unsalted
+    salted = grouping.join_lookup(offers, lookup, ["user_id"]).withColumn("task", F.spark_partition_id())
+    assert salted.toPandas().task.value_counts(normalize=True).max() < 0.15
+
+
 def test_top_k_cuts_groups_before_the_shuffle(offers):
     plan = final_plan(ranking.best_per_user(offers, "cf_score"))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit .*Partial", plan)
