@@ -143,5 +143,5 @@ def _fresh_figures(stored: DataFrame, ratings: DataFrame) -> tuple[DataFrame, Da
 
 
 def _stored_rows(enriched: DataFrame) -> DataFrame:
-    keys = (F.col("user_id").alias("user_key"), F.col("item_id").alias("item_key"))
-    return enriched.select("line_no", *facts.fact_columns(), *keys)
+    values = facts.fact_values() | {"user_key": F.col("user_id"), "item_key": F.col("item_id")}
+    return enriched.withColumns(values).select("line_no", *values)

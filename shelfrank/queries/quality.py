@@ -3,13 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import ratio
 from shelfrank.operators import curves, estimates, list_metrics, ranking, splits, strata
 from shelfrank.operators.events import label_pairs, purchased_pairs
 from shelfrank.operators.grouping import with_every_value
-from shelfrank.plans import evaluation, item_cf
+from shelfrank.plans import evaluation, item_cf, retrieval
 from shelfrank.queries.collaborative import HOLDOUT_CANDIDATES
 from shelfrank.queries.inputs import STANDARD_SPLIT, published_truth
 from shelfrank.queries.lists import top_ten_per_user
@@ -110,17 +108,14 @@ def hit_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_cf_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often collaborative filtering on past rows alone finds a user's latest purchase."""
     split = splits.split_time_last(read_table(spark, data_dir, "interactions"))
-    split = materialize(split.select(*item_cf.INPUT_COLUMNS, "side"))
-    truth = splits.held_out_purchases(split)
-    candidates = item_cf.unstaged_candidates(splits.rows_on(splits.TRAIN, split), HOLDOUT_CANDIDATES)
-    hits = list_metrics.user_hits(candidates, truth)
-    quality = list_metrics.quality_at(hits, [ranking.LIST_LENGTH, HOLDOUT_CANDIDATES])
-    return quality.withColumn("truth_pairs", truth.agg(F.count("*")).scalar()).select(
-        F.col("k").alias("depth"),
-        *("truth_pairs", "users", "hits"),
-        ratio("hits", "truth_pairs").alias("coverage"),
-        *("mean_precision", "mean_recall", "mean_ndcg"),
-    )
+    train, truth = retrieval.train_and_truth(split)
+    candidates = item_cf.unstaged_candidates(train, HOLDOUT_CANDIDATES)
+    return retrieval.retrieval_quality(candidates, truth, [ranking.LIST_LENGTH, HOLDOUT_CANDIDATES])
+
+
+def retrieval_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source of ten candidates finds the most latest purchases: neighbours, factors or popularity."""
+    return retrieval.compare_sources(splits.split_time_last(read_table(spark, data_dir, "interactions")))
 
 
 def feed_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:

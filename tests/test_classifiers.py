@@ -5,11 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import classifiers
-from shelfrank.operators.profiles import FEATURES
+from shelfrank.operators.profiles import FEATURES, USER_FEATURES
+from shelfrank.plans import newcomers
 from shelfrank.plans.training import Scorer
-from shelfrank.queries import features, holdouts, inputs, models
+from shelfrank.queries import features, holdouts, ingestion, inputs, models
+from shelfrank.sources.films import FilmLines
 from tests.brute_force import exact_auc
 from tests.builders import pairs_of, rows_of
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +107,19 @@ def test_one_label_or_none_gives_a_constant_model_that_can_be_saved(spark, data,
     assert rows_of(scored) == [("new user", "new item", probability)]
     one_label = data.rows_in("validation").where(F.expr(condition))
     assert classifiers.validation_aucs(fitted, one_label) == {"LR": 0.0, "GBT": 0.0, "RF": 0.0}
+
+
+def test_newcomers_are_scored_with_the_behaviour_of_their_peers(spark, tmp_path):
+    data_dir = write_odd_tables(tmp_path)
+    fitted = newcomers.fit_on_ratings(*FilmLines.from_tables(spark, data_dir).parse()).model.stages[-1]
+    rows = features.cold_user_recommendations(spark, data_dir).toPandas()
+    rows = rows.merge(features.cold_user_features(spark, data_dir).toPandas())
+    rows = rows.merge(ingestion.movie_figures(spark, data_dir).toPandas())
+    item_side = [np.log1p(rows.price), np.log1p(rows.mean_rating), 20 * rows.mean_rating]
+    margin = np.column_stack([rows[USER_FEATURES], *item_side]) @ fitted.coefficients.toArray() + fitted.intercept
+
+    found = models.cold_user_scored_lists(spark, data_dir).toPandas().sort_values(["user_id", "rank"])
+    expected = dict(zip(zip(rows.user_id, rows.item_id), 1 / (1 + np.exp(-margin))))
+    assert len(found) == len(expected) > 0
+    assert found.set_index(["user_id", "item_id"]).p_buy.to_dict() == pytest.approx(expected)
+    assert found.groupby("user_id").p_buy.is_monotonic_decreasing.all()

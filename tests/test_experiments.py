@@ -11,6 +11,7 @@ from shelfrank.operators import facts, splits
 from shelfrank.operators.implicit import implicit_ratings
 from shelfrank.plans import end_to_end, experiment, item_cf, leak_free
 from shelfrank.queries import features, holdouts, ingestion, inputs, lists, models, quality
+from shelfrank.session import concurrently
 from shelfrank.sources import films
 from shelfrank.sources.tables import read_table
 from tests.brute_force import exact_auc, greedy_list
@@ -142,8 +143,11 @@ def test_test_ratings_have_no_part_in_the_leak_free_lists(spark, small_data, tmp
     line = F.when(F.col("line_no").isin(held_out), other).otherwise(same)
     flipped = replace(files, ratings=films.parse_ratings(files.ratings).select("line_no", line.alias("line")))
 
-    first = leak_free.run_leak_free(files, tmp_path / "first")
-    second = leak_free.run_leak_free(flipped, tmp_path / "second", breakdowns=False)
+    first, second = concurrently(
+        spark,
+        lambda: leak_free.run_leak_free(files, tmp_path / "first"),
+        lambda: leak_free.run_leak_free(flipped, tmp_path / "second", breakdowns=False),
+    )
     columns = ("user_id", "rank", "item_id", "alpha")
     assert rows_of(first.lists, *columns) == rows_of(second.lists, *columns) != []
     assert first.truth_pairs + second.truth_pairs == len(held_out)

@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
-from shelfrank.operators import factors, splits
+from shelfrank.operators import factors, popular, splits
 from shelfrank.operators.implicit import implicit_ratings
-from shelfrank.queries import collaborative, holdouts, inputs
+from shelfrank.plans import item_cf
+from shelfrank.queries import collaborative, holdouts, inputs, quality
 from tests.builders import frame, pairs_of, rows_of
+from tests.odd_tables import write_odd_tables
 
 RATINGS = "user_id string, item_id string, implicit bigint"
 
@@ -54,3 +56,20 @@ def test_factor_lists_are_complete_and_beat_popularity(spark, medium_data):
 )
 def test_a_tiny_catalogue_gives_all_it_has(spark, ratings, expected):
     assert rows_of(factors.factor_candidates(frame(spark, RATINGS, ratings)).drop("score")) == expected
+
+
+def test_the_comparison_counts_the_hits_of_each_source(spark, tmp_path):
+    data_dir = write_odd_tables(tmp_path)
+    train = inputs.train_rows(spark, data_dir)
+    no_lists = frame(spark, "user_id string, item_id string, rank int", [])
+    sources = {
+        "item_cf": item_cf.unstaged_candidates(train, 10),
+        "item_cf_symmetric": item_cf.unstaged_candidates(train, 10, symmetric=True),
+        "latent_factors": collaborative.latent_factor_candidates(spark, data_dir),
+        "popular": popular.top_up(no_lists, train, implicit_ratings(train)),
+    }
+    truth = set(rows_of(splits.held_out_purchases(holdouts.split_time_last(spark, data_dir))))
+    hits = {name: len(truth & set(rows_of(lists, "user_id", "item_id"))) for name, lists in sources.items()}
+    found = rows_of(quality.retrieval_comparison(spark, data_dir), "source", "hits", "truth_pairs")
+    assert found == [(name, count, len(truth)) for name, count in hits.items()]
+    assert any(hits.values())
