@@ -31,7 +31,18 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """``read_lines`` with a ``line_no``."""
-    return number_in_reading_order(read_lines(spark, path, encoding), "line_no")
+    return ready_to_parse(number_in_reading_order(read_lines(spark, path, encoding), "line_no"))
+
+
+def ready_to_parse(lines: DataFrame) -> DataFrame:
+    """Deal a scan of numbered lines over the cores if its files would leave some of them idle.
+
+    Parsing costs far more than moving the lines. Input that fills the cluster as it is stays in place.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() <= cores and len(lines.inputFiles()) < cores:
+        return lines.repartition(cores, "line_no")
+    return lines
 
 
 def number_in_reading_order(scan: DataFrame, name: str) -> DataFrame:

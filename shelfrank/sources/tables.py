@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.schemas import INPUT_TABLES
+from shelfrank.sources.lines import ready_to_parse
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,4 +13,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return ready_to_parse(rows) if "line" in rows.columns else rows
