@@ -40,7 +40,8 @@ def store_fact(files: FilmLines, output: str) -> StoredFact:
     ratings = materialize(load_ratings(files.ratings, output))
     table = StoredTable(ratings.sparkSession, f"{output}/fact", FACT_SCHEMA)
     fact = table.replace(build_fact(ratings, parse_users(files.users), parse_movies(files.movies)))
-    publish_csv(fact.select(*FACT_COLUMNS), f"{output}/fact_csv")
+    # The CSV has no line_no, so its order has to tell later jobs which row came first.
+    publish_csv(fact.orderBy("line_no").select(*FACT_COLUMNS), f"{output}/fact_csv")
     row_count = fact.count()
     log.info("wrote %d fact rows to %s", row_count, output)
     return StoredFact(fact, table.folder, row_count)
