@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.grouping import join_lookup
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import Passes, materialize
 
 FAMILY_RANK = 5
 DAMPING = 0.85
@@ -27,9 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond", 2014). Its number of passes grows with the logarithm of a chain's length, the
     links never multiply, and each step needs only a minimum per node, so a giant component stays spread.
     """
-    links = materialize(links)
+    passes = Passes()
+    links = passes.store(links)
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.store(_small_star(_large_star(links)))
     return links
 
 
@@ -54,13 +55,14 @@ def graph_rank(neighbors: DataFrame, iterations: int = RANK_ITERATIONS, damping:
     even_share = 1 / max(graph.count(), 1)
     scores = graph.select("item_id", F.lit(even_share).alias("score"))
     base = (1 - damping) * even_share
+    passes = Passes()
     for iteration in range(1, iterations + 1):
         current = graph.join(scores, "item_id", "left").fillna({"score": base})
         sent = current.select((F.col("score") / F.size("targets")).alias("share"), "targets")
         received = sent.select(F.explode("targets").alias("item_id"), "share").groupBy("item_id")
         scores = received.agg((base + damping * F.sum("share")).alias("score"))
         if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+            scores = passes.store(scores)
     listings = graph.select(F.explode("targets").alias("item_id")).groupBy("item_id")
     items = graph.select("item_id").join(listings.agg(F.count("*").alias("listed_by")), "item_id", "left")
     return items.join(scores, "item_id", "left").fillna({"listed_by": 0, "score": base})

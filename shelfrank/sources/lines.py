@@ -34,14 +34,14 @@ def read_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -
     return ready_to_parse(number_in_reading_order(read_lines(spark, path, encoding), "line_no"))
 
 
-def ready_to_parse(lines: DataFrame) -> DataFrame:
-    """Deal a scan of numbered lines over the cores if its files would leave some of them idle.
+def ready_to_parse(lines: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan of text over the cores, by ``keys`` or its line numbers, if its files would leave some idle.
 
     Parsing costs far more than moving the lines. Input that fills the cluster as it is stays in place.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() <= cores and len(lines.inputFiles()) < cores:
-        return lines.repartition(cores, "line_no")
+        return lines.repartition(cores, *(keys or ["line_no"]))
     return lines
 
 

@@ -7,8 +7,9 @@ the planner their true size, so that it broadcasts only what is really small.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from shelfrank.storage.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -26,30 +29,46 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="shelfrank-")
-    spark.conf.set(SHARED_FOLDER_SETTING, f"file://{folder}")
-    return spark.conf.get(SHARED_FOLDER_SETTING)
+    folder = f"file://{tempfile.mkdtemp(prefix='shelfrank-')}"
+    system, location = hadoop_path(spark, folder)
+    system.deleteOnExit(location)
+    spark.conf.set(SHARED_FOLDER_SETTING, folder)
+    return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def application_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that is removed again when the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = _new_folder(spark, shared_folder(spark), purpose)
     system, location = hadoop_path(spark, path)
-    system.mkdirs(location)
     system.deleteOnExit(location)
     return path
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    scope = _scope.get()
+    return _new_folder(spark, scope, purpose) if scope else application_folder(spark, purpose)
+
+
 @contextmanager
 def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A scratch folder that is removed at the end of the block, for jobs that run without end."""
-    path = scratch_folder(spark, purpose)
+    """A scratch folder that is removed at the end of the block."""
+    path = application_folder(spark, purpose)
     try:
         yield path
     finally:
-        system, location = hadoop_path(spark, path)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        _free(spark, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Free all scratch space taken inside the block at its end. No DataFrame that reads it may leave the block."""
+    with short_lived_folder(spark, purpose) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -63,3 +82,57 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several DataFrames side by side."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``materialize`` in hash buckets of ``key``, so that joining or grouping on it leaves the rows in place.
+
+    Spark only knows buckets through its catalog. The entry is an external table, and is dropped as soon as
+    the scan has been planned; the files stay.
+    """
+    spark = rows.sparkSession
+    name = f"shelfrank_{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark, 'buckets')}/{name}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+    try:
+        return spark.table(name).select(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+class Passes:
+    """Stores the state of a loop, and keeps only its latest pass on disk."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next state, and free the one that this object stored before."""
+        return self.compute(rows.sparkSession, lambda: rows)
+
+    def compute(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """``store`` what ``step`` returns, and also free the scratch space that it took on the way."""
+        previous, self._latest = self._latest, scratch_folder(spark, "pass")
+        with scratch_scope(spark, "step"):
+            stored = materialize(step(), self._latest)
+        if previous:
+            _free(spark, previous)
+        return stored
+
+
+def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``job`` returns, and free the scratch space that it took on the way."""
+    return Passes().compute(spark, job)
+
+
+def _free(spark: SparkSession, own_folder: str) -> None:
+    system, location = hadoop_path(spark, own_folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
+    return path
