@@ -7,9 +7,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from shelfrank.plans import end_to_end, experiment, fact_table, incremental, item_cf, leak_free, loading, publishing
-from shelfrank.plans.evaluation import evaluate_feed
-from shelfrank.plans.training import Scorer
+from shelfrank.operators.baskets import USER_BASKET_SIZE
+from shelfrank.operators.splits import repeatable_protocols
+from shelfrank.plans import (
+    analysis,
+    backtest,
+    end_to_end,
+    experiment,
+    fact_refresh,
+    fact_table,
+    incremental,
+    item_cf,
+    leak_audit,
+    leak_free,
+    loading,
+    log_extension,
+    publishing,
+)
+from shelfrank.plans.evaluation import evaluate_feed, write_table
+from shelfrank.plans.training import Scorer, store_training_table
 from shelfrank.queries.catalog import QUERIES
 from shelfrank.schemas import INPUT_TABLES
 from shelfrank.session import start_session
@@ -61,8 +77,8 @@ def build_fact(spark: SparkSession, args: Arguments) -> None:
 
 
 def refresh_fact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the ratings that were appended to the raw file into a stored fact table."""
-    incremental.FactStore(spark, args.output).refresh(*films.FilmLines.from_folder(spark, args.raw).parse())
+    """Merge appended ratings, and changed users and movies, into a stored fact table."""
+    fact_refresh.FactStore(spark, args.output).refresh(*films.FilmLines.from_folder(spark, args.raw).parse())
 
 
 def load_exports(spark: SparkSession, args: Arguments) -> None:
@@ -85,7 +101,7 @@ def refresh_ratings(spark: SparkSession, args: Arguments) -> None:
 
 def refresh_pairs(spark: SparkSession, args: Arguments) -> None:
     """Merge a delivery of scores into stored pair counts, unless it has gone in before."""
-    store = incremental.PairCountStore(spark, args.output)
+    store = incremental.PairCountStore(spark, args.output, args.basket_size)
     changes = store.apply(read_score_files(spark, args.scores), f"delivery-{args.delivery}")
     log.info("%d pair counts changed", changes.count())
 
@@ -94,9 +110,11 @@ def run_cf(spark: SparkSession, args: Arguments) -> None:
     """Run item-to-item collaborative filtering, storing every stage."""
     stages = item_cf.Stages(spark, args.output)
     if args.stop_after_pairs:
-        item_cf.store_early_stages(datasets.read_fact(spark, args.fact), stages)
+        if args.symmetric or args.text:
+            raise ValueError("--symmetric and --text act after the pair counts; give them to resume-cf")
+        item_cf.store_early_stages(stages.read_input(args.fact), stages, args.basket_size)
         return
-    item_cf.run_item_cf(spark, args.fact, args.output, args.symmetric)
+    item_cf.run_item_cf(spark, args.fact, args.output, args.symmetric, args.basket_size)
     if args.text:
         item_cf.export_text(stages)
 
@@ -108,11 +126,17 @@ def resume_cf(spark: SparkSession, args: Arguments) -> None:
         item_cf.export_text(item_cf.Stages(spark, args.output))
 
 
+def extend_log(spark: SparkSession, args: Arguments) -> None:
+    """Append new CSV exports to the log, rerun collaborative filtering and store how the candidates changed."""
+    changes = log_extension.extend_log(spark, args.fact, args.exports, args.output, args.basket_size)
+    changes.groupBy("change").count().show()
+
+
 def run_experiment(spark: SparkSession, args: Arguments) -> None:
     """Train the classifiers, rank stored candidates and report on the lists."""
     keys = datasets.read_split_keys(spark, args.split_keys) if args.split_keys else None
     inputs = (args.fact, args.ratings, args.candidates)
-    experiment.run_experiment_on_files(spark, *inputs, args.output, _options(args), keys).report.show()
+    experiment.run_experiment_on_files(spark, *inputs, args.output, _options(spark, args), keys).report.show()
 
 
 def compare_protocols(spark: SparkSession, args: Arguments) -> None:
@@ -130,7 +154,8 @@ def report_feed(spark: SparkSession, args: Arguments) -> None:
 
 def recommend(spark: SparkSession, args: Arguments) -> None:
     """Go from the three raw files to diversified lists and their report."""
-    end_to_end.recommend_from_folder(spark, args.raw, args.output, _options(args)).report.show()
+    options = _options(spark, args)
+    end_to_end.recommend_from_folder(spark, args.raw, args.output, options, args.basket_size).report.show()
 
 
 def run_leak_free(spark: SparkSession, args: Arguments) -> None:
@@ -138,14 +163,33 @@ def run_leak_free(spark: SparkSession, args: Arguments) -> None:
     leak_free.run_leak_free(films.FilmLines.from_folder(spark, args.raw), args.output).report.show()
 
 
+def audit_leaks(spark: SparkSession, args: Arguments) -> None:
+    """Report, per protocol, how far held-out rows shape the candidates and what injected truth earns by chance."""
+    events = datasets.read_fact(spark, args.fact)
+    keys = datasets.read_split_keys(spark, args.split_keys) if args.split_keys else None
+    leak_audit.audit_leaks(events, repeatable_protocols(events, args.fixed_split, keys), keys, args.output).show()
+
+
+def run_backtest(spark: SparkSession, args: Arguments) -> None:
+    """Replay monthly releases of the served lists, and store their figures as CSV."""
+    write_table(backtest.backtest(datasets.read_fact(spark, args.fact), args.months), args.output).show()
+
+
+def build_training_table(spark: SparkSession, args: Arguments) -> None:
+    """Store every event with features from strictly earlier events."""
+    store_training_table(datasets.read_fact(spark, args.fact), args.output)
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Replace the served table of lists."""
-    publishing.publish_lists(datasets.read_fact(spark, args.fact), args.output)
+    publishing.publish_lists(datasets.read_fact(spark, args.fact), args.output, args.basket_size)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a summary current while behaviour, score lines or scored candidates arrive."""
-    _run_stream(_PLAIN_STREAMS[args.keep](spark, args.output), args)
+    job = _PLAIN_STREAMS[args.keep]
+    options = {"basket_size": args.basket_size} if job is ingest.PairCounts else {}
+    _run_stream(job(spark, args.output, **options), args)
 
 
 def stream_film_ratings(spark: SparkSession, args: Arguments) -> None:
@@ -195,10 +239,14 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--text", action="store_true", help="also write ratings and candidates as text")
 
     alone = command(run_experiment, "fact", "ratings", "candidates", "output")
-    alone.add_argument("--split-keys", help="folder with the key files of fixed splits")
-    for sub in (alone, command(recommend, "raw", "output")):
-        sub.add_argument("--protocol", help="time_last (the default), loo_pos or user_random")
+    chain, audit = command(recommend, "raw", "output"), command(audit_leaks, "fact", "output")
+    for sub in (alone, audit):
+        sub.add_argument("--split-keys", help="folder with the key files of fixed splits")
+    for sub in (alone, chain, audit):
         sub.add_argument("--fixed-split", metavar="NAME", help="split by the key files NAME.base and NAME.test")
+    for sub in (alone, chain):
+        sub.add_argument("--sql", metavar="FILE", help="a script to run on the views of the train rows")
+        sub.add_argument("--protocol", help="time_last (the default), loo_pos or user_random")
         sub.add_argument("--coverage-depth", type=int, help="from 10 to 500; 50 by default")
         sub.add_argument("--pool", type=int, default=10, help="candidates per user to diversify from")
         sub.add_argument("--save-scorer", action="store_true", help="keep the chosen classifier for stream-scoring")
@@ -207,12 +255,16 @@ def build_parser() -> argparse.ArgumentParser:
     compared.add_argument("--fixed-split", required=True, metavar="NAME", help="the fixed split to compare")
     command(run_leak_free, "raw", "output")
     command(report_feed, "fact", "feed", "output")
-    command(publish, "fact", "output")
+    replay = command(run_backtest, "fact", "output")
+    replay.add_argument("--months", nargs="+", required=True, metavar="YYYY-MM", help="the months to replay")
+    command(build_training_table, "fact", "output")
+    served, extended = command(publish, "fact", "output"), command(extend_log, "fact", "exports", "output")
 
     command(refresh_fact, "raw", "output")
     ratings = command(refresh_ratings, "scores", "output")
     ratings.add_argument("--start-from", metavar="RATINGS", help="what a new table starts with")
-    for sub in (ratings, command(refresh_pairs, "scores", "output")):
+    pairs = command(refresh_pairs, "scores", "output")
+    for sub in (ratings, pairs):
         sub.add_argument("--delivery", type=int, required=True, help="the number of this delivery")
 
     plain = command(stream, "source", "output")
@@ -222,6 +274,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--interval", help="keep running at this interval, such as '1 minute'")
         sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="files to take in at a time")
 
+    for sub in (first_run, chain, served, extended, pairs, plain):
+        sub.add_argument("--basket-size", type=int, default=USER_BASKET_SIZE, help="smallest item ids to pair per user")
+
     query = command(run_query, "data", "output")
     query.add_argument("--query", choices=QUERIES, required=True, metavar="NAME", help="one of those below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -248,9 +303,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _options(args: Arguments) -> experiment.ExperimentOptions:
+def _options(spark: SparkSession, args: Arguments) -> experiment.ExperimentOptions:
+    script = analysis.read_script(spark, args.sql) if args.sql else ""
     return experiment.ExperimentOptions(
-        args.protocol, args.fixed_split, args.coverage_depth, args.pool, args.save_scorer
+        args.protocol, args.fixed_split, args.coverage_depth, args.pool, args.save_scorer, script
     )
 
 

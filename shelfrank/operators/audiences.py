@@ -1,78 +1,77 @@
-"""Items with nearly the same audience, found from whole histories without pairing any user's items.
+"""Items with nearly the same audience, found exactly from whole histories without pairing a busy user's items.
 
-Each item gets a MinHash signature and a sketch of its audience. Items whose signatures agree in a band
-become candidates, and the sketches then measure how many users they share.
+To reach a cosine t with an item at least as large, an item must share t times its audience. So any fewer of its
+users can be set aside while looking for partners, and no pair is lost (Bayardo et al., "Scaling Up All Pairs
+Similarity Search", 2007). Each item sets aside its busiest ones. They are counted afterwards, and only for the
+pairs that they could still lift over the limit. Guest accounts and crawlers thus cause no candidates.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.events import identified
-from shelfrank.operators.grouping import join_lookup, spread
+from shelfrank.operators.grouping import join_lookup, number_rows, spread
+from shelfrank.operators.overlaps import add_shared_users
 from shelfrank.schemas import PAIR
 from shelfrank.storage.scratch import materialize
 
 LEAST_AUDIENCE = 10
-
-# Pairs from a cosine of 0.5 are sought. Reporting starts a little lower, to allow for estimated overlaps.
-LEAST_COSINE = 0.45
-
-# Items that share s of their u users agree in a band with chance s(s-1) / (u(u-1)). At a cosine of 0.5
-# that is at least 0.057, so 64 bands find such a pair with a chance above 97%.
-BANDS = 64
-
-# Overlaps are exact for audiences up to 2**12.
-SKETCH_SIZE_LOG2 = 12
-
-_ITEMS_PER_TILE = 256
-
-
-def similar_items(events: DataFrame, least_audience: int = LEAST_AUDIENCE) -> DataFrame:
-    """Pairs ``item_i < item_j`` with a high cosine between their sets of users, and the exact set sizes."""
-    items = materialize(_summarize_audiences(events).where(F.col("audience") >= least_audience))
-    pairs = _candidate_pairs(items)
-    for side in ("i", "j"):
-        columns = {"item_id": f"item_{side}", "audience": f"audience_{side}", "sketch": f"sketch_{side}"}
-        pairs = join_lookup(pairs, items.select(*columns).withColumnsRenamed(columns), [f"item_{side}"])
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_i", "sketch_j"))
-    cosine = F.least(shared / F.sqrt(F.col("audience_i").cast("double") * F.col("audience_j")), F.lit(1.0))
-    measured = pairs.select("item_i", "item_j", "audience_i", "audience_j", cosine.alias("cosine"))
-    return measured.where(F.col("cosine") >= LEAST_COSINE)
-
-
-def _summarize_audiences(events: DataFrame) -> DataFrame:
-    visitors = spread(identified(events).select(*PAIR).distinct(), *PAIR).withColumn("user", F.xxhash64("user_id"))
-    return visitors.groupBy("item_id").agg(
-        F.count("*").alias("audience"),
-        F.theta_sketch_agg("user", SKETCH_SIZE_LOG2).alias("sketch"),
-        F.array(*(_band_bucket(band) for band in range(BANDS))).alias("buckets"),
+LEAST_COSINE = 0.5
+
+# Users with up to this many items are cheaper to pair than to set aside. It affects only the speed.
+_ITEMS_PER_TILE = 64
+
+
+def similar_items(
+    events: DataFrame, least_audience: int = LEAST_AUDIENCE, least_cosine: float = LEAST_COSINE
+) -> DataFrame:
+    """All pairs ``item_i < item_j`` whose sets of users reach ``least_cosine``, with the set sizes and the cosine."""
+    entries = audience_entries(events, least_audience, least_cosine)
+    root = F.sqrt(F.col("audience").cast("double") * F.col("partner_audience"))
+    hopeful = candidate_pairs(entries, least_cosine).where((F.col("users") + F.col("set_aside")) / root >= least_cosine)
+    counted = add_shared_users(materialize(hopeful), entries.where("is_aside"), entries)
+    ends = [("item_id", "audience"), ("partner_id", "partner_audience")]
+    both = F.sort_array(F.array(*(F.struct(F.col(item).alias("id"), F.col(size).alias("size")) for item, size in ends)))
+    measured = counted.select(
+        both[0]["id"].alias("item_i"),
+        both[1]["id"].alias("item_j"),
+        both[0]["size"].alias("audience_i"),
+        both[1]["size"].alias("audience_j"),
+        (F.col("users") / root).alias("cosine"),
     )
+    return measured.where(F.col("cosine") >= least_cosine)
 
 
-def _band_bucket(band: int) -> Column:
-    """Halve the users at random and name the first of each half.
+def audience_entries(
+    events: DataFrame, least_audience: int = LEAST_AUDIENCE, least_cosine: float = LEAST_COSINE
+) -> DataFrame:
+    """Distinct pairs with the item's ``audience``, the user's ``tiles``, and whether the item sets the user aside."""
+    visitors = materialize(identified(events).select(*PAIR).distinct())
+    audiences = visitors.groupBy("item_id").agg(F.count("*").alias("audience"))
+    audiences = audiences.where(F.col("audience") >= least_audience)
+    tiles = visitors.groupBy("user_id").agg(F.ceil(F.count("*") / _ITEMS_PER_TILE).alias("tiles"))
+    sized = materialize(join_lookup(join_lookup(visitors, audiences, ["item_id"], "inner"), tiles, ["user_id"]))
+    busy = number_rows(sized.where("tiles > 1"), ["item_id"], [F.desc("tiles"), "user_id"], "place")
+    judged = materialize(busy.withColumn("is_aside", F.col("place") < least_cosine * F.col("audience")).drop("place"))
+    return judged.unionByName(sized.where("tiles = 1").withColumn("is_aside", F.lit(False)))
 
-    The two are different people, so an account that has visited everything links no items by itself.
-    """
-    draw = F.xxhash64(F.lit(band), "user")
-    first, second = (F.min(F.when(draw.bitwiseAND(1) == half, draw)) for half in (0, 1))
-    return first.bitwiseXOR(second)
 
+def candidate_pairs(entries: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
+    """Items with the larger partners that they share ``users`` with, not counting the number ``set_aside``.
 
-def _candidate_pairs(items: DataFrame) -> DataFrame:
-    """Distinct pairs that share a bucket and are close enough in size. Crowded buckets are cut in tiles."""
-    entries = items.select("item_id", "audience", F.explode(F.array_compact("buckets")).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    tiles = shared.select("bucket", F.ceil(F.col("count") / _ITEMS_PER_TILE).alias("tiles"))
-    entries = join_lookup(entries, tiles, ["bucket"], "inner")
-
-    in_one_tile = entries.withColumn("tile", F.pmod(F.xxhash64("item_id"), "tiles")).alias("i")
-    in_every_tile = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("j")
-    size_ratio = F.least("i.audience", "j.audience") / F.greatest("i.audience", "j.audience")
-    return (
-        spread(in_one_tile, "bucket", "tile")
-        .join(spread(in_every_tile, "bucket", "tile"), ["bucket", "tile"])
-        .where((F.col("i.item_id") < F.col("j.item_id")) & (size_ratio >= LEAST_COSINE**2))
-        .select(F.col("i.item_id").alias("item_i"), F.col("j.item_id").alias("item_j"))
-        .distinct()
+    The partners of a busy user whom an item could not set aside are dealt over that user's tiles.
+    """
+    seekers = entries.where(~F.col("is_aside")).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    partners = entries.select(
+        "user_id",
+        F.pmod(F.xxhash64("item_id"), "tiles").alias("tile"),
+        F.col("item_id").alias("partner_id"),
+        F.col("audience").alias("partner_audience"),
     )
+    size, partner_size = F.col("audience"), F.col("partner_audience")
+    is_larger = (partner_size > size) | ((partner_size == size) & (F.col("partner_id") > F.col("item_id")))
+    met = spread(seekers, "user_id", "tile").join(spread(partners, "user_id", "tile"), ["user_id", "tile"])
+    pairs = met.where(is_larger & (size >= least_cosine**2 * partner_size))
+    counts = pairs.groupBy("item_id", "partner_id", "audience", "partner_audience").agg(F.count("*").alias("users"))
+    aside = entries.where("is_aside").groupBy("item_id").agg(F.count("*").alias("set_aside"))
+    return join_lookup(counts, aside, ["item_id"]).fillna({"set_aside": 0})

@@ -1,9 +1,14 @@
 """Baskets of items, and how many baskets each pair of items shares.
 
 By definition a basket holds only its smallest ids, up to a fixed size. No basket therefore gives more than
-``size * (size - 1) / 2`` pairs, and the work grows in step with the number of baskets.
+``size * (size - 1) / 2`` pairs, and the work grows in step with the number of baskets. Every cut reports
+what it drops. ``overlaps`` finds neighbours without any cut.
 """
 
+import logging
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +16,22 @@ from shelfrank.functions.text import is_filled
 from shelfrank.operators.events import identified
 from shelfrank.operators.grouping import join_lookup, spread, top_k
 from shelfrank.schemas import PAIR
+from shelfrank.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 USER_BASKET_SIZE = 200
 CATEGORY_BASKET_SIZE = 120
 
 
+class BasketCut(NamedTuple):
+    """What cutting baskets to ``basket_size`` items has cost."""
+
+    basket_size: int
+    cut_baskets: int
+    dropped_entries: int
+
+
 def category_item_counts(events: DataFrame) -> DataFrame:
     """Number of rows and first row of each item in each category, blanks aside. Works on streams too."""
     groups = events.where(is_filled("category") & is_filled("item_id")).groupBy("category", "item_id")
@@ -54,38 +70,55 @@ def category_baskets(events: DataFrame) -> DataFrame:
     return category_item_counts(events).select("category", "item_id")
 
 
-def pack_baskets(members: DataFrame, owner: str = "user_id", size: int = USER_BASKET_SIZE) -> DataFrame:
+def pack_baskets(
+    members: DataFrame,
+    owner: str = "user_id",
+    size: int = USER_BASKET_SIZE,
+    on_cut: Callable[[BasketCut], None] | None = None,
+) -> DataFrame:
     """Gather distinct ``(owner, item_id)`` rows into one sorted array ``items`` per owner.
 
-    The cut comes before the gathering, so no array is ever longer than ``size``.
+    The cut comes before the gathering, so no array is ever longer than ``size``. What it drops is counted
+    right away, logged, and handed to ``on_cut``.
     """
-    smallest = top_k(members.select(owner, "item_id"), [owner], ["item_id"], size)
-    return smallest.groupBy(owner).agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+    if size < 1:
+        raise ValueError("a basket must have room for an item")
+    members = materialize(members.select(owner, "item_id"))
+    surplus = members.groupBy(owner).agg((F.count("*") - size).alias("surplus")).where("surplus > 0")
+    cut = BasketCut(size, *surplus.agg(F.count("*"), F.coalesce(F.sum("surplus"), F.lit(0))).first())
+    level = logging.WARNING if cut.cut_baskets else logging.INFO
+    log.log(level, "keeping %d items per basket cuts %d baskets by %d entries in all", *cut)
+    if on_cut:
+        on_cut(cut)
+    return _gather(top_k(members, [owner], ["item_id"], size), owner)
 
 
 def count_pairs(
-    members: DataFrame, owner: str = "user_id", size: int = USER_BASKET_SIZE, count: str = "users"
+    members: DataFrame,
+    owner: str = "user_id",
+    size: int = USER_BASKET_SIZE,
+    count: str = "users",
+    on_cut: Callable[[BasketCut], None] | None = None,
 ) -> DataFrame:
-    """For items ``item_i < item_j``, the number of baskets that hold both."""
-    baskets = spread(pack_baskets(members, owner, size).where(F.size("items") > 1), owner)
-    pairs = _pairs_with_first(baskets.select("items"), F.size("items") - 1)
-    return pairs.groupBy(F.col("item").alias("item_i"), F.col("partner").alias("item_j")).agg(
-        F.count("*").alias(count)
-    )
+    """For items ``item_i < item_j``, the number of baskets that hold both after ``pack_baskets`` has cut them."""
+    return _count_pairs(pack_baskets(members, owner, size, on_cut), owner, count)
+
+
+def count_whole_pairs(members: DataFrame) -> DataFrame:
+    """``count_pairs`` without a cut, for users' baskets that are known to be short."""
+    return _count_pairs(_gather(members, "user_id"), "user_id", "users")
 
 
 def grow_baskets(baskets: DataFrame, members: DataFrame, size: int = USER_BASKET_SIZE) -> DataFrame:
-    """Add distinct ``members`` to packed baskets; return ``old_items`` and ``items`` of those that change.
+    """Add ``members`` to their users' packed baskets; return ``old_items`` and ``items`` of those that change.
 
     An item that has been pushed out can never come back, so the packed baskets are all the state needed.
     """
-    arrivals = pack_baskets(members, size=size)
-    touched = baskets.join(arrivals, "user_id", "left_semi").withColumnRenamed("items", "old_items")
-    merged = F.slice(F.sort_array(F.array_union("old_items", "items")), 1, size)
+    together = members.select(*PAIR).union(baskets.select("user_id", F.explode("items"))).distinct()
     return (
-        arrivals.join(touched, "user_id", "left")
+        pack_baskets(together, size=size)
+        .join(baskets.withColumnRenamed("items", "old_items"), "user_id", "left")
         .withColumn("old_items", F.coalesce("old_items", F.array().cast("array<string>")))
-        .withColumn("items", merged)
         .where(F.col("items") != F.col("old_items"))
     )
 
@@ -109,6 +142,17 @@ def pair_count_changes(grown: DataFrame) -> DataFrame:
     return ordered.agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
+def _gather(members: DataFrame, owner: str) -> DataFrame:
+    return members.groupBy(owner).agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+
+
+def _count_pairs(baskets: DataFrame, owner: str, count: str) -> DataFrame:
+    dealt = spread(baskets.where(F.size("items") > 1), owner)
+    pairs = _pairs_with_first(dealt.select("items"), F.size("items") - 1)
+    ends = F.col("item").alias("item_i"), F.col("partner").alias("item_j")
+    return pairs.groupBy(*ends).agg(F.count("*").alias(count))
+
+
 def _pairs_with_first(baskets: DataFrame, first: Column) -> DataFrame:
     """Pair each of the ``first`` entries of ``items`` with every entry after it."""
     heads = baskets.select("*", F.posexplode(F.slice("items", 1, first)).alias("place", "item"))

@@ -16,14 +16,12 @@ HISTOGRAM_BINS = 25
 LEAST_PAIRS_TO_TUNE = 6
 LEAST_PAIRS_TO_REPORT = 11
 
+_LABELS = ["positives", "negatives"]
+
 
 def threshold_counts(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct score, the ``positives`` and ``negatives`` at it, at or above it, and in all."""
-    positive = F.col("label") == 1
-    counts = rows.groupBy(*by, F.col(score).alias("threshold")).agg(
-        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
-    )
-    return running_totals(counts, by, [F.desc("threshold")], ["positives", "negatives"])
+    return _accumulate(_count_labels(rows, *by, F.col(score).alias("threshold")), by)
 
 
 def curve_points(counts: DataFrame) -> DataFrame:
@@ -81,8 +79,9 @@ def alpha_sweep(candidates: DataFrame, steps: int = ALPHA_STEPS) -> DataFrame:
     The lowest of equally good weights is the best; the default stays if nothing could be measured.
     """
     alpha = F.col("step") / steps
-    blends = candidates.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
-    measured = separation(blends.withColumn("score", blend(alpha)), "score", ["step"], LEAST_PAIRS_TO_TUNE)
+    blends = _count_labels(candidates, "p_buy", "cf_norm").withColumn("step", F.explode(F.lit([*range(steps + 1)])))
+    counts = blends.groupBy("step", blend(alpha).alias("threshold")).agg(*(F.sum(name).alias(name) for name in _LABELS))
+    measured = curve_areas(_accumulate(counts, ["step"]), ["step"], LEAST_PAIRS_TO_TUNE)
     sweep = with_every_value(measured, "step", range(steps + 1)).select("step", alpha.alias("alpha"), "auc")
     winner = F.max_by("alpha", F.struct("auc", -F.col("step")))
     summary = sweep.agg(
@@ -116,5 +115,14 @@ def score_histogram(rows: DataFrame, score: str, bins: int = HISTOGRAM_BINS) ->
     return spans.join(counts, ["label", "bin"], "left").fillna({"pairs": 0})
 
 
+def _count_labels(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    positive = F.col("label") == 1
+    return rows.groupBy(*keys).agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
+
+
+def _accumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return running_totals(counts, by, [F.desc("threshold")], _LABELS)
+
+
 def _precision() -> Column:
     return F.col("running_positives") / (F.col("running_positives") + F.col("running_negatives"))

@@ -12,6 +12,11 @@ def identified(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
 
 
+def dated(events: DataFrame) -> DataFrame:
+    """The identified rows whose time is known. A time of 0 or less stands for an unknown one."""
+    return identified(events).where(F.col("event_ts") > 0)
+
+
 def of_users_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose user occurs in ``others``."""
     return join_lookup(rows, others.select("user_id").distinct(), ["user_id"], "left_semi")

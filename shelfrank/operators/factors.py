@@ -1,27 +1,17 @@
-"""Latent factors as a second source of candidates: implicit-feedback ALS and an exact top-k search."""
+"""Latent factors as a second source of candidates: implicit-feedback ALS and a top-k search."""
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.grouping import join_lookup, number_rows, spread
-from shelfrank.operators.ranking import LIST_LENGTH, best_per_user, with_score_to_beat
+from shelfrank.operators.factor_search import best_unheld_items
+from shelfrank.operators.grouping import fitting_tasks, join_lookup, number_rows
+from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently
-from shelfrank.storage.scratch import materialize, scratch_folder
-
-OPENING_ITEMS = 64
-ITEMS_PER_BLOCK = 1024
-USERS_PER_CREW = 1024
-
-# Covers the floating-point error in a product of norms, so that no block is skipped wrongly.
-_BOUND_SLACK = 1 + 1e-9
+from shelfrank.storage.scratch import application_folder, materialize
 
 
 @dataclass(frozen=True)
@@ -46,7 +36,7 @@ def learn_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTING
         no_vector = F.lit(None).cast("array<double>").alias("vector")
         return ratings.select("user_id", no_vector), ratings.select("item_id", no_vector)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(application_folder(spark, "checkpoints"))
 
     users, items = concurrently(spark, lambda: _numbered(ratings, "user"), lambda: _numbered(ratings, "item"))
     numbered = join_lookup(join_lookup(ratings, users, ["user_id"]), items, ["item_id"])
@@ -57,8 +47,8 @@ def learn_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTING
         regParam=settings.regularization,
         alpha=settings.confidence,
         seed=settings.seed,
-        numUserBlocks=_solver_blocks(count),
-        numItemBlocks=_solver_blocks(count),
+        numUserBlocks=fitting_tasks(count),
+        numItemBlocks=fitting_tasks(count),
         checkpointInterval=4,
     ).fit(numbered.select("user", "item", F.log1p("implicit").alias("rating")))
 
@@ -69,43 +59,6 @@ def learn_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTING
     return vectors(users, model.userFactors, "user"), vectors(items, model.itemFactors, "item")
 
 
-def best_unheld_items(
-    users: DataFrame,
-    items: DataFrame,
-    held: DataFrame,
-    k: int = LIST_LENGTH,
-    opening_size: int = OPENING_ITEMS,
-    block_size: int = ITEMS_PER_BLOCK,
-) -> DataFrame:
-    """Each user's ``k`` unheld items with the largest dot product, exactly, without scoring every pair.
-
-    Items are cut into blocks by falling norm (Teflioudi et al., "LEMP", 2015). A small opening block gives
-    each user a score to beat. No item can score more than the product of the two norms, so the user then
-    visits only those blocks whose largest norm could beat it.
-    """
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    placed = number_rows(items.withColumn("norm", norm), [], [F.desc("norm"), "item_id"], "place")
-    block = F.greatest(F.ceil((F.col("place") - opening_size) / block_size), F.lit(0))
-    blocks = materialize(
-        placed.groupBy(block.alias("block")).agg(
-            F.max("norm").alias("norm"), F.collect_list(F.struct("item_id", "vector")).alias("items")
-        )
-    )
-    crews = users.count() // USERS_PER_CREW + 1
-
-    def unheld_scores(seekers: DataFrame, first_block: int) -> DataFrame:
-        reaching = seekers.where(F.col("last_block") >= first_block)
-        visits = reaching.withColumn("block", F.explode(F.sequence(F.lit(first_block), "last_block")))
-        return _winning_scores(visits, blocks, crews).join(held, PAIR, "left_anti")
-
-    opening = unheld_scores(users.withColumns({"to_beat": F.lit(-math.inf), "last_block": F.lit(0)}), 0)
-    leaders = materialize(best_per_user(opening, "score", k))
-    seekers = with_score_to_beat(users.withColumn("user_norm", norm), leaders, "score", k)
-    challengers = unheld_scores(_with_last_block(seekers, blocks), 1)
-    best = best_per_user(leaders.drop("rank").unionByName(challengers), "score", k)
-    return best.select("user_id", "rank", "item_id", "score")
-
-
 def factor_candidates(
     ratings: DataFrame, k: int = LIST_LENGTH, settings: FactorSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -115,11 +68,6 @@ def factor_candidates(
     return best_unheld_items(users, items, ratings.select(*PAIR), k)
 
 
-def _solver_blocks(ratings: int) -> int:
-    """About five million ratings per block, within limits: ALS keeps a buffer for every two blocks."""
-    return min(max(math.ceil(ratings / 5_000_000), 8), 1000)
-
-
 def _numbered(ratings: DataFrame, kind: str) -> DataFrame:
     """Number users or items from 1: ALS wants 32-bit ids, and hashes of that size would collide."""
     numbered = number_rows(ratings.select(f"{kind}_id").distinct(), [], [f"{kind}_id"], kind)

@@ -1,5 +1,6 @@
 """Per-group work that stays spread over the cluster when one group holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,15 @@ def task_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
+def fitting_tasks(row_count: int) -> int:
+    """The number of partitions on which any model is fitted: 6 for 70,000 rows, 633 for a billion.
+
+    Learners draw by partition, so the number follows from the data alone and never from the cluster. Each
+    iteration pays both for the tasks and for their rows, so the two grow alike.
+    """
+    return math.isqrt(row_count) // 50 + 1
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal rows over all tasks ahead of a step that multiplies them.
 

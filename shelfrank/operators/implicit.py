@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import whole_days
-from shelfrank.operators.events import identified
+from shelfrank.operators.events import dated, identified
 from shelfrank.schemas import PAIR
 
 
@@ -58,8 +58,8 @@ def item_totals(ratings: DataFrame, strength: str = "implicit") -> DataFrame:
 
 def daily_item_totals(events: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Visits, purchases and summed score per UTC day and item, for rows with a time. Works on streams too."""
-    dated = identified(events).where(F.col("event_ts") > 0)
-    return dated.groupBy(whole_days(F.col("event_ts")).alias("day_no"), "item_id").agg(
+    days = dated(events).groupBy(whole_days(F.col("event_ts")).alias("day_no"), "item_id")
+    return days.agg(
         F.count("*").alias("visits"),
         F.count_if(F.col("label") == 1).alias("purchases"),
         F.sum(visit_score(weights)).alias("total"),

@@ -15,12 +15,12 @@ USER_FEATURES = ["up_age", "up_gender", "up_user_level", "up_purchase_freq", "up
 ITEM_FEATURES = ["ip_log_price", "ip_log_like", "ip_interaction_rate"]
 FEATURES = USER_FEATURES + ITEM_FEATURES
 
-_USER_MAXIMA = ["age", "gender", "user_level"]
-_USER_MEANS = ["purchase_freq", "register_days"]
-_ITEM_MEANS = ["price", "like_num", "interaction_rate"]
+USER_MAXIMA = ["age", "gender", "user_level"]
+USER_MEANS = ["purchase_freq", "register_days"]
+ITEM_MEANS = ["price", "like_num", "interaction_rate"]
 
 # The columns of the log that the features are made from.
-FEATURE_INPUTS = _USER_MAXIMA + _USER_MEANS + _ITEM_MEANS
+FEATURE_INPUTS = USER_MAXIMA + USER_MEANS + ITEM_MEANS
 
 
 def user_rollups(train: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def item_rollups(train: DataFrame) -> DataFrame:
 def user_profile(train: DataFrame) -> DataFrame:
     """The user side of the features. A figure without any value stays null here."""
     return train.groupBy("user_id").agg(
-        *(F.max(name).alias(f"up_{name}") for name in _USER_MAXIMA),
-        *(F.avg(name).alias(f"up_{name}") for name in _USER_MEANS),
+        *(F.max(name).alias(f"up_{name}") for name in USER_MAXIMA),
+        *(F.avg(name).alias(f"up_{name}") for name in USER_MEANS),
     )
 
 
@@ -53,7 +53,7 @@ def item_profile(train: DataFrame) -> DataFrame:
 
 
 def _item_means() -> list[Column]:
-    return [F.avg(name).alias(f"ip_{name}") for name in _ITEM_MEANS]
+    return [F.avg(name).alias(f"ip_{name}") for name in ITEM_MEANS]
 
 
 def register_views(train: DataFrame) -> None:
@@ -79,18 +79,22 @@ class Profiles:
 
     def add_features(self, pairs: DataFrame) -> DataFrame:
         """Add the eight features to rows with a user and an item. Whatever is unknown counts as 0."""
+        joined = join_lookup(join_lookup(pairs, self.items, ["item_id"]), self.users, ["user_id"])
+        return joined.select(*pairs.columns, *feature_values())
 
-        def value(name: str) -> Column:
-            return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
 
-        joined = join_lookup(join_lookup(pairs, self.items, ["item_id"]), self.users, ["user_id"])
-        return joined.select(
-            *pairs.columns,
-            *(value(name).alias(name) for name in USER_FEATURES),
-            F.log1p(value("ip_price")).alias("ip_log_price"),
-            F.log1p(value("ip_like_num")).alias("ip_log_like"),
-            value("ip_interaction_rate").alias("ip_interaction_rate"),
-        )
+def feature_values() -> list[Column]:
+    """The eight features of a row that has the figures of both profiles."""
+
+    def value(name: str) -> Column:
+        return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+
+    return [
+        *(value(name).alias(name) for name in USER_FEATURES),
+        F.log1p(value("ip_price")).alias("ip_log_price"),
+        F.log1p(value("ip_like_num")).alias("ip_log_like"),
+        value("ip_interaction_rate").alias("ip_interaction_rate"),
+    ]
 
 
 def with_ratings(split: DataFrame, ratings: DataFrame) -> DataFrame:

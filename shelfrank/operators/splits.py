@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import uniform_draw
 from shelfrank.operators.events import identified, purchased_pairs
-from shelfrank.operators.grouping import join_lookup
+from shelfrank.operators.grouping import join_lookup, running_totals
 from shelfrank.schemas import PAIR
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,13 @@ TIME_LAST, LEAVE_ONE_OUT, USER_RANDOM, FIXED = "time_last", "loo_pos", "user_ran
 TRAIN_USER_SHARE = 0.75
 USER_SPLIT_SEED = 42
 
+_MEANINGS = {
+    TIME_LAST: "Each user's latest row is held out, and their earlier rows are train.",
+    LEAVE_ONE_OUT: "Each user's purchase with the smallest item id is held out, and their other items are train.",
+    USER_RANDOM: "A random quarter of the users is held out with all their rows, and the others are train.",
+    FIXED: "Two key files name the pairs of users and items that are train and those that are held out.",
+}
+
 
 def latest_events(events: DataFrame) -> DataFrame:
     """Each user's latest row, and the number of their other rows as ``train_rows``. Works on streams too.
@@ -105,6 +112,11 @@ class Protocol:
             return split_by_keys(events, split_keys, self.split_name)
         return _KEYLESS_SPLITS[self.name](events)
 
+    @property
+    def meaning(self) -> str:
+        """How the protocol splits, in a sentence."""
+        return _MEANINGS[self.name]
+
     def __str__(self) -> str:
         return f"{self.name} ({self.split_name})" if self.split_name else self.name
 
@@ -136,6 +148,16 @@ def resolve_protocol(
     return Protocol(mode or TIME_LAST)
 
 
+def repeatable_protocols(
+    events: DataFrame, fixed_split: str | None, split_keys: DataFrame | None
+) -> dict[str, Protocol]:
+    """What each of the protocols without random draws resolves to; the fixed one only if a split is named."""
+    protocols = {name: resolve_protocol(events, name) for name in (TIME_LAST, LEAVE_ONE_OUT)}
+    if fixed_split:
+        protocols[FIXED] = resolve_protocol(events, None, fixed_split, split_keys)
+    return protocols
+
+
 def rows_on(side: str, split: DataFrame) -> DataFrame:
     """One side of a split."""
     return split.where(F.col("side") == side).drop("side")
@@ -149,12 +171,18 @@ def held_out_purchases(split: DataFrame) -> DataFrame:
 def truth_sets(truth: DataFrame) -> DataFrame:
     """Each user's distinct truth items as one sorted array, for export.
 
-    The array is as long as the user's truth. Metrics never build it; they join on the pairs.
+    The array is as long as the user's truth. ``numbered_truth`` says the same and stays spread.
     """
     sets = truth.groupBy("user_id").agg(F.sort_array(F.collect_list("item_id")).alias("truth_items"))
     return sets.withColumn("item_count", F.size("truth_items").cast("bigint"))
 
 
+def numbered_truth(truth: DataFrame) -> DataFrame:
+    """One row per truth pair, with its ``place`` among the user's items by id and their ``item_count``."""
+    counted = running_totals(truth.withColumn("pairs", F.lit(1)), ["user_id"], ["item_id"], ["pairs"])
+    return counted.select(*PAIR, F.col("running_pairs").alias("place"), F.col("total_pairs").alias("item_count"))
+
+
 def split_sizes(split: DataFrame) -> DataFrame:
     """One row: rows and users on each side, and the test rows whose pair also occurs in train."""
     train, test = F.col("train_rows"), F.col("test_rows")

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.operators.baskets import USER_BASKET_SIZE
 from shelfrank.plans.experiment import DEFAULT_OPTIONS, ExperimentOptions, ExperimentResult, run_experiment_on_files
 from shelfrank.plans.fact_table import store_fact
 from shelfrank.plans.item_cf import run_item_cf
@@ -17,17 +18,25 @@ class JobFailed(RuntimeError):
 
 
 def recommend_from_folder(
-    spark: SparkSession, input_folder: str, output: str, options: ExperimentOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    options: ExperimentOptions = DEFAULT_OPTIONS,
+    basket_size: int = USER_BASKET_SIZE,
 ) -> ExperimentResult:
     """Run ``recommend`` on the raw files, and any key files of fixed splits, found below ``input_folder``."""
     with _job("reading the raw files"):
         files = FilmLines.from_folder(spark, input_folder)
         split_keys = read_split_keys(spark, input_folder) if options.fixed_split else None
-    return recommend(files, output, options, split_keys)
+    return recommend(files, output, options, split_keys, basket_size)
 
 
 def recommend(
-    files: FilmLines, output: str, options: ExperimentOptions = DEFAULT_OPTIONS, split_keys: DataFrame | None = None
+    files: FilmLines,
+    output: str,
+    options: ExperimentOptions = DEFAULT_OPTIONS,
+    split_keys: DataFrame | None = None,
+    basket_size: int = USER_BASKET_SIZE,
 ) -> ExperimentResult:
     """Build the fact table, run collaborative filtering and then the experiment, replacing earlier output.
 
@@ -38,7 +47,7 @@ def recommend(
     with _job("building the fact table"):
         fact = store_fact(files, output).folder
     with _job("collaborative filtering"):
-        run_item_cf(spark, fact, stages)
+        run_item_cf(spark, fact, stages, basket_size=basket_size)
     with _job("the ranking experiment"):
         return run_experiment_on_files(
             spark, fact, f"{stages}/ratings", f"{stages}/candidates", f"{output}/experiment", options, split_keys

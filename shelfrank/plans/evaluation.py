@@ -1,6 +1,7 @@
 """Ranking scored candidates, measuring the lists against a hold-out, and writing the report."""
 
-from collections.abc import Mapping
+import time
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import curves, list_metrics, ranking, splits, strata
 from shelfrank.operators.events import item_categories, label_pairs, of_users_in, purchased_pairs
+from shelfrank.plans import reports
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently, summary_frame
-from shelfrank.storage import filesystem, versions
-from shelfrank.storage.scratch import materialize, materialize_all
+from shelfrank.storage import versions
+from shelfrank.storage.scratch import materialize, materialize_all, scratch_scope
 
 METRIC_SCHEMA = "metric string, value double"
 
@@ -42,16 +44,17 @@ METRIC_MEANINGS = {
 
 @dataclass(frozen=True)
 class Holdout:
-    """A split, the protocol that made it, and the log that says who its users and items are."""
+    """A split, the protocol that made it, the log that says who its users and items are, and its purchases."""
 
     protocol: splits.Protocol
     events: DataFrame
     split: DataFrame
+    truth: DataFrame
 
-    @property
-    def truth(self) -> DataFrame:
-        """The held-out purchases."""
-        return splits.held_out_purchases(self.split)
+    @classmethod
+    def of(cls, protocol: splits.Protocol, events: DataFrame, split: DataFrame) -> "Holdout":
+        """Store the held-out purchases, which nearly every metric reads."""
+        return cls(protocol, events, split, materialize(splits.held_out_purchases(split)))
 
 
 @dataclass(frozen=True)
@@ -121,27 +124,31 @@ def evaluate_feed(events: DataFrame, feed: DataFrame, output: str) -> DataFrame:
 
     Nothing is trained, tuned or injected. Returns the stored ``(metric, value)`` rows.
     """
-    protocol = splits.resolve_protocol(events)
-    split, scored = materialize_all(
-        protocol.apply(events).select(*PAIR, "label", "side"),
-        ranking.fuse(label_pairs(ranking.scored_offers(feed), purchased_pairs(events))),
-    )
-    lists = materialize(final_lists(scored, events))
-    evaluation = evaluate(Holdout(protocol, events, split), ranking.matched_offers(feed), scored, lists)
+    protocol, started = splits.resolve_protocol(events), time.monotonic()
+    with scratch_scope(events.sparkSession, "feed"):
+        split, scored = materialize_all(
+            protocol.apply(events).select(*PAIR, "label", "side"),
+            ranking.fuse(label_pairs(ranking.scored_offers(feed), purchased_pairs(events))),
+        )
+        lists = materialize(final_lists(scored, events))
+        metrics = evaluate(Holdout.of(protocol, events, split), ranking.matched_offers(feed), scored, lists).metrics
     setup = {"protocol": protocol, "alpha": ranking.DEFAULT_ALPHA, "coverage depth": list_metrics.coverage_depth()}
-    return write_report(events.sparkSession, output, setup, evaluation.metrics)
+    notes = [protocol.meaning, "Caveat: if the feed was made from the whole log, it has used the held-out rows."]
+    return write_report(events.sparkSession, output, setup, metrics, notes, started)
 
 
 def write_report(
-    spark: SparkSession, output: str, setup: Mapping[str, object], metrics: Mapping[str, float]
+    spark: SparkSession,
+    output: str,
+    setup: Mapping[str, object],
+    metrics: Mapping[str, float],
+    notes: Sequence[str],
+    started: float,
 ) -> DataFrame:
     """Write ``report`` for people and ``metrics`` as CSV for tools; return the stored metrics."""
-    lines = [f"{name}: {value}" for name, value in setup.items()] + [""]
-    for name, value in metrics.items():
-        figure = f"{value:d}" if isinstance(value, int) else f"{value:.4f}"
-        lines.append(f"{name:<20}{figure:>12}  {METRIC_MEANINGS[name]}")
-    with versions.new_version(spark, f"{output}/report") as path:
-        filesystem.create_text_file(spark, f"{path}/report.txt", "\n".join(lines) + "\n")
+    settings = [f"{name}: {value}" for name, value in setup.items()]
+    lines = [*settings, "", *reports.figure_lines(metrics, METRIC_MEANINGS), "", *notes]
+    reports.write_text(spark, f"{output}/report", lines, started)
     stored = versions.publish_csv(summary_frame(spark, list(metrics.items()), METRIC_SCHEMA), f"{output}/metrics")
     return spark.read.options(**versions.CSV_DIALECT).csv(stored, METRIC_SCHEMA)
 

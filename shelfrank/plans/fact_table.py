@@ -9,7 +9,6 @@ from shelfrank.operators.facts import build_fact
 from shelfrank.plans.loading import load_ratings
 from shelfrank.schemas import FACT_COLUMNS, ddl
 from shelfrank.sources.films import FilmLines, parse_movies, parse_users
-from shelfrank.storage.scratch import materialize
 from shelfrank.storage.tables import StoredTable
 from shelfrank.storage.versions import publish_csv
 
@@ -37,7 +36,7 @@ def store_fact(files: FilmLines, output: str) -> StoredFact:
     ``fact`` holds it as Parquet for the later jobs, ``fact_csv`` holds the 33 columns as CSV for other
     tools, and ``rejected_ratings`` the lines that were left out.
     """
-    ratings = materialize(load_ratings(files.ratings, output))
+    ratings = load_ratings(files.ratings, output)
     table = StoredTable(ratings.sparkSession, f"{output}/fact", FACT_SCHEMA)
     fact = table.replace(build_fact(ratings, parse_users(files.users), parse_movies(files.movies)))
     # The CSV has no line_no, so its order has to tell later jobs which row came first.

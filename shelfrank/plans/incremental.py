@@ -1,25 +1,20 @@
 """Stored tables that take in new data piece by piece, each piece exactly once.
 
-The stored rows are joined only with the keys that a piece touches, and only rows that change are written.
+Only the partitions that a piece touches are read, and only rows that change are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import whole_days
-from shelfrank.operators import baskets, facts
-from shelfrank.operators.grouping import join_lookup
+from shelfrank.operators import baskets
 from shelfrank.operators.implicit import sum_scores
-from shelfrank.plans.fact_table import FACT_SCHEMA
 from shelfrank.plans.item_cf import STAGE_SCHEMAS
 from shelfrank.schemas import PAIR
-from shelfrank.storage.scratch import materialize, materialize_all
+from shelfrank.storage.scratch import materialize, scratch_folder, scratch_scope
 from shelfrank.storage.tables import KeyedTable
 
 ITEM_PAIR = ["item_i", "item_j"]
 
-_FIGURES = [*facts.USER_FIGURES, "price"]
-
 
 class RatingStore:
     """Implicit ratings to which numbered deliveries of scores are added."""
@@ -35,11 +30,14 @@ class RatingStore:
 
     def apply(self, scores: DataFrame, batch_no: int) -> None:
         """Add one delivery of parsed scores. A delivery that has gone in before is ignored."""
-        added = sum_scores(scores).withColumn("last_batch", F.lit(batch_no))
-        touched = self.table.read().join(added, PAIR, "left_semi")
-        merged = touched.unionByName(added).groupBy(*PAIR)
-        updates = merged.agg(F.sum("implicit").alias("implicit"), F.max("last_batch").alias("last_batch"))
-        self.table.upsert(updates, f"delivery-{batch_no}")
+        tag = f"delivery-{batch_no}"
+        if self.table.has_applied(tag):
+            return
+        with scratch_scope(scores.sparkSession, "delivery"):
+            added = materialize(sum_scores(scores)).withColumn("last_batch", F.lit(batch_no))
+            merged = self.table.lookup(added).unionByName(added).groupBy(*PAIR)
+            updates = merged.agg(F.sum("implicit").alias("implicit"), F.max("last_batch").alias("last_batch"))
+            self.table.upsert(updates, tag)
 
     def apply_all(self, scores: DataFrame) -> None:
         """Add parsed scores delivery by delivery, in the order of their ``batch_no``."""
@@ -57,7 +55,7 @@ class PairCountStore:
         self.counts = KeyedTable(spark, f"{folder}/pair_counts", STAGE_SCHEMAS["cooccurrence"], ITEM_PAIR)
         self.baskets = KeyedTable(spark, f"{folder}/baskets", "user_id string, items array<string>", ["user_id"])
 
-    def apply(self, scores: DataFrame, tag: str, scratch: str | None = None) -> DataFrame:
+    def apply(self, scores: DataFrame, tag: str) -> DataFrame:
         """Take in parsed scores; return the pairs whose count moved, with ``old_users`` and ``new_users``.
 
         Counts are written before baskets. After a stop between the two, the same ``tag`` has to be offered
@@ -66,82 +64,17 @@ class PairCountStore:
         last_counted = self.counts.last_tag()
         if last_counted not in (tag, self.baskets.last_tag()):
             raise ValueError(f"{last_counted} stopped halfway and must be offered again before {tag}")
-        grown = baskets.grow_baskets(self.baskets.read(), baskets.score_baskets(scores), self.basket_size)
-        grown = materialize(grown, scratch)
-        uncounted = grown.limit(0) if self.counts.has_applied(tag) else grown
-        # Written out because the planner would size the pairs by their baskets, and might broadcast them.
-        moves = materialize(baskets.pair_count_changes(uncounted), scratch)
-        stored = self.counts.read().join(moves, ITEM_PAIR, "left_semi")
-        old_users = F.coalesce("users", F.lit(0))
-        changes = moves.join(stored, ITEM_PAIR, "left").select(
-            *ITEM_PAIR, old_users.alias("old_users"), (old_users + F.col("change")).alias("new_users")
-        )
-        self.counts.upsert(changes.withColumnRenamed("new_users", "users"), tag, delete_when=F.col("users") == 0)
-        self.baskets.upsert(grown, tag)
+        result_folder = scratch_folder(scores.sparkSession, "pair-changes")
+        with scratch_scope(scores.sparkSession, "delivery"):
+            members = materialize(baskets.score_baskets(scores))
+            grown = materialize(baskets.grow_baskets(self.baskets.lookup(members), members, self.basket_size))
+            uncounted = grown.limit(0) if self.counts.has_applied(tag) else grown
+            # Written out because the planner would size the pairs by their baskets, and might broadcast them.
+            moves = materialize(baskets.pair_count_changes(uncounted), result_folder)
+            old_users = F.coalesce("users", F.lit(0))
+            changes = moves.join(self.counts.lookup(moves), ITEM_PAIR, "left").select(
+                *ITEM_PAIR, old_users.alias("old_users"), (old_users + F.col("change")).alias("new_users")
+            )
+            self.counts.upsert(changes.withColumnRenamed("new_users", "users"), tag, delete_when=F.col("users") == 0)
+            self.baskets.upsert(grown, tag)
         return changes
-
-
-class FactStore:
-    """A fact table that grows by a day of ratings at a time.
-
-    It also keeps each row's ids as they were written, because figures are grouped by those.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, f"{FACT_SCHEMA}, user_key string, item_key string", ["line_no"])
-
-    def read(self) -> DataFrame:
-        """The fact table: ``line_no`` and the 33 fact columns."""
-        return self.table.read().drop("user_key", "item_key")
-
-    def refresh(self, ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-        """``apply`` all ``ratings``; a table that does not exist yet is first built up to the newest day."""
-        if not self.table.exists():
-            day = whole_days(F.col("event_ts"))
-            earlier = ratings.where(day < F.lit(ratings.agg(F.max(day)).first()[0]))
-            self.table.replace(_stored_rows(facts.enrich(earlier, users, movies)))
-        return self.apply(ratings, users, movies)
-
-    def apply(self, ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-        """Insert the ratings that the table lacks, and correct the figures that they move on older rows.
-
-        Ratings are known by their ``line_no``, so skipped days and late lines go in, and nothing goes in
-        twice. Returns the rows written, with ``change`` set to 'insert' or 'update'.
-        """
-        stored = self.table.read()
-        ratings = materialize(ratings.join(stored, "line_no", "left_anti"))
-        if ratings.isEmpty():
-            return stored.limit(0).withColumn("change", F.lit("insert"))
-
-        by_user, by_item = materialize_all(*_fresh_figures(stored, ratings))
-        no_figures = dict.fromkeys(_FIGURES, F.lit(None))
-        inserts = _stored_rows(facts.attach_attributes(ratings, users, movies).withColumns(no_figures))
-        rows = stored.withColumn("change", F.lit("update")).unionByName(inserts.withColumn("change", F.lit("insert")))
-        compared = join_lookup(join_lookup(rows, by_user, ["user_key"]), by_item, ["item_key"])
-
-        corrected = {name: F.coalesce(f"new_{name}", name) for name in _FIGURES}
-        moved = ~F.struct(*corrected.values()).eqNullSafe(F.struct(*_FIGURES))
-        changes = materialize(compared.where(moved).withColumns(corrected).select(*rows.columns))
-        self.table.upsert(changes)
-        return changes
-
-
-def _fresh_figures(stored: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The new figures of the users for whom ``ratings`` change any, and the new prices of their items.
-
-    Users are found by comparing: a rating older than all others moves the days of users it does not name.
-    """
-    as_rating = {"user_id": F.col("user_key"), "item_id": F.col("item_key"), "rating": F.col("like_num")}
-    all_ratings = stored.withColumns(as_rating).select(*ratings.columns).union(ratings)
-    of_rated_items = join_lookup(all_ratings, ratings.select("item_id").distinct(), ["item_id"], "left_semi")
-
-    known = stored.select(F.col("user_key").alias("user_id"), *facts.USER_FIGURES).distinct()
-    by_user = facts.user_figures(all_ratings).select(*known.columns).join(known, known.columns, "left_anti")
-    by_item = facts.item_figures(of_rated_items).select("item_id", "price")
-    names = {"user_id": "user_key", "item_id": "item_key"} | {name: f"new_{name}" for name in _FIGURES}
-    return by_user.withColumnsRenamed(names), by_item.withColumnsRenamed(names)
-
-
-def _stored_rows(enriched: DataFrame) -> DataFrame:
-    values = facts.fact_values() | {"user_key": F.col("user_id"), "item_key": F.col("item_id")}
-    return enriched.withColumns(values).select("line_no", *values)

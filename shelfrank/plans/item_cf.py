@@ -8,14 +8,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import baskets, implicit, neighbors
+from shelfrank.operators import baskets, implicit, neighbors, overlaps
+from shelfrank.operators.baskets import USER_BASKET_SIZE
 from shelfrank.operators.events import purchased_pairs
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently
 from shelfrank.sources.datasets import read_fact, write_candidate_lines
 from shelfrank.sources.scores import write_score_lines
 from shelfrank.storage import filesystem, versions
-from shelfrank.storage.scratch import materialize_all
+from shelfrank.storage.scratch import materialize, materialize_all, scratch_scope
 from shelfrank.storage.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,10 @@ class Stages:
         """Read a stage with its declared schema."""
         return self._table(name).read()
 
+    def read_input(self, fact_path: str) -> DataFrame:
+        """Read the job's input. Short lines of a CSV are set aside in ``rejected_lines``."""
+        return read_fact(self.spark, fact_path, self.folder("rejected_lines"))
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a stage, log its time and size, and return it as stored."""
         started = time.monotonic()
@@ -80,6 +85,11 @@ class Stages:
         """One row for every stage that any run has stored here."""
         return self.spark.read.schema(_LOG_SCHEMA).json(self.folder("stage_log"))
 
+    def record_cut(self, cut: baskets.BasketCut) -> None:
+        """Keep what this run's basket size has dropped, as JSON in ``basket_cut``."""
+        with versions.new_version(self.spark, self.folder("basket_cut")) as path:
+            filesystem.create_text_file(self.spark, f"{path}/cut.json", json.dumps(cut._asdict()) + "\n")
+
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, self.folder(name), STAGE_SCHEMAS[name])
 
@@ -92,13 +102,15 @@ class Stages:
         log.info("stage %s: %.1f s, %d bytes", name, seconds, size)
 
 
-def run_item_cf(spark: SparkSession, fact_path: str, output: str, symmetric: bool = False) -> DataFrame:
+def run_item_cf(
+    spark: SparkSession, fact_path: str, output: str, symmetric: bool = False, basket_size: int = USER_BASKET_SIZE
+) -> DataFrame:
     """Run the whole job on a fact table or its CSV, replacing every stage; return the stored candidates.
 
     A missing input fails the job before anything is written.
     """
     stages = Stages(spark, output)
-    store_early_stages(read_fact(spark, fact_path), stages)
+    store_early_stages(stages.read_input(fact_path), stages, basket_size)
     return store_late_stages(stages, symmetric)
 
 
@@ -107,12 +119,13 @@ def resume_item_cf(spark: SparkSession, output: str, symmetric: bool = False) ->
     return store_late_stages(Stages.of_stopped_run(spark, output), symmetric)
 
 
-def store_early_stages(events: DataFrame, stages: Stages) -> None:
+def store_early_stages(events: DataFrame, stages: Stages, basket_size: int = USER_BASKET_SIZE) -> None:
     """Store everything that needs the log, up to the costly pair counts."""
 
     def pair_counts() -> None:
         top_items = stages.store("category_top_items", baskets.category_top_items(events))
-        stages.store("cooccurrence", baskets.count_pairs(baskets.proxy_baskets(events, top_items)))
+        members = baskets.proxy_baskets(events, top_items)
+        stages.store("cooccurrence", baskets.count_pairs(members, size=basket_size, on_cut=stages.record_cut))
 
     def ratings_and_totals() -> None:
         ratings = stages.store("ratings", implicit.implicit_ratings(events))
@@ -121,7 +134,8 @@ def store_early_stages(events: DataFrame, stages: Stages) -> None:
     def purchases() -> None:
         stages.store("purchases", purchased_pairs(events))
 
-    concurrently(stages.spark, pair_counts, ratings_and_totals, purchases)
+    with scratch_scope(stages.spark, "baskets"):
+        concurrently(stages.spark, pair_counts, ratings_and_totals, purchases)
 
 
 def store_late_stages(stages: Stages, symmetric: bool = False) -> DataFrame:
@@ -129,8 +143,9 @@ def store_late_stages(stages: Stages, symmetric: bool = False) -> DataFrame:
     pair_counts, totals = stages.read("cooccurrence"), stages.read("item_totals")
     similarity = stages.store("similarity", neighbors.item_similarity(pair_counts, totals))
     nearest = stages.store("neighbors", neighbors.top_neighbors(similarity, symmetric=symmetric))
-    candidates = neighbors.neighbor_candidates(stages.read("ratings"), nearest, stages.read("purchases"))
-    return stages.store("candidates", candidates)
+    with scratch_scope(stages.spark, "candidates"):
+        candidates = neighbors.neighbor_candidates(stages.read("ratings"), nearest, stages.read("purchases"))
+        return stages.store("candidates", candidates)
 
 
 def export_text(stages: Stages) -> None:
@@ -139,18 +154,31 @@ def export_text(stages: Stages) -> None:
     write_candidate_lines(stages.read("candidates"), stages.folder("candidates_text"))
 
 
-def basket_pair_counts(events: DataFrame) -> DataFrame:
-    """The co-occurrence stage as one lazy plan."""
-    return baskets.count_pairs(baskets.proxy_baskets(events, baskets.category_top_items(events)))
+def basket_pair_counts(events: DataFrame, basket_size: int = USER_BASKET_SIZE) -> DataFrame:
+    """The co-occurrence stage, without storing the stages before it."""
+    return baskets.count_pairs(_members(events), size=basket_size)
 
 
-def basket_similarity(events: DataFrame) -> DataFrame:
-    """The similarity stage as one lazy plan."""
+def basket_similarity(events: DataFrame, basket_size: int | None = USER_BASKET_SIZE) -> DataFrame:
+    """The similarity stage, without storing the stages before it. With no ``basket_size``, nothing is cut."""
     totals = implicit.item_totals(implicit.visit_scores(events), "score")
-    return neighbors.item_similarity(basket_pair_counts(events), totals)
+    if basket_size is None:
+        return overlaps.whole_basket_similarity(_members(events), materialize(totals))
+    return neighbors.item_similarity(basket_pair_counts(events, basket_size), totals)
 
 
-def unstaged_candidates(events: DataFrame, k: int, symmetric: bool = False) -> DataFrame:
+def unstaged_candidates(
+    events: DataFrame, k: int, symmetric: bool = False, basket_size: int | None = USER_BASKET_SIZE
+) -> DataFrame:
     """Each user's ``k`` best candidates, for callers that have no use for the stages."""
-    nearest = neighbors.top_neighbors(basket_similarity(events), symmetric=symmetric)
+    nearest = neighbors.top_neighbors(basket_similarity(events, basket_size), symmetric=symmetric)
     return neighbors.neighbor_candidates(*materialize_all(implicit.implicit_ratings(events), nearest), k=k)
+
+
+def whole_history_candidates(events: DataFrame, k: int) -> DataFrame:
+    """Candidates free of any bias by id: from uncut baskets, and from neighbours in both directions."""
+    return unstaged_candidates(events, k, symmetric=True, basket_size=None)
+
+
+def _members(events: DataFrame) -> DataFrame:
+    return baskets.proxy_baskets(events, baskets.category_top_items(events))

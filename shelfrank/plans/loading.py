@@ -1,6 +1,9 @@
 """Jobs that bring raw text into typed tables and set aside what cannot be read."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators.grouping import join_lookup
 from shelfrank.operators.implicit import sum_scores
@@ -8,15 +11,19 @@ from shelfrank.schemas import EVENT_COLUMNS, ddl
 from shelfrank.sources import exports, films
 from shelfrank.sources.lines import list_files, number_in_reading_order, read_lines
 from shelfrank.sources.scores import write_score_lines
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, scratch_scope
 from shelfrank.storage.tables import StoredTable
 
 REJECTED_RATING_SCHEMA = "line_no bigint, line string, reason string"
 
+# The names of this many files pass through the driver at a time.
+FILES_PER_LOAD = 10_000
+
 
 def load_ratings(lines: DataFrame, output: str) -> DataFrame:
-    """Parse rating lines, and store those that cannot be used in ``<output>/rejected_ratings``."""
-    checked = films.check_ratings(lines)
+    """Parse rating lines once, and store those that cannot be used in ``<output>/rejected_ratings``."""
+    only_if_rejected = F.when(F.isnotnull("reason"), F.col("line"))
+    checked = materialize(films.check_ratings(lines).withColumn("line", only_if_rejected))
     rejected = StoredTable(lines.sparkSession, f"{output}/rejected_ratings", REJECTED_RATING_SCHEMA)
     rejected.replace(films.rejected_ratings(checked))
     return films.accepted_ratings(checked)
@@ -32,31 +39,56 @@ def merge_scores(scores: DataFrame, output: str) -> DataFrame:
 class ExportLoader:
     """Loads CSV exports of the behaviour log into ``<output>/events`` and ``<output>/rejected_lines``.
 
-    A file is known by its name and is loaded once. Each table is its own record of the files it holds, so
-    a load that stopped between the two writes can simply be run again.
+    A file is known by its name and is loaded once; ``<output>/loaded_files`` lists them. ``line_no`` is unique
+    and rises from load to load, beginning above ``after`` if that is given. A load that stopped between its
+    writes can simply be run again.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        origin = "file_name string, line_no bigint"
+    def __init__(self, spark: SparkSession, output: str, after: int | None = None):
         self.spark = spark
-        self.events = StoredTable(spark, f"{output}/events", f"{origin}, {ddl(EVENT_COLUMNS)}")
-        self.rejected = StoredTable(spark, f"{output}/rejected_lines", f"{origin}, line string, reason string")
+        self.after = after
+        self.events = StoredTable(spark, f"{output}/events", f"file_name string, line_no bigint, {ddl(EVENT_COLUMNS)}")
+        self.rejected = StoredTable(spark, f"{output}/rejected_lines", exports.REJECTED_SCHEMA)
+        self.files = StoredTable(spark, f"{output}/loaded_files", "file_name string, last_line_no bigint")
 
-    def load_files(self, path: str) -> DataFrame:
-        """Load the files at or below ``path``, opening only new ones; return the whole typed table."""
-        lines = read_lines(self.spark, path)
-        if self.events.exists():
-            new_files = _from_other_files(list_files(self.spark, path), self.events).collect()
-            lines = lines.where(lines.file_name.isin([row.file_name for row in new_files]))
-        return self.load_lines(number_in_reading_order(lines, "line_no"))
+    def load_files(self, path: str, files_per_load: int = FILES_PER_LOAD) -> DataFrame:
+        """Load the files at or below ``path`` by name, opening only new ones; return the whole typed table."""
+        self._catch_up_file_list()
+        offered, lines = list_files(self.spark, path), read_lines(self.spark, path)
+        while batch := _from_other_files(offered, self.files).orderBy("file_name").take(files_per_load):
+            in_batch = F.col("file_name").isin([row.file_name for row in batch])
+            with scratch_scope(self.spark, "load"):
+                self._load(number_in_reading_order(lines.where(in_batch), "line_no"), offered.where(in_batch))
+        return self.events.read()
 
     def load_lines(self, lines: DataFrame) -> DataFrame:
         """Load ``(line_no, file_name, line)`` rows; return the whole typed table."""
-        new_lines = exports.split_export_lines(_from_other_files(lines, self.events))
-        self.rejected.append(_from_other_files(exports.rejected_lines(new_lines), self.rejected))
-        self.events.append(exports.accepted_events(new_lines))
+        self._catch_up_file_list()
+        with scratch_scope(self.spark, "load"):
+            self._load(_from_other_files(lines, self.files), lines.select("file_name").limit(0))
         return self.events.read()
 
+    def _load(self, lines: DataFrame, possibly_empty_files: DataFrame) -> None:
+        """Lines keep their numbers if these lie above all earlier ones, and are otherwise shifted there."""
+        ends = (self.after, self.files.read().agg(F.max("last_line_no")).first()[0])
+        first = lines.agg(F.min("line_no")).first()[0] or 0
+        shift = max([0, *(end + 1 - first for end in ends if end is not None)])
+        lines = lines.withColumn("line_no", F.col("line_no") + shift)
+
+        tag, checked = f"load-{uuid.uuid4().hex[:12]}", materialize(exports.check_lines(lines))
+        self.rejected.append(_from_other_files(exports.rejected_lines(checked), self.rejected))
+        self.events.append(exports.accepted_events(checked), tag)
+        self.files.append(_last_lines(lines.unionByName(possibly_empty_files, allowMissingColumns=True)), tag)
+
+    def _catch_up_file_list(self) -> None:
+        """After a stop between the last two writes of a load, the events say which files went in."""
+        if (tag := self.events.last_tag()) != self.files.last_tag():
+            self.files.append(_from_other_files(_last_lines(self.events.read()), self.files), tag)
+
+
+def _last_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.max("line_no").alias("last_line_no"))
+
 
 def _from_other_files(rows: DataFrame, table: StoredTable) -> DataFrame:
     return join_lookup(rows, table.read().select("file_name").distinct(), ["file_name"], "left_anti")

@@ -13,10 +13,13 @@ from shelfrank.storage.scratch import materialize
 
 
 def fit_on_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> Scorer:
-    """Fit the logistic classifier on all ratings. Its profiles go by the ids as written, without prefixes."""
+    """Fit a classifier on all ratings. Its profiles go by the ids as written, without prefixes.
+
+    It is a forest: in a linear model a user's features would move all items alike, and change no order.
+    """
     behaviour = {name: value for name, value in facts.fact_values().items() if name not in PAIR}
     events = facts.enrich(ratings, users, movies).withColumns(behaviour).withColumnRenamed("line_no", "row_no")
-    return TrainingData.of_whole_log(materialize(events)).fit(classifiers.LOGISTIC)
+    return TrainingData.of_whole_log(materialize(events)).fit(classifiers.FOREST)
 
 
 def rank_for_newcomers(scorer: Scorer, ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:

@@ -39,18 +39,17 @@ def retrieval_quality(candidates: DataFrame, truth: DataFrame, depths: Sequence[
 
 
 def compare_sources(split: DataFrame, depth: int = LIST_LENGTH) -> DataFrame:
-    """The ``retrieval_quality`` of every ``source`` of candidates that the library has, on one split."""
+    """The ``retrieval_quality`` of every ``source`` of candidates that the library has, on one split.
+
+    All sources see whole histories. 'item_cf' keeps of each item's neighbours those with larger ids.
+    """
     spark = split.sparkSession
     train, truth = train_and_truth(split)
-    ratings, similarity = materialize_all(implicit_ratings(train), item_cf.basket_similarity(train))
-
-    def by_neighbors(symmetric: bool) -> DataFrame:
-        nearest = materialize(neighbors.top_neighbors(similarity, symmetric=symmetric))
-        return neighbors.neighbor_candidates(ratings, nearest, k=depth)
-
+    similarity = item_cf.basket_similarity(train, basket_size=None)
+    ratings, nearest = materialize_all(implicit_ratings(train), neighbors.top_neighbors(similarity, symmetric=True))
     sources = {
-        "item_cf": lambda: by_neighbors(symmetric=False),
-        "item_cf_symmetric": lambda: by_neighbors(symmetric=True),
+        "item_cf": lambda: neighbors.neighbor_candidates(ratings, nearest.where("item_id < neighbor_id"), k=depth),
+        "item_cf_symmetric": lambda: neighbors.neighbor_candidates(ratings, nearest, k=depth),
         "latent_factors": lambda: factor_candidates(ratings, depth),
         "popular": lambda: top_up(empty_frame(spark, item_cf.STAGE_SCHEMAS["candidates"]), train, ratings, depth),
     }

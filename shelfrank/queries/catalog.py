@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.queries import collaborative, features, holdouts, ingestion, lists, models, quality, upkeep
+from shelfrank.queries import audits, collaborative, features, holdouts, ingestion, lists, models, quality, upkeep
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for topic in (ingestion, collaborative, holdouts, features, models, lists, quality, upkeep)
+    for topic in (ingestion, collaborative, holdouts, features, models, lists, quality, upkeep, audits)
     for name, function in vars(topic).items()
     if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
 }

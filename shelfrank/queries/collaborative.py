@@ -96,8 +96,8 @@ def train_only_cf_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symmetric_cf_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten candidates per user from neighbours in both directions, so that small ids can be recommended too."""
-    return item_cf.unstaged_candidates(_log(spark, data_dir), neighbors.CANDIDATES_PER_USER, symmetric=True)
+    """Ten candidates per user from whole histories and neighbours in both directions, so no id is favoured."""
+    return item_cf.whole_history_candidates(_log(spark, data_dir), neighbors.CANDIDATES_PER_USER)
 
 
 def latent_factor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,13 +53,20 @@ USER_COOCCURRENCE = _pair_counts(PROXY_BASKETS, "user_id", 200, "users")
 SCORE_COOCCURRENCE = _pair_counts(SCORE_BASKETS, "user_id", 200, "users")
 CATEGORY_COOCCURRENCE = _pair_counts(_CATEGORIZED, "category", 120, "categories")
 
-ITEM_SIMILARITY = f"""
-WITH totals AS (SELECT item_id, total::DOUBLE AS total FROM ({ITEM_TOTALS}))
-SELECT item_i, item_j, users, users / sqrt(coalesce(i.total, 1e-9) * coalesce(j.total, 1e-9)) AS sim
-FROM ({USER_COOCCURRENCE})
-LEFT JOIN totals i ON i.item_id = item_i
-LEFT JOIN totals j ON j.item_id = item_j
-"""
+
+def _similarity(pair_counts: str) -> str:
+    return f"""
+    WITH totals AS (SELECT item_id, total::DOUBLE AS total FROM ({ITEM_TOTALS}))
+    SELECT item_i, item_j, users, users / sqrt(coalesce(i.total, 1e-9) * coalesce(j.total, 1e-9)) AS sim
+    FROM ({pair_counts})
+    LEFT JOIN totals i ON i.item_id = item_i
+    LEFT JOIN totals j ON j.item_id = item_j
+    """
+
+
+ITEM_SIMILARITY = _similarity(USER_COOCCURRENCE)
+
+_UNCUT_SIMILARITY = _similarity(_pair_counts(PROXY_BASKETS, "user_id", 2**62, "users"))
 
 
 def _nearest(edges: str) -> str:
@@ -72,9 +79,14 @@ def _nearest(edges: str) -> str:
 
 ITEM_NEIGHBORS = _nearest(f"SELECT item_i AS item_id, item_j AS neighbor_id, sim FROM ({ITEM_SIMILARITY})")
 
-ITEM_NEIGHBORS_SYMMETRIC = _nearest(f"""
-SELECT unnest([item_i, item_j]) AS item_id, unnest([item_j, item_i]) AS neighbor_id, sim FROM ({ITEM_SIMILARITY})
-""")
+
+def _nearest_both_ways(similarity: str) -> str:
+    return _nearest(f"""
+    SELECT unnest([item_i, item_j]) AS item_id, unnest([item_j, item_i]) AS neighbor_id, sim FROM ({similarity})
+    """)
+
+
+ITEM_NEIGHBORS_SYMMETRIC = _nearest_both_ways(ITEM_SIMILARITY)
 
 
 def _ranked_candidates(neighbors: str) -> str:
@@ -96,7 +108,10 @@ ITEM_CF_CANDIDATES = f"SELECT * FROM ({_RANKED_CANDIDATES}) WHERE rank <= 10"
 
 ITEM_CF_RESUME = ITEM_CF_CANDIDATES
 
-SYMMETRIC_CF_CANDIDATES = f"SELECT * FROM ({_ranked_candidates(ITEM_NEIGHBORS_SYMMETRIC)}) WHERE rank <= 10"
+# This pairs every basket in full. The query is sure to equal it while at most two baskets are long.
+SYMMETRIC_CF_CANDIDATES = f"""
+SELECT * FROM ({_ranked_candidates(_nearest_both_ways(_UNCUT_SIMILARITY))}) WHERE rank <= 10
+"""
 
 TRAIN_ONLY_CF_CANDIDATES = f"""
 WITH past AS MATERIALIZED ({TRAIN_ROWS})

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import cold_start, estimates, events, profiles, ranking, splits
 from shelfrank.operators.implicit import implicit_ratings
+from shelfrank.plans.analysis import run_on_views
+from shelfrank.plans.training import store_split
 from shelfrank.queries.ingestion import read_movies, read_users
 from shelfrank.queries.inputs import parsed_ratings, train_rows
 from shelfrank.sources.films import parse_ratings
@@ -12,14 +14,12 @@ from shelfrank.sources.tables import read_table
 
 def user_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view of each user's activity in the train rows."""
-    profiles.register_views(train_rows(spark, data_dir))
-    return spark.table("user_rollups")
+    return run_on_views(train_rows(spark, data_dir), "SELECT * FROM user_rollups")
 
 
 def item_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view of each item's category, mean price and mean likes in the train rows."""
-    profiles.register_views(train_rows(spark, data_dir))
-    return spark.table("item_rollups")
+    return run_on_views(train_rows(spark, data_dir), "SELECT * FROM item_rollups")
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ def dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated train and test event with its label and its eight features."""
     log = read_table(spark, data_dir, "interactions")
-    rated = profiles.rated_rows(profiles.with_ratings(splits.split_time_last(log), implicit_ratings(log)))
-    return profiles.Profiles.of(train_rows(spark, data_dir)).add_features(rated)
+    split = store_split(splits.split_time_last(log), implicit_ratings(log))
+    return profiles.Profiles.of(splits.rows_on(splits.TRAIN, split)).add_features(profiles.rated_rows(split))
 
 
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:

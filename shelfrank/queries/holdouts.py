@@ -65,6 +65,11 @@ def truth_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.truth_sets(published_truth(spark, data_dir))
 
 
+def truth_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same truth with one row per purchase, for users who have too many for an array."""
+    return splits.numbered_truth(published_truth(spark, data_dir))
+
+
 def downsample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated train rows, with negatives thinned to about three per positive."""
     events = read_table(spark, data_dir, "interactions")

@@ -83,3 +83,9 @@ SELECT user_id, list(item_id ORDER BY item_id) AS truth_items, count(*) AS item_
 FROM ({PUBLISHED_TRUTH})
 GROUP BY user_id
 """
+
+TRUTH_PAIRS = f"""
+SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY item_id) AS place,
+       count(*) OVER (PARTITION BY user_id) AS item_count
+FROM ({PUBLISHED_TRUTH})
+"""

@@ -17,7 +17,7 @@ POOLS = [10, 50]
 def labeled_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's pairs and the held-out purchases it missed, labelled and normalised per user."""
     events, feed = read_table(spark, data_dir, "interactions"), read_table(spark, data_dir, "candidate_feed")
-    candidates = prepare_candidates(feed, Holdout(splits.Protocol(), events, splits.split_time_last(events)))
+    candidates = prepare_candidates(feed, Holdout.of(splits.Protocol(), events, splits.split_time_last(events)))
     count_injected(candidates)
     return ranking.normalize_scores(candidates).select(*PAIR, "cf_score", "cf_norm", "injected", "label")
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import classifiers, facts
 from shelfrank.operators.implicit import implicit_ratings
-from shelfrank.plans.incremental import FactStore, PairCountStore, RatingStore
+from shelfrank.plans.fact_refresh import FactStore
+from shelfrank.plans.incremental import PairCountStore, RatingStore
 from shelfrank.queries.ingestion import read_movies, read_users
-from shelfrank.queries.inputs import parsed_ratings, training_data
+from shelfrank.queries.inputs import training_data
 from shelfrank.schemas import PAIR
+from shelfrank.sources.films import FilmLines
 from shelfrank.sources.scores import parse_scores
 from shelfrank.sources.tables import read_table, table_path
 from shelfrank.storage.scratch import scratch_folder
@@ -19,7 +21,7 @@ from shelfrank.streaming.base import StreamJob, read_stream
 def refresh_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the newest day of ratings inserts into, or corrects in, the stored fact table."""
     store = FactStore(spark, scratch_folder(spark, "fact"))
-    written = store.refresh(parsed_ratings(spark, data_dir), read_users(spark, data_dir), read_movies(spark, data_dir))
+    written = store.refresh(*FilmLines.from_tables(spark, data_dir).parse())
     return written.select("line_no", "change", *PAIR, *facts.USER_FIGURES, "price")
 
 

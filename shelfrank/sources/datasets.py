@@ -1,18 +1,24 @@
 """What jobs hand to each other, as Parquet or as text: facts, ratings, candidates and split keys."""
 
+import csv
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.text import strip
 from shelfrank.operators.implicit import sum_scores
 from shelfrank.schemas import FACT_COLUMNS, INPUT_TABLES, PAIR, ddl
 from shelfrank.session import empty_frame
-from shelfrank.sources.lines import number_in_reading_order
+from shelfrank.sources import exports
+from shelfrank.sources.lines import files_named, number_in_reading_order, read_numbered_lines
 from shelfrank.sources.scores import read_score_files
 from shelfrank.storage import filesystem
-from shelfrank.storage.tables import KeyedTable
-from shelfrank.storage.versions import CSV_DIALECT, UPSERT, current_paths, live_versions, publish
+from shelfrank.storage.scratch import materialize
+from shelfrank.storage.tables import KeyedTable, StoredTable
+from shelfrank.storage.versions import UPSERT, current_paths, live_versions, publish
 
-_OPTIONAL_FACT_COLUMNS = {"event_ts"}
+_MOST_HEADER_SPELLINGS = 100
 _CANDIDATE_COLUMNS = {"user_id": "string", "item_id": "string", "cf_score": "double"}
 
 # Headerless and tab-separated; quotes mean nothing.
@@ -21,31 +27,23 @@ _TSV_DIALECT = {"sep": "\t", "quote": ""}
 _PARQUET_MAGIC = b"PAR1"
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read a behaviour log or fact table, from Parquet or from CSV with a header.
+def read_fact(spark: SparkSession, path: str, rejected_folder: str | None = None) -> DataFrame:
+    """Read a behaviour log or fact table, from Parquet or from CSV files with headers.
 
     Columns are matched by name and read with their declared types; only ``event_ts`` may be absent. Rows
-    keep their ``row_no``, or the ``line_no`` of a built fact table, and are otherwise numbered as read.
-    """
-    paths = current_paths(spark, path)
-    is_parquet = _holds_parquet(spark, paths[0])
-    csv_reader = spark.read.options(**CSV_DIALECT, enforceSchema="false")
-    found = (spark.read.parquet(*paths) if is_parquet else csv_reader.csv(paths)).columns
-    if missing := [name for name in FACT_COLUMNS if name not in {*found, *_OPTIONAL_FACT_COLUMNS}]:
-        raise ValueError(f"{path} lacks the fact columns {', '.join(missing)}")
+    keep their ``row_no``, or else their ``line_no``, and are otherwise numbered as read.
 
-    types = FACT_COLUMNS | {"row_no": "bigint", "line_no": "bigint"}
-    if is_parquet:
-        rows = _read_parquet(spark, path, {name: types[name] for name in found if name in types}, ["line_no"])
+    CSV is parsed just as loaded exports are: decimals are cut toward zero, unreadable signals count as 0, and
+    short lines are left out. These replace the content of ``rejected_folder``, if one is given.
+    """
+    first = current_paths(spark, path)[0]
+    if _holds_parquet(spark, first):
+        rows = _read_parquet(spark, path, _fact_types(path, spark.read.parquet(first).columns), ["line_no"])
     else:
-        rows = csv_reader.csv(paths, ddl({name: types.get(name, "string") for name in found}))
-
-    columns = [name for name in FACT_COLUMNS if name in found]
-    if "row_no" in found:
-        return rows.select("row_no", *columns)
-    # Loaded exports carry a file_name, and their line numbers start anew with every load.
-    if "line_no" in found and "file_name" not in found:
-        return rows.select(F.col("line_no").alias("row_no"), *columns)
+        rows = _read_fact_csv(spark, path, rejected_folder)
+    columns = [name for name in FACT_COLUMNS if name in rows.columns]
+    if place := next((name for name in ("row_no", "line_no", "read_no") if name in rows.columns), None):
+        return rows.select(F.col(place).alias("row_no"), *columns)
     return number_in_reading_order(rows.select(*columns), "row_no")
 
 
@@ -81,13 +79,41 @@ def read_split_keys(spark: SparkSession, folder: str) -> DataFrame:
     The result has the columns of the ``split_keys`` table, with file names in lower case. It is empty if
     there are no such files, which makes a fixed split fall back to the default protocol.
     """
-    files = [path for path in filesystem.walk_files(spark, folder) if path.lower().endswith((".base", ".test"))]
-    if not files:
+    if not filesystem.exists(spark, folder):
         return empty_frame(spark, INPUT_TABLES["split_keys"])
-    keys = spark.read.schema("user_key string, item_key string").csv(files, **_TSV_DIALECT)
+    reader = spark.read.options(**_TSV_DIALECT, **files_named("*.{base,test}"))
+    keys = reader.csv(str(folder), "user_key string, item_key string")
     return keys.select(F.lower("_metadata.file_name").alias("file_name"), "user_key", "item_key")
 
 
+def _fact_types(path: str, found: Sequence[str]) -> dict[str, str]:
+    """The declared types of those columns of an input that are read."""
+    if missing := [name for name in FACT_COLUMNS if name not in {*found, exports.OPTIONAL_COLUMN}]:
+        raise ValueError(f"{path} lacks the fact columns {', '.join(missing)}")
+    types = FACT_COLUMNS | {"row_no": "bigint", "line_no": "bigint"}
+    return {name: types[name] for name in found if name in types}
+
+
+def _read_fact_csv(spark: SparkSession, path: str, rejected_folder: str | None) -> DataFrame:
+    """Typed rows with their ``read_no``. The files' headers may differ only by the optional column."""
+    lines = read_numbered_lines(spark, path)
+    filled = lines.where(strip(F.col("line")) != "")
+    first_lines = filled.groupBy("file_name").agg(strip(F.min_by("line", "line_no")).alias("text"))
+    spellings = [row.text for row in first_lines.select("text").distinct().take(_MOST_HEADER_SPELLINGS + 1)]
+    headers = [next(csv.reader([text.removeprefix("\ufeff")])) for text in spellings]
+    required = {tuple(name for name in header if name != exports.OPTIONAL_COLUMN) for header in headers}
+    if len(required) > 1 or len(spellings) > _MOST_HEADER_SPELLINGS:
+        raise ValueError(f"the files in {path} have different headers")
+
+    header = max(headers, key=len, default=[])
+    checked = materialize(
+        exports.check_lines(lines.where(~strip(F.col("line")).isin(spellings)), header, _fact_types(path, header))
+    )
+    if rejected_folder:
+        StoredTable(spark, rejected_folder, exports.REJECTED_SCHEMA).replace(exports.rejected_lines(checked))
+    return exports.accepted_events(checked, [(F.col("line_no") - 1).alias("read_no")])
+
+
 def _read_parquet(spark: SparkSession, path: str, columns: dict[str, str], key: list[str]) -> DataFrame:
     """Read declared columns; of a table that has had upserts, only the newest row of each ``key``.
 
@@ -98,7 +124,7 @@ def _read_parquet(spark: SparkSession, path: str, columns: dict[str, str], key:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     if any(version.kind == UPSERT for version in live_versions(spark, path)):
         return KeyedTable(spark, path, ddl(columns), key).read()
-    return spark.read.schema(ddl(columns)).parquet(*paths)
+    return spark.read.schema(ddl(columns)).parquet(*paths).select(*columns)
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:

@@ -1,14 +1,18 @@
 """The shop's CSV exports of the behaviour log, which come in two layouts and with bad values."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import parse_decimal, parse_truncated
 from shelfrank.functions.text import csv_fields, evaluated_once, strip
 from shelfrank.schemas import EVENT_COLUMNS
 
-# The older layout lacks event_ts, so its label stands one field earlier.
-_OLD_LAYOUT_FIELDS = len(EVENT_COLUMNS) - 1
+# The older layout lacks this column, so what follows it stands one field earlier.
+OPTIONAL_COLUMN = "event_ts"
+
+REJECTED_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 
 # The signals behind implicit ratings. One that cannot be read did not happen.
 _ZERO_WHEN_BAD = ("like_num", "collect_num", "add2cart", "coupon_used", "label")
@@ -21,35 +25,41 @@ _PARSERS = {
 }
 
 
-def split_export_lines(lines: DataFrame) -> DataFrame:
-    """Drop headers and empty lines, and add the ``fields`` of the others."""
-    text = strip(F.col("line"))
-    data_lines = lines.where((text != "") & ~text.startswith("user_id"))
-    return data_lines.withColumn("fields", evaluated_once(csv_fields(text)))
-
+def check_lines(
+    lines: DataFrame, header: Sequence[str] = tuple(EVENT_COLUMNS), types: Mapping[str, str] = EVENT_COLUMNS
+) -> DataFrame:
+    """Parse all but headers and empty lines into the struct ``event``, or keep their ``line`` with a ``reason``.
 
-def accepted_events(split_lines: DataFrame) -> DataFrame:
-    """One typed row per line that has enough fields, with its ``file_name`` and ``line_no``.
-
-    The fields of one type are parsed in one loop, so the plan holds four parsers instead of 33.
+    ``header`` names the fields in order, and ``types`` those to keep. The fields of one type are parsed in one
+    loop, so the plan holds four parsers instead of 33.
     """
-    text = {name: F.get("fields", place) for place, name in enumerate(EVENT_COLUMNS)}
-    is_old = F.size("fields") == _OLD_LAYOUT_FIELDS
-    text["label"] = F.when(is_old, text["event_ts"]).otherwise(text["label"])
-    text["event_ts"] = F.when(~is_old, text["event_ts"])
+    stripped = strip(F.col("line"))
+    data_lines = lines.where((stripped != "") & ~stripped.startswith("user_id"))
+    split = data_lines.withColumn("fields", evaluated_once(csv_fields(stripped)))
 
+    older = [name for name in header if name != OPTIONAL_COLUMN]
+    is_short, is_older = F.size("fields") < len(older), F.size("fields") == len(older)
     arrays, values = {}, {}
     for data_type, parse in _PARSERS.items():
-        names = [name for name in EVENT_COLUMNS if EVENT_COLUMNS[name] == data_type]
-        arrays[data_type] = F.transform(F.array(*(text[name] for name in names)), parse)
-        values |= {name: F.get(data_type, place) for place, name in enumerate(names)}
+        names = [name for name in types if types[name] == data_type]
+        older_places = [older.index(name) if name in older else -1 for name in names]
+        places = F.when(is_older, F.lit(older_places)).otherwise(F.lit([header.index(name) for name in names]))
+        arrays[data_type] = F.transform(F.transform(places, lambda place: F.get("fields", place)), parse)
+        values |= {name: F.get(data_type, place).alias(name) for place, name in enumerate(names)}
+    return split.withColumns(arrays).select(
+        "file_name",
+        "line_no",
+        F.when(is_short, F.col("line")).alias("line"),
+        F.when(is_short, F.format_string(f"too few fields: %d of {len(older)}", F.size("fields"))).alias("reason"),
+        F.struct(*(values[name] for name in types)).alias("event"),
+    )
+
 
-    typed = split_lines.where(F.size("fields") >= _OLD_LAYOUT_FIELDS).withColumns(arrays).withColumns(values)
-    return typed.select("file_name", "line_no", *EVENT_COLUMNS).fillna(0, _ZERO_WHEN_BAD)
+def accepted_events(checked: DataFrame, origin: Sequence[Column | str] = ("file_name", "line_no")) -> DataFrame:
+    """One typed row per line of ``check_lines`` that has enough fields, led by the columns ``origin``."""
+    return checked.where(F.isnull("reason")).select(*origin, "event.*").fillna(0, _ZERO_WHEN_BAD)
 
 
-def rejected_lines(split_lines: DataFrame) -> DataFrame:
-    """The lines with too few fields, as ``(file_name, line_no, line, reason)``."""
-    reason = F.format_string(f"too few fields: %d of {_OLD_LAYOUT_FIELDS}", F.size("fields"))
-    short = split_lines.where(F.size("fields") < _OLD_LAYOUT_FIELDS)
-    return short.select("file_name", "line_no", "line", reason.alias("reason"))
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The other lines of ``check_lines``, as ``(file_name, line_no, line, reason)``."""
+    return checked.where(F.isnotnull("reason")).drop("event")

@@ -29,6 +29,12 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file_name"))
 
 
+def files_named(pattern: str) -> dict[str, str]:
+    """Reader options that let Spark find the files below a folder whose names match a glob pattern in any case."""
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" if letter.isalpha() else letter for letter in pattern)
+    return {"recursiveFileLookup": "true", "pathGlobFilter": any_case}
+
+
 def read_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """``read_lines`` with a ``line_no``."""
     return ready_to_parse(number_in_reading_order(read_lines(spark, path, encoding), "line_no"))

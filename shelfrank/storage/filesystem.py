@@ -68,6 +68,12 @@ def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         return bytes(stream.readNBytes(count))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
+
+
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file; it is an error if the file exists."""
     system, location = hadoop_path(spark, path)

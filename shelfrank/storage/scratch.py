@@ -10,12 +10,12 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.session import concurrently
-from shelfrank.storage.filesystem import hadoop_path
+from shelfrank.storage.filesystem import hadoop_path, make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,11 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    folder = f"file://{tempfile.mkdtemp(prefix='shelfrank-')}"
-    system, location = hadoop_path(spark, folder)
-    system.deleteOnExit(location)
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    return _local_folder(spark)
 
 
 def application_folder(spark: SparkSession, purpose: str) -> str:
@@ -125,6 +121,14 @@ def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     return Passes().compute(spark, job)
 
 
+@cache
+def _local_folder(spark: SparkSession) -> str:
+    folder = f"file://{tempfile.mkdtemp(prefix='shelfrank-')}"
+    system, location = hadoop_path(spark, folder)
+    system.deleteOnExit(location)
+    return folder
+
+
 def _free(spark: SparkSession, own_folder: str) -> None:
     system, location = hadoop_path(spark, own_folder)
     system.delete(location, True)
@@ -133,6 +137,5 @@ def _free(spark: SparkSession, own_folder: str) -> None:
 
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    system, location = hadoop_path(spark, path)
-    system.mkdirs(location)
+    make_folder(spark, path)
     return path

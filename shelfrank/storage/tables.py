@@ -1,17 +1,25 @@
 """Parquet tables with a declared schema, whose writes are atomic and can be made exactly once."""
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.session import empty_frame
-from shelfrank.storage import versions
+from shelfrank.storage import filesystem, versions
 
-# Reads slow down as change sets pile up; this many are folded into a new full version.
+# Reads slow down as change sets pile up; a partition with this many is rewritten.
 COMPACT_AFTER = 32
 
+# The number of hash partitions of a new keyed table. An existing table keeps its own.
+PARTITIONS_SETTING = "spark.shelfrank.keyedTable.partitions"
+DEFAULT_PARTITIONS = 8
+
+_PARTITION_NAME = re.compile(r"part_of_(\d+)=(\d+)")
+
 
 class StoredTable:
     """A table that is replaced as a whole or appended to.
@@ -25,70 +33,72 @@ class StoredTable:
         self.folder = str(folder)
         self.schema = schema
         self._types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        self._history = versions.History(spark, self.folder)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_paths())
+        return any(version.is_finished(self.spark) for version in self._history.newest_first())
 
     def has_applied(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(version.tag == tag and version.is_finished(self.spark) for version in self._newest_first())
+        return any(version.tag == tag and version.is_finished(self.spark) for version in self._history.newest_first())
 
     def last_tag(self) -> str | None:
         """The tag of the last finished write that had one."""
-        tags = (version.tag for version in self._newest_first() if version.tag and version.is_finished(self.spark))
-        return next(tags, None)
+        tagged = (version for version in self._history.newest_first() if version.tag)
+        return next((version.tag for version in tagged if version.is_finished(self.spark)), None)
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the result. Empty before the first write."""
-        return self._scan(self._live_paths())
+        return self._scan([version.path for version in versions.live_versions(self.spark, self.folder)], self.schema)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
-        return self._scan([versions.publish(rows.select(*self._declared()), self.folder, tag=tag)])
+        return self._scan([self._history.add(rows.select(*self._declared()), versions.FULL, tag).path], self.schema)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``, unless ``tag`` has been applied already."""
         if not (tag and self.has_applied(tag)):
-            versions.publish(rows.select(*self._declared()), self.folder, kind=versions.APPEND, tag=tag)
+            self._history.add(rows.select(*self._declared()), versions.APPEND, tag)
 
     def _declared(self) -> list[Column]:
         return [F.col(name).cast(data_type) for name, data_type in self._types.items()]
 
-    def _newest_first(self) -> list[versions.Version]:
-        return versions.list_versions(self.spark, self.folder)[::-1]
-
-    def _live_paths(self) -> list[str]:
-        return [version.path for version in versions.live_versions(self.spark, self.folder)]
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
 
 class KeyedTable(StoredTable):
     """A table with one row per (non-null) key, changed by upserts.
 
-    An upsert writes only its own rows, so it costs as much as the change and not as much as the table.
-    Readers take the newest row of each key.
+    Every write is plain Parquet, partitioned by a hash of ``looked_up_by`` (the key, or some of its columns)
+    and sorted by key. An upsert writes only its own rows, and readers take the newest row of each key. A lookup
+    reads only the partitions that its keys fall into, and each partition is compacted on its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], looked_up_by: Sequence[str] = ()
+    ):
         super().__init__(spark, folder, schema)
         self.key = list(key)
+        self.looked_up_by = list(looked_up_by or key)
+        self._partition_count = int(spark.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
+        self._partitions_of: dict[versions.Version, dict[int, str]] = {}
 
     def read(self) -> DataFrame:
-        paths = self._live_paths()
-        base = self._scan(paths[:1])
-        if len(paths) < 2:
-            return base
-        changes = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int").parquet(*paths[1:])
-        values = F.struct(*(name for name in self._types if name not in self.key), "_deleted")
-        newest = changes.groupBy(*self.key).agg(F.max_by(values, "_version").alias("newest"))
-        written = newest.where(~F.col("newest._deleted")).select(*self.key, "newest.*")
-        untouched = base.join(changes, self.key, "left_anti")
-        return untouched.select(*self._types).union(written.select(*self._types))
+        return self._merged(self._live_folders().values())
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match any of ``keys`` in the columns ``looked_up_by``. ``keys`` is read twice."""
+        live = self._live_folders()
+        wanted = keys.select(*self.looked_up_by)
+        touched = [row[0] for row in wanted.select(self._partition()).distinct().collect()] if live else []
+        stored = self._scan_with_marks([folder for number in touched for folder in live.get(number, [])])
+        return self._newest(stored.join(wanted.distinct(), self.looked_up_by, "left_semi"))
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        self._write(rows, versions.FULL, tag, F.lit(False))
+        return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         self.upsert(rows, tag)
@@ -101,11 +111,57 @@ class KeyedTable(StoredTable):
         if tag and self.has_applied(tag):
             return
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        if not self.exists():
-            self.replace(rows.where(~deleted), tag)
-            return
-        number = F.lit(versions.next_number(self.spark, self.folder))
-        changes = rows.select(*self._declared(), deleted.alias("_deleted"), number.alias("_version"))
-        versions.publish(changes, self.folder, kind=versions.UPSERT, tag=tag)
-        if len(self._live_paths()) > COMPACT_AFTER:
-            self.replace(self.read())
+        self._write(rows, versions.UPSERT if self._live_folders() else versions.FULL, tag, deleted)
+        piled = {number: folders for number, folders in self._live_folders().items() if len(folders) > COMPACT_AFTER}
+        if piled:
+            compacted = self._write(self._merged(piled.values()), versions.COMPACT, None, F.lit(False))
+            # Spark makes no folder for a partition that has lost all its rows.
+            for number in piled:
+                filesystem.make_folder(self.spark, f"{compacted.path}/part_of_{self._partition_count}={number}")
+
+    def _partition(self) -> Column:
+        typed = (F.col(name).cast(self._types[name]) for name in self.looked_up_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(self._partition_count))
+
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, deleted: Column) -> versions.Version:
+        name = f"part_of_{self._partition_count}"
+        marks = deleted.alias("_deleted"), F.lit(self._history.next_number()).alias("_version")
+        marked = rows.select(*self._declared(), *marks, self._partition().alias(name))
+        return self._history.add(marked.hint("rebalance", name).sortWithinPartitions(name, *self.key), kind, tag, name)
+
+    def _live_folders(self) -> dict[int, list[str]]:
+        """For each partition its folders, newest first, back to the last one that holds it whole."""
+        live, whole = defaultdict(list), set()
+        for version in self._history.newest_first():
+            if version not in self._partitions_of and version.is_finished(self.spark):
+                self._partitions_of[version] = self._list_partitions(version, adopt_count=not live)
+            open_folders = {n: path for n, path in self._partitions_of.get(version, {}).items() if n not in whole}
+            if (open_folders or version.kind == versions.FULL) and version.is_finished(self.spark):
+                for number, path in open_folders.items():
+                    live[number].append(path)
+                if version.kind == versions.FULL:
+                    break
+                if version.kind == versions.COMPACT:
+                    whole.update(open_folders)
+        return live
+
+    def _list_partitions(self, version: versions.Version, adopt_count: bool) -> dict[int, str]:
+        found = list(filter(None, map(_PARTITION_NAME.fullmatch, filesystem.child_names(self.spark, version.path))))
+        if found and adopt_count:
+            self._partition_count = int(found[0][1])
+        return {int(match[2]): f"{version.path}/{match[0]}" for match in found}
+
+    def _merged(self, partitions: Iterable[list[str]]) -> DataFrame:
+        """Whole partitions. The oldest folder of each is as a rule the largest, and is only filtered."""
+        oldest = self._scan_with_marks([folders[-1] for folders in partitions])
+        changes = self._scan_with_marks([folder for folders in partitions for folder in folders[:-1]])
+        untouched = oldest.where(~F.col("_deleted")).join(changes, self.key, "left_anti")
+        return untouched.select(*self._types).union(self._newest(changes))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self._types if name not in self.key), "_deleted")
+        newest = rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("newest"))
+        return newest.where(~F.col("newest._deleted")).select(*self.key, "newest.*").select(*self._types)
+
+    def _scan_with_marks(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, f"{self.schema}, _deleted boolean, _version int")

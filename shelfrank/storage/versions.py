@@ -17,8 +17,11 @@ from shelfrank.storage import filesystem
 FULL = "full"
 APPEND = "append"
 UPSERT = "upsert"
+COMPACT = "compact"
 
-_FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{APPEND}|{UPSERT})(?:-(.+))?")
+_FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{APPEND}|{UPSERT}|{COMPACT})(?:-(.+))?")
+
+_WRITE_SUCCESS_FILE = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 # Standard CSV: quotes are doubled, and padding belongs to the value.
 CSV_DIALECT = {
@@ -32,7 +35,10 @@ CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class Version:
-    """One write: a ``FULL`` replacement, or an ``APPEND`` or ``UPSERT`` on top. ``tag`` names its input."""
+    """One write: a ``FULL`` replacement, an ``APPEND`` or ``UPSERT`` on top, or a ``COMPACT`` of some partitions.
+
+    ``tag`` names its input.
+    """
 
     number: int
     kind: str
@@ -44,6 +50,41 @@ class Version:
         return filesystem.exists(spark, f"{self.path}/_SUCCESS")
 
 
+class History:
+    """The versions of a folder for a job that writes it again and again, without listing it each time.
+
+    Every write leaves its number in ``_started``. The folder is listed anew only when that shows a number
+    beyond those known.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._known: list[Version] = []
+
+    def newest_first(self) -> Iterator[Version]:
+        """All versions, half-written ones included."""
+        if not self._known or filesystem.exists(self._spark, self._mark(self._known[-1].number + 1)):
+            self._known = list_versions(self._spark, self._folder)
+        return reversed(self._known)
+
+    def next_number(self) -> int:
+        """The number that the next write will get. That of a half-written version is not used again."""
+        return next((version.number for version in self.newest_first()), 0) + 1
+
+    def add(self, rows: DataFrame, kind: str, tag: str | None, *partition_by: str) -> Version:
+        """Write ``rows`` as the next version, in Parquet."""
+        number = self.next_number()
+        version = Version(number, kind, tag, _version_path(self._folder, number, kind, tag))
+        filesystem.make_folder(self._spark, self._mark(number))
+        rows.write.option(*_WRITE_SUCCESS_FILE).parquet(version.path, partitionBy=list(partition_by) or None)
+        self._known = [*(known for known in self._known if known.number < number), version]
+        return version
+
+    def _mark(self, number: int) -> str:
+        return f"{self._folder}/_started/{number}"
+
+
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:
     """All versions in a folder, oldest first, half-written ones included."""
     matches = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.child_names(spark, folder)))
@@ -63,16 +104,22 @@ def live_versions(spark: SparkSession, folder: str) -> list[Version]:
 
 
 def superseded_paths(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The versions in or below ``folder`` that a finished full version has replaced, for retention to clear.
+    """The versions in or below ``folder`` that have been replaced, and likewise partitions, for retention.
 
     Keep the ``_SUCCESS`` file of one that has a tag for as long as its input may be offered again.
     """
     live = live_versions(spark, folder)
-    for name in sorted(filesystem.child_names(spark, folder)):
+    for name in _visible_names(spark, folder):
         if not (match := _FOLDER_NAME.fullmatch(name)):
             yield from superseded_paths(spark, f"{folder}/{name}")
         elif live and int(match[1]) < live[0].number:
             yield f"{folder}/{name}"
+    compacted = set()
+    for version in reversed(live):
+        partitions = _visible_names(spark, version.path) if compacted or version.kind == COMPACT else []
+        yield from (f"{version.path}/{name}" for name in partitions if name in compacted)
+        if version.kind == COMPACT:
+            compacted.update(partitions)
 
 
 def current_paths(spark: SparkSession, path: str) -> list[str]:
@@ -89,23 +136,10 @@ def current_paths(spark: SparkSession, path: str) -> list[str]:
     return [version.path for version in live]
 
 
-def next_number(spark: SparkSession, folder: str) -> int:
-    """The number of the next version. That of a half-written one is not used again."""
-    return max((version.number for version in list_versions(spark, folder)), default=0) + 1
-
-
-def publish(
-    rows: DataFrame,
-    folder: str,
-    file_format: str = "parquet",
-    kind: str = FULL,
-    tag: str | None = None,
-    **options: str,
-) -> str:
-    """Write ``rows`` as the next version of ``folder`` and return the path of that version."""
-    path = _next_path(rows.sparkSession, folder, kind, tag)
-    writer = rows.write.format(file_format).options(**options)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+def publish(rows: DataFrame, folder: str, file_format: str = "parquet", **options: str) -> str:
+    """Replace the content of ``folder`` with ``rows``, and return the path of the new version."""
+    path = _next_path(rows.sparkSession, folder)
+    rows.write.format(file_format).options(**options).option(*_WRITE_SUCCESS_FILE).save(path)
     return path
 
 
@@ -117,10 +151,18 @@ def publish_csv(rows: DataFrame, folder: str) -> str:
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """The path of a full version that takes several writes. It counts once the block ends without error."""
-    path = _next_path(spark, folder, FULL, None)
+    path = _next_path(spark, folder)
     yield path
     filesystem.create_text_file(spark, f"{path}/_SUCCESS", "")
 
 
-def _next_path(spark: SparkSession, folder: str, kind: str, tag: str | None) -> str:
-    return f"{folder}/v{next_number(spark, folder):06d}-{kind}" + (f"-{tag}" if tag else "")
+def _visible_names(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(name for name in filesystem.child_names(spark, folder) if not filesystem.is_hidden(name))
+
+
+def _next_path(spark: SparkSession, folder: str) -> str:
+    return _version_path(folder, History(spark, folder).next_number(), FULL, None)
+
+
+def _version_path(folder: str, number: int, kind: str, tag: str | None) -> str:
+    return f"{folder}/v{number:06d}-{kind}" + (f"-{tag}" if tag else "")

@@ -3,13 +3,14 @@
 import posixpath
 import re
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.schemas import INPUT_TABLES
 from shelfrank.storage.filesystem import is_file
-from shelfrank.storage.scratch import short_lived_folder
+from shelfrank.storage.scratch import scratch_folder, scratch_scope
 from shelfrank.storage.tables import StoredTable
 
 # A large backlog is taken in over several batches, so that a stop loses little work.
@@ -23,6 +24,7 @@ _STATE_STORE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -60,17 +62,18 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run at an ``interval`` such as '1 minute', or else until all input so far has been taken in."""
-        for name, value in _STATE_STORE_DEFAULTS.items():
-            self.spark.conf.set(name, self.spark.conf.get(name, value))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.write_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
+        # A stream copies the session's settings as it starts, so they are changed for that moment only.
+        with _STARTING:
+            unchosen = [name for name in _STATE_STORE_DEFAULTS if self.spark.conf.get(name, None) is None]
+            try:
+                for name in unchosen:
+                    self.spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+                return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+            finally:
+                for name in unchosen:
+                    self.spark.conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all input so far, stop, and return the table."""
@@ -86,10 +89,11 @@ class MergeJob(StreamJob):
     """
 
     @abstractmethod
-    def merge(self, rows: DataFrame, tag: str, scratch: str) -> None:
-        """Merge one batch. ``tag`` names it, and ``scratch`` is a folder that lasts until the call ends."""
+    def merge(self, rows: DataFrame, tag: str) -> None:
+        """Merge one batch, which ``tag`` names. Scratch space that it takes is freed when the call ends."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with short_lived_folder(self.spark, "batch") as scratch:
-            batch.write.parquet(f"{scratch}/rows")
-            self.merge(self.spark.read.schema(batch.schema).parquet(f"{scratch}/rows"), f"batch-{batch_id}", scratch)
+        with scratch_scope(self.spark, "batch"):
+            path = f"{scratch_folder(self.spark, 'batch')}/rows"
+            batch.write.parquet(path)
+            self.merge(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")

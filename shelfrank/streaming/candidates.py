@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import ranking
-from shelfrank.operators.events import of_users_in
 from shelfrank.plans.training import Scorer
 from shelfrank.schemas import PAIR
 from shelfrank.storage.scratch import materialize
@@ -33,7 +32,7 @@ class CandidateScoring(MergeJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return ranking.matched_offers(stream)
 
-    def merge(self, rows: DataFrame, tag: str, scratch: str) -> None:
+    def merge(self, rows: DataFrame, tag: str) -> None:
         self.table.upsert(self.scorer.score(rows), tag)
 
 
@@ -51,16 +50,16 @@ class FusedTopTen(MergeJob):
         self.alpha = alpha
         pair_schema = "user_id string, item_id string, cf_score double, p_buy double"
         list_schema = "user_id string, rank int, item_id string, fused double"
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", pair_schema, PAIR)
+        self.pairs = KeyedTable(spark, f"{folder}/pairs", pair_schema, PAIR, looked_up_by=["user_id"])
         self.table = KeyedTable(spark, f"{folder}/table", list_schema, ["user_id", "rank"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def merge(self, rows: DataFrame, tag: str, scratch: str) -> None:
+    def merge(self, rows: DataFrame, tag: str) -> None:
         arrived = ranking.scored_offers(rows).withColumn("touched", F.lit(True))
-        stored = of_users_in(self.pairs.read(), rows).withColumn("touched", F.lit(False))
+        stored = self.pairs.lookup(rows).withColumn("touched", F.lit(False))
         largest = [F.max(name).alias(name) for name in ("cf_score", "p_buy", "touched")]
-        pairs = materialize(arrived.unionByName(stored).groupBy(*PAIR).agg(*largest), scratch)
+        pairs = materialize(arrived.unionByName(stored).groupBy(*PAIR).agg(*largest))
         self.pairs.upsert(pairs.where("touched"), tag)
         self.table.upsert(ranking.best_per_user(ranking.fuse(pairs, self.alpha), "fused"), tag)

@@ -32,7 +32,7 @@ class RatingIngest(MergeJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return films.check_ratings(stream)
 
-    def merge(self, rows: DataFrame, tag: str, scratch: str) -> None:
+    def merge(self, rows: DataFrame, tag: str) -> None:
         described = facts.attach_attributes(films.accepted_ratings(rows), self.users, self.movies)
         self.rejected.append(films.rejected_ratings(rows), tag)
         self.table.append(described.withColumns({**facts.shop_ids(), "label": facts.purchase_label()}), tag)
@@ -51,5 +51,5 @@ class PairCounts(MergeJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_scores(stream.select("line"))
 
-    def merge(self, rows: DataFrame, tag: str, scratch: str) -> None:
-        self.store.apply(rows, tag, scratch)
+    def merge(self, rows: DataFrame, tag: str) -> None:
+        self.store.apply(rows, tag)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shelfrank.operators import classifiers
@@ -11,7 +12,7 @@ from shelfrank.plans.training import Scorer
 from shelfrank.queries import features, holdouts, ingestion, inputs, models
 from shelfrank.sources.films import FilmLines
 from tests.brute_force import exact_auc
-from tests.builders import pairs_of, rows_of
+from tests.builders import lines_of, pairs_of, rows_of
 from tests.odd_tables import write_odd_tables
 
 
@@ -111,15 +112,25 @@ def test_one_label_or_none_gives_a_constant_model_that_can_be_saved(spark, data,
 
 def test_newcomers_are_scored_with_the_behaviour_of_their_peers(spark, tmp_path):
     data_dir = write_odd_tables(tmp_path)
-    fitted = newcomers.fit_on_ratings(*FilmLines.from_tables(spark, data_dir).parse()).model.stages[-1]
+    forest = newcomers.fit_on_ratings(*FilmLines.from_tables(spark, data_dir).parse()).model.stages[-1]
     rows = features.cold_user_recommendations(spark, data_dir).toPandas()
     rows = rows.merge(features.cold_user_features(spark, data_dir).toPandas())
     rows = rows.merge(ingestion.movie_figures(spark, data_dir).toPandas())
     item_side = [np.log1p(rows.price), np.log1p(rows.mean_rating), 20 * rows.mean_rating]
-    margin = np.column_stack([rows[USER_FEATURES], *item_side]) @ fitted.coefficients.toArray() + fitted.intercept
+    described = np.column_stack([rows[USER_FEATURES], *item_side])
+    chances = [forest.predictProbability(Vectors.dense(row))[1] for row in described]
 
     found = models.cold_user_scored_lists(spark, data_dir).toPandas().sort_values(["user_id", "rank"])
-    expected = dict(zip(zip(rows.user_id, rows.item_id), 1 / (1 + np.exp(-margin))))
+    expected = dict(zip(zip(rows.user_id, rows.item_id), chances))
     assert len(found) == len(expected) > 0
     assert found.set_index(["user_id", "item_id"]).p_buy.to_dict() == pytest.approx(expected)
     assert found.groupby("user_id").p_buy.is_monotonic_decreasing.all()
+
+
+def test_peer_groups_with_opposite_tastes_get_opposite_orders(spark):
+    stars = {"F": {"a": 5, "b": 1}, "M": {"a": 2, "b": 4}}
+    users = [f"{gender}{n}|30|{gender}|1|z" for gender in stars for n in range(41)]
+    ratings = [f"{group}{n} {film} {own[film]} 100" for group, own in stars.items() for n in range(40) for film in own]
+    parsed = FilmLines(*(lines_of(spark, lines) for lines in (ratings, users, ["a|A||||0|1", "b|B||||0|1"]))).parse()
+    lists = newcomers.rank_for_newcomers(newcomers.fit_on_ratings(*parsed), *parsed)
+    assert [row[:3] for row in rows_of(lists)] == [("F40", 1, "a"), ("F40", 2, "b"), ("M40", 1, "b"), ("M40", 2, "a")]

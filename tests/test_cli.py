@@ -23,7 +23,9 @@ def test_jobs_chain_through_their_files(spark, run, small_data, tmp_path):
     (raw / "ua.test").write_text("\n".join(lines[600:]))
 
     assert run("build-fact", raw, out) == 0
-    assert run("run-cf", out / "fact_csv", stages, "--stop-after-pairs") == 0
+    assert run("run-cf", out / "fact_csv", stages, "--stop-after-pairs", "--symmetric") == 1
+    assert run("run-cf", out / "fact_csv", stages, "--stop-after-pairs", "--basket-size", 500) == 0
+    assert '"basket_size": 500' in next(stages.glob("basket_cut/*/cut.json")).read_text()
     assert run("resume-cf", stages, "--text") == 0
     inputs = (out / "fact_csv", stages / "ratings_text", stages / "candidates_text")
     options = ("--fixed-split", "UA", "--split-keys", raw, "--coverage-depth", 3, "--save-scorer")

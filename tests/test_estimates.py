@@ -91,3 +91,19 @@ def test_similar_items_cope_with_huge_audiences_copies_and_a_user_of_everything(
     visits = [(str(user), item) for item, users in members.items() for user in [*users, "guest"]]
     log = pairs_of(spark, [*visits, *visits[:50], (None, "wide"), ("guest", None)])
     assert_finds_similar_items(rows_of(audiences.similar_items(log)), visits)
+
+
+@pytest.mark.parametrize("crawlers", [2, 5])
+def test_users_of_everything_leave_the_candidates_linear(spark, crawlers):
+    def visits(items):
+        rng = random.Random(items)
+        own = [rng.sample(range(5 * items), 12) for _ in range(items)]
+        own += [users[:8] + [-n - 1] for n, users in enumerate(own[:20])]
+        return [(str(user), str(item)) for item, users in enumerate(own) for user in [*users, *"abcde"[:crawlers]]]
+
+    small, large = (
+        audiences.candidate_pairs(audiences.audience_entries(pairs_of(spark, visits(items)))).count()
+        for items in (400, 800)
+    )
+    assert large < 2.2 * small < 2.2 * 400 * 20
+    assert_finds_similar_items(rows_of(audiences.similar_items(pairs_of(spark, visits(400)))), visits(400))

@@ -1,5 +1,6 @@
 """Whole experiments: their reports are recomputed from what they stored."""
 
+import random
 from dataclasses import replace
 
 import numpy as np
@@ -15,7 +16,7 @@ from shelfrank.session import concurrently
 from shelfrank.sources import films
 from shelfrank.sources.tables import read_table
 from tests.brute_force import exact_auc, greedy_list
-from tests.builders import rows_of
+from tests.builders import lines_of, rows_of
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 ALPHAS = [step / 10 for step in range(11)]
@@ -83,6 +84,7 @@ def test_the_report_agrees_with_the_stored_scores_and_lists(spark, small_data, r
 
 def test_the_report_and_all_breakdowns_are_written(result, output):
     text = (output / "report" / "v000001-full" / "report.txt").read_text()
+    assert "is held out" in text and "flatter the list metrics" in text and "run time:" in text
     assert "protocol: time_last" in text and f"model: {result.model}" in text
     users = result.lists.select("user_id").distinct().count()
     for name in ("hit_rate_by_activity", "hit_rate_by_dominant_category"):
@@ -154,6 +156,22 @@ def test_test_ratings_have_no_part_in_the_leak_free_lists(spark, small_data, tmp
     assert first.metrics["injected_rows"] == 0 < first.metrics["cf_coverage"]
 
 
+def test_random_ratings_validate_at_chance_and_leave_their_own_features_alone(spark):
+    def cutoff(last_stars):
+        rng = random.Random(3)
+        visits = [(user, rng.randrange(1500), rng.randint(1, 5), time) for user in range(800) for time in (1, 2, 3, 4)]
+        lines = [f"{user} {film} {last_stars(stars) if at == 4 else stars} {at}" for user, film, stars, at in visits]
+        files = films.FilmLines(*(lines_of(spark, each) for each in (lines, [], [])))
+        return leak_free.Cutoff.before_last(*files.parse())
+
+    def features_of(world):
+        return rows_of(world.training_data().profiles.add_features(world.held_out()).drop("label"))
+
+    world, flipped = cutoff(lambda stars: stars), cutoff(lambda stars: 6 - stars)
+    assert features_of(world) == features_of(flipped)
+    assert all(abs(auc - 0.5) < 0.06 for auc in world.choose_model().aucs.values())
+
+
 @pytest.mark.parametrize("query", [models.train_rank_evaluate, models.leak_free_experiment])
 def test_an_experiment_without_data_reports_zeros(spark, tmp_path, query):
     report = dict(rows_of(query(spark, write_empty_tables(tmp_path))))

@@ -1,39 +1,52 @@
-"""Latent factors: the pruned search against brute force, and the lists against held-out purchases."""
+"""Latent factors: the indexed search against brute force, and the lists against held-out purchases."""
 
 import numpy as np
 import pytest
 
-from shelfrank.operators import factors, popular, splits
+from shelfrank.operators import factor_search, factors, neighbors, popular, splits
 from shelfrank.operators.implicit import implicit_ratings
 from shelfrank.plans import item_cf
 from shelfrank.queries import collaborative, holdouts, inputs, quality
+from shelfrank.storage.scratch import materialize
 from tests.builders import frame, pairs_of, rows_of
 from tests.odd_tables import write_odd_tables
 
 RATINGS = "user_id string, item_id string, implicit bigint"
 
 
-def test_the_pruned_search_finds_what_scoring_everything_finds(spark, monkeypatch):
-    monkeypatch.setattr(factors, "USERS_PER_CREW", 10)
+def vectors(spark, kind, matrix):
+    return frame(spark, f"{kind}_id string, vector array<double>", [(str(n), row) for n, row in enumerate(matrix)])
+
+
+def test_every_list_is_filled_however_much_its_user_holds(spark):
     rng = np.random.default_rng(4)
-    users = {f"U{n}": rng.integers(-4, 5, 3).astype(float) for n in range(40)} | {"blank": np.zeros(3)}
-    items = {f"I{n}": rng.integers(-3, 4, 3) * 2.0 ** rng.integers(-5, 2) for n in range(150)} | {"": np.zeros(3)}
-    held = {user: set(rng.choice(list(items), rng.choice([0, 5, 148, 151]), replace=False).tolist()) for user in users}
-
-    expected = []
-    for user, taste in users.items():
-        ranked = sorted((-taste @ vector, item) for item, vector in items.items() if item not in held[user])
-        expected += [(user, rank, item, -score) for rank, (score, item) in enumerate(ranked[:5], 1)]
-
-    found = factors.best_unheld_items(
-        frame(spark, "user_id string, vector array<double>", users.items()),
-        frame(spark, "item_id string, vector array<double>", items.items()),
-        pairs_of(spark, [(user, item) for user, own in held.items() for item in own]),
-        k=5,
-        opening_size=6,
-        block_size=8,
+    users = np.r_[rng.integers(-4, 5, (40, 3)), np.zeros((1, 3))]
+    items = rng.integers(-3, 4, (151, 3)) * 2.0 ** rng.integers(-5, 2, (151, 1))
+    held = {(str(u), str(i)) for u in range(41) for i in rng.choice(151, [0, 5, 100, 148, 151][u % 5], replace=False)}
+    narrow = factor_search.SearchSettings(tastes=4, shortlist=8, probes=1)
+    found = factor_search.best_unheld_items(
+        vectors(spark, "user", users), vectors(spark, "item", items), pairs_of(spark, held), 5, narrow
     )
-    assert rows_of(found) == sorted(expected)
+    rows = rows_of(found)
+    for user in range(41):
+        own = [(-score, item) for owner, _, item, score in rows if owner == str(user)]
+        assert len(own) == [5, 5, 5, 3, 0][user % 5] and own == sorted(set(own))
+        assert all((str(user), item) not in held and -score == users[user] @ items[int(item)] for score, item in own)
+
+
+def test_products_per_user_stay_flat_and_recall_high_as_the_catalogue_grows(spark):
+    rng = np.random.default_rng(5)
+    users = rng.standard_normal((40, 16))[rng.integers(0, 40, 1000)] + 0.3 * rng.standard_normal((1000, 16))
+    products = []
+    for size in (3000, 30_000):
+        items = rng.standard_normal((size, 16)) * rng.lognormal(0, 0.5, (size, 1))
+        index = factor_search.TasteIndex.build(vectors(spark, "user", users), vectors(spark, "item", items))
+        ids = np.array(index.item_ids.to_pylist(), int)
+        probed = [ids[index.probed_items(user)] for user in users]
+        best = [np.argsort(-(items @ user))[:10] for user in users]
+        assert np.mean(list(map(np.isin, best, probed))) >= 0.95
+        products.append(np.mean([len(own) for own in probed]))
+    assert products[1] < 1.25 * products[0] < 400
 
 
 def test_factor_lists_are_complete_and_beat_popularity(spark, medium_data):
@@ -62,9 +75,11 @@ def test_the_comparison_counts_the_hits_of_each_source(spark, tmp_path):
     data_dir = write_odd_tables(tmp_path)
     train = inputs.train_rows(spark, data_dir)
     no_lists = frame(spark, "user_id string, item_id string, rank int", [])
+    nearest = neighbors.top_neighbors(item_cf.basket_similarity(train, None), symmetric=True)
+    one_way = materialize(nearest.where("item_id < neighbor_id"))
     sources = {
-        "item_cf": item_cf.unstaged_candidates(train, 10),
-        "item_cf_symmetric": item_cf.unstaged_candidates(train, 10, symmetric=True),
+        "item_cf": neighbors.neighbor_candidates(implicit_ratings(train), one_way),
+        "item_cf_symmetric": item_cf.whole_history_candidates(train, 10),
         "latent_factors": collaborative.latent_factor_candidates(spark, data_dir),
         "popular": popular.top_up(no_lists, train, implicit_ratings(train)),
     }

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from shelfrank.operators import baskets, facts
-from shelfrank.plans.incremental import FactStore, PairCountStore, RatingStore
+from shelfrank.plans.fact_refresh import FactStore
+from shelfrank.plans.incremental import PairCountStore, RatingStore
 from shelfrank.sources import datasets, films
 from tests.builders import frame, lines_of, rows_of
 
@@ -80,6 +81,21 @@ def test_a_refreshed_fact_table_equals_a_full_build(spark, tmp_path):
     assert rows_of(store.read()) == rows_of(datasets.read_fact(spark, tmp_path)) == rebuilt
 
 
+def test_changed_users_and_movies_reach_old_rows_also_after_a_stop(spark, tmp_path):
+    def parsed(ratings, users, movies):
+        return films.FilmLines(*(lines_of(spark, lines) for lines in (ratings, users, movies))).parse()
+
+    lines = ["1 10 4 100", "2 11 3 200", "3 10 4 300"]
+    store = FactStore(spark, tmp_path)
+    store.apply(*parsed(lines, ["1|30|M|2|z"], ["10|Ten||||0|1"]))
+    # A stop after the rows were committed, but before the sums of the users were.
+    next(tmp_path.glob("user_sums/*/_SUCCESS")).unlink()
+
+    later = parsed([*lines, "4 10 4 400"], ["1|31|F|2|z"], ["10|Ten||||0|1", "11|Eleven||||0|0|1"])
+    assert rows_of(store.apply(*later), "line_no", "change") == [(1, "update"), (2, "update"), (4, "insert")]
+    assert rows_of(store.read()) == rows_of(facts.build_fact(*later))
+
+
 def test_prices_halfway_between_cents_go_to_the_even_one(spark):
     lines = ["1 a 2"] + ["1 a 1"] * 79 + ["1 b 4"] + ["1 b 1"] * 79
     prices = facts.item_figures(films.parse_ratings(lines_of(spark, lines)))

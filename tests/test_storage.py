@@ -37,7 +37,8 @@ def test_a_half_written_version_neither_shows_nor_records_its_tag(spark, tmp_pat
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_upserts_behave_like_a_dictionary_across_compaction(spark, tmp_path, monkeypatch):
+def test_upserts_behave_like_a_dictionary_across_compaction(spark, tmp_path, monkeypatch, settings):
+    settings({tables.PARTITIONS_SETTING: "1"})
     monkeypatch.setattr(tables, "COMPACT_AFTER", 3)
     table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["name"]), {}
     steps = [{"a": 1, "b": 2, "z": 0}, {"a": 0, "c": 3}, {"a": 4, "c": 0}, {"b": None}, {}, {"b": 0, "d": 6}]
@@ -45,7 +46,7 @@ def test_upserts_behave_like_a_dictionary_across_compaction(spark, tmp_path, mon
         table.upsert(frame(spark, SCHEMA, step.items()), f"step-{number}", delete_when=F.col("amount") == 0)
         expected = {name: amount for name, amount in (expected | step).items() if amount != 0}
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(versions.live_versions(spark, tmp_path)) == 3
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"v000005-compact", "v000007-upsert-step-5"}
     table.upsert(frame(spark, SCHEMA, [("a", 9)]), "step-1")
     assert rows_of(table.read()) == sorted(expected.items())
 
@@ -73,3 +74,40 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_lookup_reads_and_a_compaction_rewrites_only_touched_partitions(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    KeyedTable(spark, tmp_path, SCHEMA, ["name"]).replace(frame(spark, SCHEMA, [(str(n), n) for n in range(200)]))
+    settings({tables.PARTITIONS_SETTING: "3"})
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["name"])
+    for amount in (-1, -2):
+        table.upsert(frame(spark, SCHEMA, [("7", amount)]))
+
+    found = table.lookup(frame(spark, "name string", [("7",)]))
+    (rewritten,) = tmp_path.glob("*-compact/part_of_8=*")
+    assert rows_of(found) == [("7", -2)] and all(str(rewritten) in path for path in found.inputFiles())
+    assert rows_of(table.read()) == sorted((str(n), -2 if n == 7 else n) for n in range(200))
+    assert [os.path.basename(path) for path in versions.superseded_paths(spark, tmp_path)] == [rewritten.name] * 3
+
+
+def test_a_writer_lists_its_history_only_after_another_has_written(spark, tmp_path, monkeypatch):
+    table, other = (KeyedTable(spark, tmp_path, SCHEMA, ["name"]) for _ in range(2))
+    table.upsert(frame(spark, SCHEMA, [("a", 1)]), "first")
+    listings, list_versions = [], versions.list_versions
+    monkeypatch.setattr(versions, "list_versions", lambda *given: listings.append(given) or list_versions(*given))
+    table.upsert(frame(spark, SCHEMA, [("a", 2)]), "second")
+    assert rows_of(table.read()) == [("a", 2)] and not listings
+    other.upsert(frame(spark, SCHEMA, [("a", 3)]), "third")
+    assert rows_of(table.read()) == [("a", 3)]
+
+
+def test_scopes_and_loops_free_their_scratch_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    with scratch.scratch_scope(spark, "job"):
+        scratch.materialize_all(spark.range(5), spark.range(6))
+    assert not list(tmp_path.iterdir())
+    passes, state = scratch.Passes(), spark.range(5)
+    for _ in range(3):
+        state = passes.store(state.selectExpr("id + 1 AS id"))
+    assert rows_of(state)[0] == (3,) and len(list(tmp_path.iterdir())) == 1
