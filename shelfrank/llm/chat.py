@@ -84,7 +84,8 @@ def prefix_trees(
         F.col("turns.text").alias("texts"),
         F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])).alias("path"),
     )
-    in_order = conversations.repartitionByRange(task_count(rows), "path", "conv_id").sortWithinPartitions("path", "conv_id")
+    order = ("path", "conv_id")
+    in_order = conversations.repartitionByRange(task_count(rows), *order).sortWithinPartitions(*order)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     return corpus.map_batches(in_order, partial(_format, shared, trained_role, tree_tokens, tree_conversations), _TREES)
 

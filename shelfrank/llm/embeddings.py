@@ -55,7 +55,7 @@ def near_duplicate_vectors(
     )
     comparable = rows.where(F.isnotnull("scope")).drop("vector")
     members = materialize(join_lookup(comparable, tiles.with_root(counted, links), _CONTENT).drop(*_CONTENT, "node"))
-    alone = rows.where(F.isnull("scope")).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
+    alone = rows.where(F.isnull("scope")).selectExpr("vec_id", "0 AS n_links", "vec_id AS component_id")
     return tiles.with_component_id(members, "vec_id").unionByName(alone).select(
         "vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
@@ -74,7 +74,8 @@ def _search(nodes: DataFrame, min_cosine: float, code: ProductCode, strip_size:
     decoded = corpus.map_portions(dealt, partial(_decode, code, min_cosine), schema, "vector", _PORTION_VALUES)
     decoded = materialize(decoded)
 
-    entries = tiles.into_tiles(decoded.select("node", "scope", F.explode("filters").alias("filter")), _BUCKET, strip_size)
+    passed = decoded.select("node", "scope", F.explode("filters").alias("filter"))
+    entries = tiles.into_tiles(passed, _BUCKET, strip_size)
     filled = entries.join(decoded.drop("scope"), "node")
     return tiles.map_tiles(filled, _BUCKET, partial(_verify, min_cosine), "node bigint, partners bigint, root bigint")
 

@@ -76,7 +76,8 @@ def identify_languages(documents: DataFrame, references: Mapping[str, bytes]) ->
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(sorted(references.items())))
     schema = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
-    return corpus.map_portions(documents.select(corpus.doc_id(), corpus.whole_text()), partial(_identify, shared), schema)
+    texts = documents.select(corpus.doc_id(), corpus.whole_text())
+    return corpus.map_portions(texts, partial(_identify, shared), schema)
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

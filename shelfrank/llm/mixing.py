@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import floor_divide
 from shelfrank.llm import corpus
-from shelfrank.operators.grouping import join_lookup, task_count
+from shelfrank.operators.grouping import task_count
 from shelfrank.storage.scratch import materialize
 
 MAX_REPEATS = 3
@@ -176,7 +176,8 @@ class Mix:
             row_start = F.pmod(F.col("start") - F.col("origin"), ring) + lap * ring
             position = F.greatest(row_start, F.lit(0))
             words = F.least(row_start + F.col("size"), read) - position
-            return F.struct(position.alias("position"), (position - row_start).alias("first_word"), words.alias("words"))
+            first_word = position - row_start
+            return F.struct(position.alias("position"), first_word.alias("first_word"), words.alias("words"))
 
         return F.filter(F.transform(F.sequence(F.lit(-1), floor_divide(read, ring)), draw), lambda d: d["words"] > 0)
 

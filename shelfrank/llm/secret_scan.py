@@ -52,7 +52,12 @@ class CharacterClass:
 
 
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Shape(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        value_group=2,
+        min_length=12,
+    ),
     Shape("access", r"AKIA[A-Z0-9]{14,}"),
     Shape("hex", r"[0-9a-f]{16,}"),
 )
@@ -86,7 +91,8 @@ def find_secrets(
     A null or empty text has no spans. Ids are only handed through, so they may repeat or be null.
     """
     texts = documents.select(corpus.doc_id(), corpus.whole_text())
-    return texts.select("doc_id", evaluated_once(secret_spans(F.col("text"), shapes, classes, allow_list)).alias("spans"))
+    spans = secret_spans(F.col("text"), shapes, classes, allow_list)
+    return texts.select("doc_id", evaluated_once(spans).alias("spans"))
 
 
 def redact_secrets(
@@ -134,13 +140,16 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         entering, leaving = step["entering"], step["leaving"]
         lost = F.coalesce(F.get(gain, F.get(before["counts"], leaving) - 1), F.lit(0))
         mass = before["mass"] - lost + gain[before["counts"][entering] - (entering == leaving).cast("int")]
-        counts = F.transform(before["counts"], lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int"))
+        counts = F.transform(
+            before["counts"], lambda count, at: count + (at == entering).cast("int") - (at == leaving).cast("int")
+        )
         # Until a character leaves, the window is still filling, and only its latest state counts.
         return state(counts, mass, F.when(leaving < 0, mass).otherwise(F.least(before["least"], mass)))
 
     def steps(symbols: Column) -> Column:
         def step(symbol: Column, at: Column) -> Column:
-            return F.struct(symbol.alias("entering"), F.coalesce(F.get(symbols, at - window), F.lit(-1)).alias("leaving"))
+            leaving = F.coalesce(F.get(symbols, at - window), F.lit(-1))
+            return F.struct(symbol.alias("entering"), leaving.alias("leaving"))
 
         return F.transform(symbols, step)
 
@@ -156,7 +165,10 @@ def _shape_spans(text: Column, rule: int, shape: Shape) -> Column:
             return F.length(match)
         return F.length(F.call_function("regexp_extract", match, F.lit(shape.pattern), F.lit(shape.value_group)))
 
-    return _spans(text, shape.pattern, rule, shape.kind, lambda match: value_length(match) >= shape.min_length, value_length)
+    def is_secret(match: Column) -> Column:
+        return value_length(match) >= shape.min_length
+
+    return _spans(text, shape.pattern, rule, shape.kind, is_secret, value_length)
 
 
 def _entropy_spans(text: Column, rule: int, characters: CharacterClass, allow_list: Sequence[str]) -> Column:

@@ -145,7 +145,8 @@ def tf_idf(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
 
 
 def _draw_examples(texts: DataFrame, labelled: DataFrame, max_examples: int) -> DataFrame:
-    present = labelled.join(texts.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("lot", F.xxhash64("doc_id"))
+    with_lots = labelled.withColumn("lot", F.xxhash64("doc_id"))
+    present = with_lots.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     toxic, clean = (present.where(side).orderBy("lot").limit(max_examples // 2) for side in ("toxic", "not toxic"))
     drawn = top_k(texts.join(F.broadcast(toxic.union(clean)), "doc_id"), ["doc_id"], [F.xxhash64("text")], 1)
     keyed = drawn.withColumn("text_key", F.xxhash64("text"))
@@ -173,7 +174,8 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     evidence = 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(all_clean)))
     rates = toxic / all_toxic, clean / all_clean
-    telling = totals.where((evidence >= settings.min_evidence) & (F.greatest(*rates) >= settings.min_lift * F.least(*rates)))
+    is_lopsided = F.greatest(*rates) >= settings.min_lift * F.least(*rates)
+    telling = totals.where((evidence >= settings.min_evidence) & is_lopsided)
     best = telling.orderBy(evidence.desc(), "term").limit(settings.max_terms)
     return pa.array([row["term"] for row in best.collect()], pa.string())
 
@@ -218,7 +220,8 @@ def _index_examples(counted: pa.Table, terms: pa.Array, idf: np.ndarray, neighbo
     vectors, toxic = _stored_vectors(examples, idf), examples["toxic"].to_numpy(zero_copy_only=False)
     lone = toxic[vectors.lengths == 0]
     index = BlockMaxIndex.of(vectors, len(terms))
-    return ToxicityModel(terms, idf, index, examples["doc_id"].to_numpy(), toxic, neighbors, (lone.sum() + 1) / (len(lone) + 2))
+    lone_vote = (lone.sum() + 1) / (len(lone) + 2)
+    return ToxicityModel(terms, idf, index, examples["doc_id"].to_numpy(), toxic, neighbors, lone_vote)
 
 
 def _calibrate(model: ToxicityModel, counted: DataFrame, toxic_share: float | None) -> ToxicityModel:
@@ -226,7 +229,8 @@ def _calibrate(model: ToxicityModel, counted: DataFrame, toxic_share: float | No
     if not model.toxic.any() or model.toxic.all():
         return replace(model, intercept=np.inf if model.toxic.any() else -np.inf)
     shared = counted.sparkSession.sparkContext.broadcast(model)
-    voted = corpus.map_batches(spread(counted, "doc_id"), partial(_votes_of_others, shared), "vote double, toxic boolean")
+    vote = partial(_votes_of_others, shared)
+    voted = corpus.map_batches(spread(counted, "doc_id"), vote, "vote double, toxic boolean")
     table = voted.toArrow().sort_by([("vote", "ascending"), ("toxic", "ascending")])
     toxic = table["toxic"].to_numpy()
     positives, negatives = toxic.sum(), (~toxic).sum()

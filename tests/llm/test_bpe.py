@@ -24,7 +24,8 @@ def test_splitting_and_merging_equal_the_library(vocabulary, library_ids):
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.text("aab e'st \n\t\x1c\x85  ﻿01²½.!é中😀") | st.text(st.characters(max_codepoint=0x7FF)))
     def check(text):
-        assert [token for word in vocabulary.split(text) for token in vocabulary.merge(word.encode())] == library_ids(text)
+        ids = [token for word in vocabulary.split(text) for token in vocabulary.merge(word.encode())]
+        assert ids == library_ids(text)
 
     check()
 

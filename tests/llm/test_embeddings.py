@@ -79,5 +79,5 @@ def test_an_empty_table(spark):
 
 def test_the_report_has_a_row_for_each_vector(spark, small_data):
     report = queries.embedding_groups(spark, small_data)
-    assert report.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert report.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     assert report.count() == spark.read.parquet(f"{small_data}/embeddings.parquet").count()

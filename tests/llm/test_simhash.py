@@ -47,7 +47,7 @@ def test_any_matching_positions_include_a_shard(matches, width):
     assert all(any(set(shard) <= set(case) for shard in shards) for case in combinations(range(8), matches))
 
 
-@pytest.mark.parametrize(("distance", "strip_size", "shard_bytes"), [(4, 512, None), (4, 8, 3), (7, 64, None), (1, 8, 2)])
+@pytest.mark.parametrize("distance, strip_size, shard_bytes", [(4, 512, None), (4, 8, 3), (7, 64, None), (1, 8, 2)])
 def test_links_connect_what_all_pairs_would(spark, distance, strip_size, shard_bytes):
     draw = random.Random(distance)
     values = [draw.getrandbits(64) for _ in range(150)] + [0]
@@ -64,14 +64,16 @@ def test_links_connect_what_all_pairs_would(spark, distance, strip_size, shard_b
 def test_groups_of_odd_rows(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     groups = simhash.near_duplicate_groups(documents(spark, planted_rows())).collect()
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups) == brute_force(planted_rows())
+    found = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups)
+    assert found == brute_force(planted_rows())
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     frame = documents(spark, planted_rows())
     left = simhash.drop_near_duplicates(frame)
     assert left.dtypes == frame.dtypes
-    assert Counter(row.doc_id for row in left.collect()) == Counter([3, 40, 41, 1000, *range(1004, 1008), 1020, 1020, None])
+    expected = [3, 40, 41, 1000, *range(1004, 1008), 1020, 1020, None]
+    assert Counter(row.doc_id for row in left.collect()) == Counter(expected)
 
 
 def test_an_empty_table(spark):

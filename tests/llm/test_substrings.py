@@ -32,7 +32,7 @@ def brute_force(rows, window):
 
 def found(frame, **options):
     return Counter(
-        (row.doc_id, row.n_words, row.n_removed, tuple(at for span in row.removed for at in range(*span)), row.kept_text)
+        (*row[:3], tuple(at for span in row.removed for at in range(*span)), row.kept_text)
         for row in substrings.remove_repeated_passages(frame, **options).collect()
     )
 

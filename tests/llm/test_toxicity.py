@@ -6,6 +6,7 @@ import pytest
 
 from shelfrank.llm import queries, toxicity
 from shelfrank.llm.block_max import BlockMaxIndex, SparseVectors
+from tests.builders import arrow_table
 from tests.llm.corpora import documents, odd_rows, prose
 
 
@@ -15,7 +16,7 @@ def sparse(matrix):
 
 
 def labels(spark, rows):
-    table = pa.table({"doc_id": pa.array([row[0] for row in rows], pa.int64()), "toxic": pa.array([row[1] for row in rows], pa.int32())})
+    table = arrow_table("doc_id bigint, toxic int", rows)
     return spark.createDataFrame(table).selectExpr("*", "'extra' AS text")
 
 
