@@ -5,7 +5,8 @@ side by side, and their few remaining steps again and again until one task has s
 numbers, so the fit is exact, and nothing is binned or brought to the driver.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,15 @@ _STEP_SCHEMA = "p_low double, p_high double, pairs bigint, purchases bigint"
 _RANGES_PER_MERGE = 32
 
 
+class Step(NamedTuple):
+    """A range of scores, with the number of rows in it and of the positive ones among them."""
+
+    low: float
+    high: float
+    rows: int
+    positives: int
+
+
 def fit_correction(rows: DataFrame) -> DataFrame:
     """The ranges of ``p_buy`` over which the correction is constant, with their share of ``label`` 1."""
     counts = rows.groupBy("p_buy").agg(F.count("*").alias("pairs"), F.count_if(F.col("label") == 1).alias("purchases"))
@@ -30,7 +40,7 @@ def fit_correction(rows: DataFrame) -> DataFrame:
     while ranges > 1:
         ranges = -(-ranges // _RANGES_PER_MERGE)
         in_order = steps.repartitionByRange(ranges, "p_low").sortWithinPartitions("p_low")
-        steps = passes.store(in_order.mapInArrow(_pool_violators, _STEP_SCHEMA))
+        steps = passes.store(in_order.mapInArrow(_pool_range, _STEP_SCHEMA))
     return steps.withColumn("calibrated", F.col("purchases") / F.col("pairs"))
 
 
@@ -48,15 +58,18 @@ def apply_correction(rows: DataFrame, correction: DataFrame) -> DataFrame:
     return found.select(*rows.columns, "calibrated")
 
 
-def _pool_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each step with those before it until their shares of purchases rise."""
-    pooled, names = [], []
-    for batch in batches:
-        names = batch.column_names
-        for low, high, pairs, purchases in zip(*batch.to_pydict().values()):
-            while pooled and pooled[-1][3] * pairs >= purchases * pooled[-1][2]:
-                low, _, earlier_pairs, earlier_purchases = pooled.pop()
-                pairs, purchases = pairs + earlier_pairs, purchases + earlier_purchases
-            pooled.append((low, high, pairs, purchases))
+def pool_violators(steps: Iterable[Step]) -> list[Step]:
+    """Merge each of some ascending steps with those before it until their shares of positives rise."""
+    pooled: list[Step] = []
+    for step in steps:
+        while pooled and pooled[-1].positives * step.rows >= step.positives * pooled[-1].rows:
+            earlier = pooled.pop()
+            step = Step(earlier.low, step.high, earlier.rows + step.rows, earlier.positives + step.positives)
+        pooled.append(step)
+    return pooled
+
+
+def _pool_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pooled = pool_violators(Step(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
     if pooled:
-        yield pa.record_batch([list(column) for column in zip(*pooled)], names)
+        yield pa.record_batch([list(column) for column in zip(*pooled)], ["p_low", "p_high", "pairs", "purchases"])

@@ -22,6 +22,9 @@ _ITEM_COLUMNS = ["price", "category", "title_length"]
 
 _SUMS = ["rating_count", "stars", "first_ts"]
 
+# The columns of the table from which a rating can be told again.
+_NARROW_SCHEMA = "line_no bigint, user_key string, item_key string, like_num int, event_ts bigint"
+
 
 class FactStore:
     """The fact table, and beside it running sums for each user and item with what the table shows of them.
@@ -34,6 +37,7 @@ class FactStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.table = KeyedTable(spark, folder, f"{FACT_SCHEMA}, user_key string, item_key string", ["line_no"])
+        self._narrow = KeyedTable(spark, folder, _NARROW_SCHEMA, ["line_no"])
         self._users = _sum_table(spark, f"{folder}/user_sums", "user_id", _USER_COLUMNS)
         self._items = _sum_table(spark, f"{folder}/item_sums", "item_id", _ITEM_COLUMNS)
 
@@ -60,7 +64,7 @@ class FactStore:
         self._catch_up_sums()
         result_folder = scratch_folder(self.spark, "fact-changes")
         with scratch_scope(self.spark, "fact-refresh"):
-            new = materialize(ratings.join(self.table.lookup(ratings), "line_no", "left_anti"))
+            new = materialize(ratings.join(self._narrow.lookup(ratings), "line_no", "left_anti"))
             per_user, per_item = materialize_all(
                 _compared(facts.describe_users(_added(self._users, new), users), self._users, _USER_COLUMNS),
                 _compared(facts.describe_items(_added(self._items, new), movies), self._items, _ITEM_COLUMNS),
@@ -81,13 +85,9 @@ class FactStore:
                 )
         return changes
 
-    def _stored_ratings(self) -> DataFrame:
-        as_written = {"user_id": F.col("user_key"), "item_id": F.col("item_key"), "rating": F.col("like_num")}
-        return self.table.read().withColumns(as_written)
-
     def _outdated(self, per_user: DataFrame, per_item: DataFrame) -> DataFrame:
         """The stored ratings whose user or item looks different now."""
-        rows = narrow = self._stored_ratings().select("line_no", "user_id", "item_id", "rating", "event_ts")
+        rows = narrow = _as_ratings(self._narrow).select("line_no", "user_id", "item_id", "rating", "event_ts")
         for key, compared in (("user_id", per_user), ("item_id", per_item)):
             moved = materialize(compared.where("looks_different").select(key, F.lit(True).alias(f"by_{key}")))
             rows = join_lookup(rows, moved, [key])
@@ -98,7 +98,7 @@ class FactStore:
         tag = self.table.last_tag()
         for sums, shown in ((self._users, _USER_COLUMNS), (self._items, _ITEM_COLUMNS)):
             if sums.last_tag() != tag:
-                sums.replace(facts.rating_sums(self._stored_ratings(), *sums.key, *shown), tag)
+                sums.replace(facts.rating_sums(_as_ratings(self.table), *sums.key, *shown), tag)
 
 
 def _sum_table(spark: SparkSession, folder: str, key: str, shown: Sequence[str]) -> KeyedTable:
@@ -106,6 +106,11 @@ def _sum_table(spark: SparkSession, folder: str, key: str, shown: Sequence[str])
     return KeyedTable(spark, folder, ddl(columns), [key])
 
 
+def _as_ratings(table: KeyedTable) -> DataFrame:
+    as_written = {"user_id": F.col("user_key"), "item_id": F.col("item_key"), "rating": F.col("like_num")}
+    return table.read().withColumns(as_written)
+
+
 def _added(sums: KeyedTable, ratings: DataFrame) -> DataFrame:
     both = sums.read().select(*sums.key, *_SUMS).unionByName(facts.rating_sums(ratings, *sums.key))
     totals = (F.sum("rating_count"), F.sum("stars"), F.min("first_ts"))

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +151,7 @@ class KeyedTable(StoredTable):
             self._partition_count = int(found[0][1])
         return {int(match[2]): f"{version.path}/{match[0]}" for match in found}
 
-    def _merged(self, partitions: Iterable[list[str]]) -> DataFrame:
+    def _merged(self, partitions: Collection[list[str]]) -> DataFrame:
         """Whole partitions. The oldest folder of each is as a rule the largest, and is only filtered."""
         oldest = self._scan_with_marks([folders[-1] for folders in partitions])
         changes = self._scan_with_marks([folder for folders in partitions for folder in folders[:-1]])
