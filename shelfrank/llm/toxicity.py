@@ -1,15 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts are TF-IDF vectors. A block-max inverted index of the examples finds those with the exactly highest cosine,
-which vote by closeness. Platt scaling of leave-one-out votes turns a vote into a probability, and the neighbours
-are returned as evidence.
+which vote by closeness. An isotonic fit to leave-one-out votes turns a vote into a probability, and the
+neighbours are returned as evidence.
 
 A few words make a text toxic, and in a vector of all its words they drown in its topic. The vectors are
 therefore taken over the terms that depend on the label (Yang and Pedersen, 1997). Terms are lower-case words
 and their stems, so that unseen inflections count. Document frequencies are counted over the whole corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm import arrays, corpus
 from shelfrank.llm.block_max import BlockMaxIndex, SparseVectors
 from shelfrank.llm.words import Words
+from shelfrank.operators.calibration import Step, pool_violators
 from shelfrank.operators.grouping import spread, top_k
 from shelfrank.storage.scratch import materialize, scratch_scope
 
@@ -69,8 +70,8 @@ class ToxicityModel:
     toxic: np.ndarray
     neighbors: int
     lone_vote: float
-    slope: float = 0.0
-    intercept: float = 0.0
+    calibrated_votes: Sequence[float] = (0.0,)
+    calibrated_chances: Sequence[float] = (0.0,)
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The distance-weighted share of toxic votes."""
@@ -79,7 +80,7 @@ class ToxicityModel:
 
     def probability(self, votes: np.ndarray) -> np.ndarray:
         """The calibrated chance that texts with these votes are toxic."""
-        return _logistic(self.slope * votes + self.intercept)
+        return np.interp(votes, self.calibrated_votes, self.calibrated_chances)
 
 
 def fit_toxicity(
@@ -225,24 +226,21 @@ def _index_examples(counted: pa.Table, terms: pa.Array, idf: np.ndarray, neighbo
 
 
 def _calibrate(model: ToxicityModel, counted: DataFrame, toxic_share: float | None) -> ToxicityModel:
-    """Fit Platt's sigmoid to each example's vote without itself, and move it from the sample's prior to the true."""
+    """Fit rising chances to each example's vote without itself, and move them from the sample's prior to the true."""
     if not model.toxic.any() or model.toxic.all():
-        return replace(model, intercept=np.inf if model.toxic.any() else -np.inf)
-    shared = counted.sparkSession.sparkContext.broadcast(model)
-    vote = partial(_votes_of_others, shared)
-    voted = corpus.map_batches(spread(counted, "doc_id"), vote, "vote double, toxic boolean")
-    table = voted.toArrow().sort_by([("vote", "ascending"), ("toxic", "ascending")])
-    toxic = table["toxic"].to_numpy()
-    positives, negatives = toxic.sum(), (~toxic).sum()
-    targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-
-    inputs, line = np.c_[table["vote"].to_numpy(), np.ones(len(toxic))], np.zeros(2)
-    for _ in range(50):
-        fitted = _logistic(inputs @ line)
-        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
-        line += np.linalg.solve(curvature, inputs.T @ (targets - fitted))
-    prior_shift = np.log(toxic_share / (1 - toxic_share) * negatives / positives)
-    return replace(model, slope=line[0], intercept=line[1] + prior_shift)
+        return replace(model, calibrated_chances=[float(model.toxic.any())])
+    vote = partial(_votes_of_others, counted.sparkSession.sparkContext.broadcast(model))
+    voted = corpus.map_batches(spread(counted, "doc_id"), vote, "vote double, toxic boolean").toArrow()
+    votes, slots = np.unique(voted["vote"].to_numpy(), return_inverse=True)
+    tallies = np.bincount(slots), np.bincount(slots, voted["toxic"].to_numpy())
+    low, high, rows, positives = np.array(pool_violators(map(Step, votes, votes, *tallies))).T
+
+    # One imagined example of each label, spread over all steps, keeps a chance from being exactly 0 or 1.
+    doubt = rows / rows.sum()
+    for_toxic = (positives + doubt) / positives.sum() * toxic_share
+    for_clean = (rows - positives + doubt) / (rows - positives).sum() * (1 - toxic_share)
+    chances = for_toxic / (for_toxic + for_clean)
+    return replace(model, calibrated_votes=np.c_[low, high].ravel(), calibrated_chances=chances.repeat(2))
 
 
 def _votes_of_others(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
@@ -268,7 +266,3 @@ def _score(shared: Broadcast, batch: pa.RecordBatch) -> corpus.Columns:
         "terms": arrays.as_lists(model.terms.take(vectors.terms), vectors.lengths),
         "neighbors": arrays.as_lists(evidence, np.array([len(found) for found, _ in nearest])),
     }
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
