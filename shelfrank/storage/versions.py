@@ -53,8 +53,8 @@ class Version:
 class History:
     """The versions of a folder for a job that writes it again and again, without listing it each time.
 
-    Every write leaves its number in ``_started``. The folder is listed anew only when that shows a number
-    beyond those known.
+    Every write after the first leaves its number in ``_started``. The folder is listed anew only when that shows
+    a number beyond those known.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -76,7 +76,8 @@ class History:
         """Write ``rows`` as the next version, in Parquet."""
         number = self.next_number()
         version = Version(number, kind, tag, _version_path(self._folder, number, kind, tag))
-        filesystem.make_folder(self._spark, self._mark(number))
+        if self._known:
+            filesystem.make_folder(self._spark, self._mark(number))
         rows.write.option(*_WRITE_SUCCESS_FILE).parquet(version.path, partitionBy=list(partition_by) or None)
         self._known = [*(known for known in self._known if known.number < number), version]
         return version
