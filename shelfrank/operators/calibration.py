@@ -2,7 +2,7 @@
 
 Adjacent violators may be pooled in any order with the same result. Ranges of the probability are therefore pooled
 side by side, and their few remaining steps again and again until one task has seen them all. Counts stay whole
-numbers, so the fit is exact, and nothing is binned or brought to the driver.
+numbers, so the fit is exact, and nothing is binned or collected.
 """
 
 from collections.abc import Iterable, Iterator

@@ -16,7 +16,7 @@ from shelfrank.storage.tables import StoredTable
 
 REJECTED_RATING_SCHEMA = "line_no bigint, line string, reason string"
 
-# The names of this many files pass through the driver at a time.
+# The names of this many files are collected at a time.
 FILES_PER_LOAD = 10_000
 
 
