@@ -7,7 +7,7 @@ source an integer quota per shard, and every run of shards from the first is its
 its seats with consecutive blocks from a seeded one on. No word is thus repeated before all have been taken, and
 at most two documents of a source are taken in part.
 
-The driver holds one row per source. Documents are placed on their rings by sums over ranges of the shuffle.
+Only one row per source is collected. Documents are placed on their rings by sums over ranges of the shuffle.
 """
 
 from collections.abc import Iterator, Mapping
