@@ -45,11 +45,15 @@ _PORTION_TOKENS = 256 << 10
 _SEPARATOR = b"\xff"
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """The token ``ids`` of each row's whole text, with its ``doc_id``. No special tokens are recognised.
 
     A null or empty text has no ids. Ids of documents are only handed through, so they may repeat or be null.
     A text longer than ``block_bytes`` makes a larger block.
+
+    With ``round_trip`` the result is as if passed through ``decode``, but a task needs one Python worker, not two.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     tasks = task_count(documents)
@@ -62,7 +66,14 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOC
     returned = merged.groupBy("shelf").agg(F.collect_list(F.struct("block", "task", "id_counts", "ids")).alias("all"))
     own_parcels = F.sort_array(F.filter("all", lambda parcel: parcel["block"] == F.col("block")))
     answered = blocks.join(returned, "shelf", "left").withColumn("parcels", own_parcels).drop("all")
-    return corpus.map_batches(answered, _reassemble, _ENCODED)
+    if not round_trip:
+        return corpus.map_batches(answered, _reassemble, _ENCODED)
+    table = documents.sparkSession.sparkContext.broadcast(vocabulary.token_table())
+
+    def reassemble_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
+        return (rows | {"decoded": _join_token_bytes(rows["ids"], table.value)} for rows in _reassemble(batches))
+
+    return corpus.map_batches(answered, reassemble_and_decode, f"{_ENCODED}, decoded binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -75,19 +86,21 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ship_library(encoded.sparkSession)
     table = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_table())
 
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = table.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table.value))))
-        return pc.if_else(lists.is_valid(), arrays.joined(tokens, arrays.sizes_of(lists)), None)
-
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
-        parts = [spell(lists[part]) for part in arrays.portions(arrays.sizes_of(lists), _PORTION_TOKENS)]
+        portions = arrays.portions(arrays.sizes_of(lists), _PORTION_TOKENS)
+        parts = [_join_token_bytes(lists[portion], table.value) for portion in portions]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     return encoded.withColumn("decoded", token_bytes("ids"))
 
 
+def _join_token_bytes(lists: pa.Array, token_table: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = token_table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_table))))
+    return pc.if_else(lists.is_valid(), arrays.joined(tokens, arrays.sizes_of(lists)), None)
+
+
 def _explode(
     vocabulary: Broadcast, tasks: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[corpus.Columns]:
@@ -157,10 +170,11 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
 
 
 def _reassemble_block(block: dict) -> Iterator[corpus.Columns]:
-    id_counts, ids = (
-        np.concatenate([np.empty(0, np.int64), *(arrays.unpack_integers(each[name]) for each in block["parcels"] or ())])
-        for name in ("id_counts", "ids")
-    )
+    def answered(name: str) -> np.ndarray:
+        parts = (arrays.unpack_integers(parcel[name]) for parcel in block["parcels"] or ())
+        return np.concatenate([np.empty(0, np.int64), *parts])
+
+    id_counts, ids = answered("id_counts"), answered("ids")
     by_slot = arrays.as_lists(ids.astype(np.int32), id_counts).take(np.argsort(arrays.unpack_integers(block["slots"])))
     word_counts, positions = arrays.unpack_integers(block["word_counts"]), arrays.unpack_integers(block["positions"])
     bounds = arrays.offsets(word_counts)

@@ -90,7 +90,7 @@ def standard_mix(documents: DataFrame) -> mixing.Mix:
 
 def tokens_with_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode each row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and the ``ids``."""
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.encode(documents, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
