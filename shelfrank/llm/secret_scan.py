@@ -124,12 +124,14 @@ def secret_spans(
     return F.sort_array(F.concat(F.array().cast(_SPANS), *found))
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters of a string that long.
 
     With counts c, the entropy is log2(window) - sum(c * log2(c)) / window. A step changes two of the counts, and
-    the sum by two tabulated differences.
+    the sum by two tabulated differences. Counting stops at the first window with more than ``enough`` bits, which
+    spares most of the work on a long blob.
     """
+    low_enough = (math.log2(window) - enough) * window * _UNITS_PER_BIT
     masses = [round(count * math.log2(count or 1) * _UNITS_PER_BIT) for count in range(window + 1)]
     gain = F.lit([more - less for less, more in zip(masses, masses[1:])]).cast("array<bigint>")
 
@@ -144,7 +146,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
             before["counts"], lambda count, at: count + (at == entering).cast("int") - (at == leaving).cast("int")
         )
         # Until a character leaves, the window is still filling, and only its latest state counts.
-        return state(counts, mass, F.when(leaving < 0, mass).otherwise(F.least(before["least"], mass)))
+        after = state(counts, mass, F.when(leaving < 0, mass).otherwise(F.least(before["least"], mass)))
+        return F.when((leaving >= 0) & (before["least"] < low_enough), before).otherwise(after)
 
     def steps(symbols: Column) -> Column:
         def step(symbol: Column, at: Column) -> Column:
@@ -174,7 +177,8 @@ def _shape_spans(text: Column, rule: int, shape: Shape) -> Column:
 def _entropy_spans(text: Column, rule: int, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     def is_secret(candidate: Column) -> Column:
         allowed = candidate.rlike("|".join(f"(?:{pattern})" for pattern in allow_list)) if allow_list else F.lit(False)
-        return ~allowed & (peak_entropy(candidate, characters.alphabet, characters.window) >= characters.min_bits)
+        bits = peak_entropy(candidate, characters.alphabet, characters.window, enough=characters.min_bits)
+        return ~allowed & (bits >= characters.min_bits)
 
     return _spans(text, characters.pattern, rule, characters.kind, is_secret, F.length)
 
