@@ -82,7 +82,8 @@ def test_score_keys_split_at_the_first_hash(spark):
 def test_exports_come_in_two_layouts(spark):
     start = "U1,,many," + "x," * 28
     lines = ["user_id,item_id", start + "77,1,ignored", start + "1", start[:-1]]
-    split = exports.split_export_lines(lines_of(spark, lines).withColumn("file_name", F.lit("a.csv")))
+    checked = exports.check_lines(lines_of(spark, lines).withColumn("file_name", F.lit("a.csv")))
     columns = ("line_no", "item_id", "age", "like_num", "event_ts", "label")
-    assert rows_of(exports.accepted_events(split), *columns) == [(2, None, None, 0, 77, 1), (3, None, None, 0, None, 1)]
-    assert rows_of(exports.rejected_lines(split), "line_no", "reason") == [(4, "too few fields: 31 of 32")]
+    events = exports.accepted_events(checked)
+    assert rows_of(events, *columns) == [(2, None, None, 0, 77, 1), (3, None, None, 0, None, 1)]
+    assert rows_of(exports.rejected_lines(checked), "line_no", "reason") == [(4, "too few fields: 31 of 32")]
