@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import uniform_draw
 from shelfrank.llm import arrays, corpus
 from shelfrank.operators.grouping import top_k
 
@@ -25,6 +26,7 @@ REFERENCE_BYTES = 1 << 16
 MODEL_BYTES = 1 << 19
 SAMPLED_DOCUMENTS = 900
 
+_SAMPLING_SEED = 5
 _PASSAGE_CHARACTERS = 120
 _LEAST_REFERENCE_BYTES = 1 << 10
 # Besides its place in the reference, a phrase takes about a byte for its length or for an unseen letter.
@@ -49,14 +51,19 @@ def learn_references(
     in all. It is an error if that leaves a language less than a kilobyte.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), *corpus.document_key(), corpus.whole_text())
-    rows = rows.where(F.isnotnull("lang"))
-    share = model_bytes // max(rows.select("lang").distinct().count(), 1)
-    if share < _LEAST_REFERENCE_BYTES:
+    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    most_languages = model_bytes // _LEAST_REFERENCE_BYTES
+    counts = dict(rows.groupBy("lang").count().take(most_languages + 1))
+    if len(counts) > most_languages:
         raise ValueError("there are too many languages for a model of this size")
-    size = min(reference_bytes, share)
-
-    lettered = rows.where(F.col("text").rlike(r"\p{L}"))
-    drawn = top_k(lettered, ["lang"], [F.xxhash64("id_key", "text_key")], sampled_documents)
+    if not counts:
+        return {}
+    size = min(reference_bytes, model_bytes // len(counts))
+
+    # Thinned in the scan to twice the sample, so that no more than that of a language ever meets in one task.
+    chances = F.create_map(*(F.lit(part) for lang, n in counts.items() for part in (lang, 2 * sampled_documents / n)))
+    lots = rows.withColumn("key", F.struct("id_key", "text_key")).withColumn("lot", uniform_draw("key", _SAMPLING_SEED))
+    drawn = top_k(lots.where(F.col("lot") < chances[F.col("lang")]), ["lang"], ["lot"], sampled_documents)
     cut = F.regexp_extract_all("text", F.lit(rf"\p{{L}}.{{0,{_PASSAGE_CHARACTERS}}}\p{{L}}{{0,30}}"), 0)
     shuffled = F.sort_array(F.transform(cut, lambda text: F.struct(F.xxhash64(text).alias("lot"), text.alias("text"))))
     offered = drawn.select("lang", F.posexplode(shuffled["text"]).alias("turn", "passage"))
