@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays, corpus
@@ -99,7 +99,7 @@ def fit_toxicity(
         examples = materialize(_draw_examples(texts, labelled, settings.max_examples))
         terms = _telling_terms(examples, settings)
         idf = _inverse_document_frequencies(texts, terms)
-        counted = materialize(_count_example_terms(examples, terms, settings.max_postings))
+        counted = _count_example_terms(examples, terms, settings.max_postings)
         model = _index_examples(counted.toArrow(), terms, idf, settings.neighbors)
         return _calibrate(model, counted, labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0])
 
@@ -195,6 +195,8 @@ def _inverse_document_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarr
 
 
 def _count_example_terms(examples: DataFrame, terms: pa.Array, max_postings: int) -> DataFrame:
+    """The stored term counts of as many examples, in the order of their lots, as fit each label's half of the index."""
+
     def count(batch: pa.RecordBatch) -> corpus.Columns:
         counts = term_counts(batch["text"], terms)[1]
         return {name: batch[name] for name in ("doc_id", "toxic", "lot")} | {
@@ -202,10 +204,14 @@ def _count_example_terms(examples: DataFrame, terms: pa.Array, max_postings: int
             "counts": arrays.as_lists(counts.weights.astype(np.int32), counts.lengths),
         }
 
-    # Each of these two windows holds at most half of ``max_examples`` rows.
-    postings = F.sum(F.size("terms")).over(Window.partitionBy("toxic").orderBy("lot"))
-    counted = corpus.map_portions(examples, count, _COUNTED).withColumn("postings", postings)
-    return counted.where(F.col("postings") <= max_postings // 2).drop("postings")
+    counted = materialize(corpus.map_portions(examples, count, _COUNTED))
+    sizes = counted.select("toxic", "lot", F.size("terms").alias("postings")).toArrow().sort_by("lot")
+    for toxic in (True, False):
+        own = sizes.filter(pc.field("toxic") == toxic)
+        beyond = own["lot"].to_numpy()[np.cumsum(own["postings"].to_numpy()) > max_postings // 2]
+        if len(beyond):
+            counted = counted.where((F.col("toxic") != toxic) | (F.col("lot") < int(beyond[0])))
+    return counted
 
 
 def _stored_vectors(counted: pa.RecordBatch, idf: np.ndarray) -> SparseVectors:

@@ -51,9 +51,9 @@ def test_planted_insults_are_found_with_evidence(spark):
     rows = [(number, prose(number, 60) + insults.get(number, "")) for number in range(200)] + odd_rows()
     stated = [(number, int(number in insults)) for number in range(200)]
     stated += [(0, 0), (1, 0), (None, 1), (2, None), (999_999, 1), (1000, 0), (1020, 0)]
-    settings = toxicity.ToxicitySettings(max_examples=160)
+    settings = toxicity.ToxicitySettings(max_examples=160, max_postings=480)
     model = toxicity.fit_toxicity(documents(spark, rows), labels(spark, stated), settings)
-    assert (model.toxic.sum(), len(model.toxic)) == (50, 130)
+    assert (model.toxic.sum(), len(model.toxic)) == (40, 120) and len(model.index.examples) == 240
     assert model.idf[model.terms.to_pylist().index("you")] == pytest.approx(np.log((1 + len(rows)) / 51) + 1)
 
     asked = [(1, prose("long", 100_000) + " you grumblyx"), (2, prose("calm", 50)), *odd_rows()]
