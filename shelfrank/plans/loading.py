@@ -82,7 +82,8 @@ class ExportLoader:
 
     def _catch_up_file_list(self) -> None:
         """After a stop between the last two writes of a load, the events say which files went in."""
-        if (tag := self.events.last_tag()) != self.files.last_tag():
+        tag = self.events.last_tag()
+        if tag != self.files.last_tag() or self.events.exists() != self.files.exists():
             self.files.append(_from_other_files(_last_lines(self.events.read()), self.files), tag)
 
 

@@ -146,7 +146,10 @@ class KeyedTable(StoredTable):
         return live
 
     def _list_partitions(self, version: versions.Version, adopt_count: bool) -> dict[int, str]:
-        found = list(filter(None, map(_PARTITION_NAME.fullmatch, filesystem.child_names(self.spark, version.path))))
+        names = filesystem.child_names(self.spark, version.path)
+        if any(name.endswith(".parquet") for name in names):
+            raise ValueError(f"{version.path} is not partitioned by key; build the keyed table in a new folder")
+        found = list(filter(None, map(_PARTITION_NAME.fullmatch, names)))
         if found and adopt_count:
             self._partition_count = int(found[0][1])
         return {int(match[2]): f"{version.path}/{match[0]}" for match in found}
