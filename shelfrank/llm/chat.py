@@ -5,14 +5,17 @@ first. Position ids and the intervals that each turn may attend to make every pa
 what its conversation would alone.
 
 Sorting conversations by their sequence of turns puts them in depth-first order, so a range partitioning
-splits even the commonest opening over many tasks, and each builds bounded trees from a stream.
+splits even the commonest opening over many tasks, and each builds bounded trees from a stream. A conversation
+too large for one row is never gathered: its turns are range-partitioned too, and its tree comes in parts.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
-from itertools import batched, takewhile
+from itertools import groupby, takewhile
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import numpy as np
@@ -23,24 +26,32 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays, corpus
 from shelfrank.llm.vocabulary import Vocabulary
-from shelfrank.operators.grouping import task_count
+from shelfrank.operators.grouping import join_lookup, running_totals, task_count
+from shelfrank.storage.scratch import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 TREE_TOKENS = 16_384
 TREE_CONVERSATIONS = 1024
+ROW_BYTES = 1 << 20
 
 _TREES = (
-    "token_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
+    "token_ids array<int>, position_ids array<bigint>, loss_mask array<boolean>, "
     "turns array<struct<start: int, end: int, parent: int, uses: int, attends: array<struct<start: int, end: int>>>>, "
     "conversations array<struct<conv_id: bigint, last_turn: int>>"
 )
-_READ_BACK = "conv_id bigint, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
+_READ_BACK = (
+    "conv_id bigint, earlier_tokens bigint, turns array<struct<role: string, text: string>>, "
+    "loss_text string, formatted string"
+)
 _FORMATTED_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
-_ROWS_PER_BATCH = 128
+_TEMPLATE_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
+_ROUTING_CHARACTERS = 64
+_BATCH_LENGTH = 1 << 18
 _REMEMBERED_WORDS = 1 << 18
 
 Turn = tuple[str, str]
+Formatter = Callable[[Iterator[pa.RecordBatch]], Iterator[corpus.Columns]]
 
 
 def escape(text: str) -> str:
@@ -59,6 +70,7 @@ def prefix_trees(
     trained_role: str = "assistant",
     tree_tokens: int = TREE_TOKENS,
     tree_conversations: int = TREE_CONVERSATIONS,
+    row_bytes: int = ROW_BYTES,
 ) -> DataFrame:
     """Merge ``(conv_id, turn, role, text)`` rows into trees, one per output row.
 
@@ -72,37 +84,77 @@ def prefix_trees(
     A tree is closed at ``tree_tokens`` or ``tree_conversations``, and the next repeats the shared turns. A
     conversation is one sequence and is never cut, so one that is longer has a tree to itself.
 
+    The tree of a conversation above ``row_bytes`` comes ``in_parts``: rows of whole turns, each closed at
+    ``tree_tokens``. A part's turns also attend to all ``earlier_tokens``, those of the parts before it, and its
+    position ids go on from there. Intervals and turn numbers always count within their row.
+
     A null role or text is empty. Every row is a turn, repeated ones too; null turn numbers come last, and ties
     go by role and then text. Rows without an id form one conversation.
     """
-    spoken = [F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"), corpus.whole_text()]
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *spoken)))
-    whole = rows.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(ordered.alias("turns"))
-    conversations = whole.select(
-        "conv_id",
-        F.col("turns.role").alias("roles"),
-        F.col("turns.text").alias("texts"),
-        F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])).alias("path"),
-    )
-    order = ("path", "conv_id")
-    in_order = conversations.repartitionByRange(task_count(rows), *order).sortWithinPartitions(*order)
+    turns = rows.select(
+        F.col("conv_id").cast("bigint").alias("conv_id"),
+        "turn",
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        corpus.whole_text(),
+    ).withColumn("key", F.struct("conv_id"))
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + _TEMPLATE_BYTES).alias("size")
+    large = materialize(turns.groupBy("key").agg(size).where(F.col("size") > row_bytes).select("key"))
+
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    return corpus.map_batches(in_order, partial(_format, shared, trained_role, tree_tokens, tree_conversations), _TREES)
+    merge = partial(_format, shared, trained_role, tree_tokens, tree_conversations)
+    if large.isEmpty():
+        return _whole_trees(turns, merge)
+    chain = partial(_format_parts, shared, trained_role, tree_tokens)
+    whole = _whole_trees(join_lookup(turns, large, ["key"], "left_anti"), merge)
+    return whole.unionByName(_trees_in_parts(join_lookup(turns, large, ["key"], "left_semi"), chain))
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Recover each conversation from the tokens that its last turn attends to.
 
     Gives ``conv_id``, its ``turns`` of role and text, the ``loss_text`` under the mask and the ``formatted`` string.
+    A tree in parts gives one row for each part, to be taken in the order of ``earlier_tokens``.
     """
     marks = pa.array([TURN_START, TURN_END], pa.binary())
     table = trees.sparkSession.sparkContext.broadcast(pa.concat_arrays([vocabulary.token_table(), marks]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
         rows = (row for batch in batches for tree in batch.to_struct_array() for row in _read_tree(table.value, tree))
-        return _in_batches(rows)
+        return _in_batches(rows, "formatted")
 
-    return corpus.map_batches(trees.select("token_ids", "loss_mask", "turns", "conversations"), read, _READ_BACK)
+    needed = trees.select("token_ids", "loss_mask", "turns", "conversations", "earlier_tokens")
+    return corpus.map_batches(needed, read, _READ_BACK)
+
+
+def _whole_trees(turns: DataFrame, merge: Formatter) -> DataFrame:
+    """Gather conversations of a checked size, and merge them in depth-first order."""
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    whole = turns.groupBy("conv_id").agg(ordered.alias("turns"))
+    conversations = whole.select(
+        "conv_id",
+        F.col("turns.role").alias("roles"),
+        F.col("turns.text").alias("texts"),
+        F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])).alias("path"),
+    )
+    order = ("path", "conv_id")
+    in_order = conversations.repartitionByRange(task_count(turns), *order).sortWithinPartitions(*order)
+    return corpus.map_batches(in_order, merge, _TREES).selectExpr("*", "0L AS earlier_tokens", "false AS in_parts")
+
+
+def _trees_in_parts(turns: DataFrame, chain: Formatter) -> DataFrame:
+    """Format ranges of turns side by side, and then shift each part's positions by the tokens before it."""
+    order = ["conv_id", F.asc_nulls_last("turn"), "role"]
+    # The borders of the ranges are sampled, and stay small if they hold only the start of a text.
+    ranged = turns.repartitionByRange(task_count(turns), *order, F.substring("text", 1, _ROUTING_CHARACTERS))
+    in_order = ranged.sortWithinPartitions(*order, "text").select("conv_id", "role", "text")
+    placement = {"place": F.monotonically_increasing_id(), "tokens": F.size("token_ids")}
+    parts = materialize(corpus.map_batches(in_order, chain, _TREES).withColumns(placement))
+
+    sizes = parts.select(F.col("conversations")[0]["conv_id"].alias("conv_id"), *placement)
+    totals = running_totals(sizes, ["conv_id"], ["place"], ["tokens"])
+    starts = totals.selectExpr("place", "running_tokens - tokens AS earlier_tokens")
+    shifted = F.transform("position_ids", lambda position: position + F.col("earlier_tokens"))
+    return parts.join(starts, "place").withColumns({"position_ids": shifted, "in_parts": F.lit(True)}).drop(*placement)
 
 
 @dataclass
@@ -163,7 +215,7 @@ def _format(
 
     def trees() -> Iterator[_Tree]:
         tree, previous, path = _Tree(), [], []
-        for row in (scalar.as_py() for batch in batches for scalar in batch.to_struct_array()):
+        for row in corpus.each_row(batches):
             turns = list(zip(row["roles"], row["texts"]))
             shared = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(turns, previous))))
             fresh = list(map(encode, turns[shared:]))
@@ -178,7 +230,29 @@ def _format(
         if tree.conversations:
             yield tree
 
-    return _in_batches(map(vars, trees()))
+    return _in_batches(map(vars, trees()), "token_ids")
+
+
+def _format_parts(
+    vocabulary: Broadcast, trained_role: str, max_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[corpus.Columns]:
+    encode = _turn_encoder(vocabulary.value, trained_role)
+
+    def closed(part: _Tree, conv_id: int | None) -> dict:
+        part.add_conversation(conv_id, list(range(len(part.turns))))
+        return vars(part)
+
+    def parts() -> Iterator[dict]:
+        for conv_id, rows in groupby(corpus.each_row(batches), itemgetter("conv_id")):
+            part = _Tree()
+            for token_ids, loss_mask in (encode((row["role"], row["text"])) for row in rows):
+                if part.turns and len(part.token_ids) + len(token_ids) > max_tokens:
+                    yield closed(part, conv_id)
+                    part = _Tree()
+                part.add_turn(len(part.turns) - 1, token_ids, loss_mask)
+            yield closed(part, conv_id)
+
+    return _in_batches(parts(), "token_ids")
 
 
 def _read_tree(token_table: pa.Array, tree: pa.StructScalar) -> Iterator[dict]:
@@ -197,12 +271,22 @@ def _read_tree(token_table: pa.Array, tree: pa.StructScalar) -> Iterator[dict]:
         under_mask = (run for span in seen for run in trained[slice(*np.searchsorted(trained[:, 0], span))])
         yield {
             "conv_id": conversation["conv_id"],
+            "earlier_tokens": tree["earlier_tokens"].as_py(),
             "turns": [(unquote(role), unescape(said)) for role, said in _FORMATTED_TURN.findall(formatted)],
             "loss_text": "".join(unescape(spelled(*run)) for run in under_mask),
             "formatted": formatted,
         }
 
 
-def _in_batches(rows: Iterable[dict]) -> Iterator[corpus.Columns]:
-    for batch in batched(rows, _ROWS_PER_BATCH):
-        yield {name: [row[name] for row in batch] for name in batch[0]}
+def _in_batches(rows: Iterable[dict], sized_by: str) -> Iterator[corpus.Columns]:
+    """Turn rows into columns whenever the values of one of them have reached a batch's length."""
+    columns, length = defaultdict(list), 0
+    for row in rows:
+        for name, value in row.items():
+            columns[name].append(value)
+        length += len(row[sized_by])
+        if length >= _BATCH_LENGTH:
+            yield columns
+            columns, length = defaultdict(list), 0
+    if columns:
+        yield columns

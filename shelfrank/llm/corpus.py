@@ -92,6 +92,11 @@ def map_portions(
     return map_batches(rows, lambda batches: map(step, in_portions(batches, sized_by, limit)), schema)
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches as Python values, converted one at a time."""
+    return (scalar.as_py() for batch in batches for scalar in batch.to_struct_array())
+
+
 def in_portions(batches: Iterable[pa.RecordBatch], sized_by: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the strings or lists in one column add up to at most ``limit``, or are one row."""
     for batch in batches:

@@ -3,17 +3,28 @@
 Texts, token lists and spans are reduced to counts and SHA-256 digests, so that runs are cheap to compare.
 """
 
-from itertools import cycle
+import hashlib
+from collections import Counter
+from collections.abc import Iterator
+from itertools import cycle, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import bpe, chat, embeddings, language, mixing, quality, secret_scan, simhash, substrings, toxicity
-from shelfrank.llm.corpus import read_corpus_table
+from shelfrank.llm.corpus import Columns, each_row, map_batches, read_corpus_table
 from shelfrank.llm.vocabulary import Vocabulary
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+_CHAT_TEXTS = ("turns", "loss")
+_CHAT_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+_CHAT_DIGESTS = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+)
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity with its evidence, learned from four fifths of the labels."""
@@ -99,20 +110,41 @@ def tokens_with_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFra
     )
 
 
-def chat_digests(turn_rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def chat_digests(turn_rows: DataFrame, vocabulary: Vocabulary, row_bytes: int = chat.ROW_BYTES) -> DataFrame:
     """Format conversations as prefix trees, and digest the turns and the trained text that are read back from them."""
-    read_back = chat.read_conversations(chat.prefix_trees(turn_rows, vocabulary), vocabulary)
+    trees = chat.prefix_trees(turn_rows, vocabulary, row_bytes=row_bytes)
+    whole, parts = (_spelled_chats(trees.where(F.col("in_parts") == split), vocabulary) for split in (False, True))
+    digested = whole.withColumns({f"{name}_sha256": F.sha2(f"{name}_text", 256) for name in _CHAT_TEXTS})
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "earlier_tokens")
+    streamed = map_batches(in_order, _digest_parts, _CHAT_DIGESTS)
+    return digested.select(*streamed.columns).unionByName(streamed)
+
+
+def _spelled_chats(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    return chat.read_conversations(trees, vocabulary).select(
         "conv_id",
+        "earlier_tokens",
+        F.array_join(lines, "").alias("turns_text"),
+        "loss_text",
         F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
 
 
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """SHA-256 cannot be merged from pieces, so a conversation's parts stream through it one after the other."""
+    for conv_id, parts in groupby(each_row(batches), itemgetter("conv_id")):
+        counts, digests = Counter(), {name: hashlib.sha256() for name in _CHAT_TEXTS}
+        for part in parts:
+            counts.update({name: part[name] for name in _CHAT_COUNTS})
+            for name, digest in digests.items():
+                digest.update(part[f"{name}_text"].encode())
+        row = {"conv_id": conv_id, **counts} | {f"{name}_sha256": each.hexdigest() for name, each in digests.items()}
+        yield {name: [value] for name, value in row.items()}
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

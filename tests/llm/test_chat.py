@@ -93,3 +93,33 @@ def test_digests_of_one_conversation_and_of_none(spark, vocabulary):
     formatted = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\né😀<|im_end|>\n"
     assert tuple(digests) == (7, 2, turns, 2, loss, len(formatted))
     assert queries.chat_digests(frame(spark, []), vocabulary).collect() == []
+
+
+def hot_rows():
+    talks = branching(20) | {
+        500: [("assistant" if at % 2 else "user", prose(at, 12)) for at in range(400)],
+        None: [("assistant", text) for text in ODD_TEXTS] * 20,
+    }
+    opening = prose("tie", 40)
+    ties = [(501, turn, "assistant", f"{opening} {at % 7}") for at in range(30) for turn in (None, 3)]
+    return rows_of(talks) + ties
+
+
+def test_the_parts_of_a_large_conversation_add_up_to_its_whole_tree(spark, vocabulary):
+    def trees_of_the_hot_one(**options):
+        trees = chat.prefix_trees(frame(spark, hot_rows()), vocabulary, tree_tokens=500, **options)
+        return trees.where("conversations[0].conv_id = 500").orderBy("earlier_tokens").collect()
+
+    (whole,), parts = trees_of_the_hot_one(), trees_of_the_hot_one(row_bytes=2000)
+    assert not whole.in_parts and all(part.in_parts and len(part.token_ids) <= 500 for part in parts)
+    assert all(part.earlier_tokens == part.position_ids[0] for part in parts)
+    for column in ("token_ids", "position_ids", "loss_mask"):
+        assert [value for part in parts for value in part[column]] == whole[column]
+
+
+def test_digests_do_not_depend_on_which_conversations_come_in_parts(spark, vocabulary, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = frame(spark, hot_rows())
+    expected = sorted(queries.chat_digests(rows, vocabulary).collect(), key=str)
+    for row_bytes in (2000, 0):
+        assert sorted(queries.chat_digests(rows, vocabulary, row_bytes).collect(), key=str) == expected
