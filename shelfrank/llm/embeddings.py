@@ -4,6 +4,9 @@ Each distinct vector is list-decoded to the filters that it passes. Vectors are
 those that meet are verified by their exact cosine. Only ids enter the join; a vector itself follows only to the
 filters that it shares with another. A pair counts in the lowest filter that both pass, so links are counted
 exactly once without ever being shuffled.
+
+Vectors within half the linking angle of one centre all link with each other, by the triangle inequality. In a
+crowded filter they form a family, whose links are counted from its size instead of pair by pair.
 """
 
 from functools import partial
@@ -24,7 +27,9 @@ STRIP_SIZE = 1024
 
 _CONTENT = ["scope", "hash_1", "hash_2"]
 _BUCKET = ["scope", "filter"]
+_FOUND = "node bigint, partners bigint, root bigint"
 _PORTION_VALUES = 1 << 16
+_ROUNDING_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
@@ -74,10 +79,51 @@ def _search(nodes: DataFrame, min_cosine: float, code: ProductCode, strip_size:
     decoded = corpus.map_portions(dealt, partial(_decode, code, min_cosine), schema, "vector", _PORTION_VALUES)
     decoded = materialize(decoded)
 
+    families = materialize(_families(decoded, min_cosine, strip_size))
+    totals = families.groupBy("family").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    within = join_lookup(families, totals, ["family"]).selectExpr("node", "total - copies AS partners", "root")
+
+    known = decoded.join(families.drop("copies"), "node", "left")
+    passed = known.select("node", "scope", "family", F.explode("filters").alias("filter"))
+    filled = tiles.into_tiles(passed, _BUCKET, strip_size).join(decoded.drop("scope"), "node")
+    between = tiles.map_tiles(filled, _BUCKET, partial(_verify, min_cosine), _FOUND)
+    return between.unionByName(within)
+
+
+def _families(decoded: DataFrame, min_cosine: float, strip_size: int) -> DataFrame:
+    """``(node, copies, family)`` of the nodes close to the centre of the most crowded filter that they pass.
+
+    A centre is the mean of one strip. Any other direction would give true links too, only fewer of them.
+    """
     passed = decoded.select("node", "scope", F.explode("filters").alias("filter"))
-    entries = tiles.into_tiles(passed, _BUCKET, strip_size)
-    filled = entries.join(decoded.drop("scope"), "node")
-    return tiles.map_tiles(filled, _BUCKET, partial(_verify, min_cosine), "node bigint, partners bigint, root bigint")
+    crowded = tiles.crowded_strips(passed, _BUCKET, strip_size)
+    vectors = decoded.select("node", "copies", "vector")
+    first_strips = crowded.where("tile = 0").join(vectors, "node")
+    centres = tiles.map_tiles(first_strips, _BUCKET, _centres, "scope bigint, filter bigint, centre array<double>")
+    centres = materialize(centres.withColumn("family", F.monotonically_increasing_id()))
+
+    busiest = F.max(F.struct("bucket_size", "filter"))["filter"].alias("filter")
+    chosen = crowded.groupBy("node", "scope").agg(busiest).join(vectors, "node")
+    offered = join_lookup(chosen, centres, _BUCKET, "inner")
+    schema = "node bigint, copies bigint, family bigint"
+    return corpus.map_portions(offered, partial(_members, min_cosine), schema, "vector", _PORTION_VALUES)
+
+
+def _centres(rows: pa.RecordBatch, tile_sizes: np.ndarray) -> corpus.Columns:
+    starts = arrays.offsets(tile_sizes)[:-1]
+    sums = [_units(rows["vector"].slice(*strip)).sum(axis=0) for strip in zip(starts, tile_sizes)]
+    centres = [total / (np.linalg.norm(total) or 1) for total in sums]
+    return {name: rows[name].take(starts) for name in _BUCKET} | {"centre": centres}
+
+
+def _members(min_cosine: float, batch: pa.RecordBatch) -> corpus.Columns:
+    half_angle_cosine = np.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    lengths, close = arrays.sizes_of(batch["vector"]), np.zeros(len(batch), bool)
+    for length in np.unique(lengths):
+        alike = batch.filter(lengths == length)
+        centres = alike["centre"].flatten().to_numpy().reshape(-1, length)
+        close[lengths == length] = (_units(alike["vector"]) * centres).sum(axis=1) >= half_angle_cosine
+    return {name: batch[name].filter(close) for name in ("node", "copies", "family")}
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -110,6 +156,9 @@ def _verify(min_cosine: float, rows: pa.RecordBatch, tile_sizes: np.ndarray) ->
             pairs.append(start + np.stack([left[first], right[second]]))
 
     left, right = np.concatenate(pairs, axis=1)
+    family = rows["family"].fill_null(-1).to_numpy()
+    uncounted = (family[left] < 0) | (family[left] != family[right])
+    left, right = left[uncounted], right[uncounted]
     partners = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
     linked = np.flatnonzero(partners)
     low, high = tiles.spanning_links(nodes[left], nodes[right])

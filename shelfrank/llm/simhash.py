@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays, corpus, tiles
 from shelfrank.llm.words import Words
+from shelfrank.operators.graph import connected_components
 from shelfrank.operators.grouping import top_k
 from shelfrank.storage.scratch import materialize
 
@@ -30,6 +31,7 @@ HASH_SEED = 42
 STRIP_SIZE = 512
 
 _POSITIONS = range(8)
+_SHARD = ["positions", "values"]
 _PORTION_SHINGLES = 1 << 15
 
 
@@ -76,6 +78,8 @@ def fingerprint_links(
 ) -> DataFrame:
     """``(low, high)`` links that connect distinct fingerprints, the column ``node``, just as all near pairs would.
 
+    Crowded shards are first searched strip by strip. What that connects is a family, and is not compared again.
+
     ``shard_bytes`` only shapes the plan. By default it is the least, from 2 on, at which a shard of evenly
     spread fingerprints fits one strip.
     """
@@ -87,10 +91,16 @@ def fingerprint_links(
         shard_bytes = next(width for width in range(2, 9) if count <= strip_size * 256**width)
     # At least one match must be left for the lists of the index to find.
     choices = shard_positions(matches, min(shard_bytes, matches - 1))
-    entries = nodes.select("node", F.inline(F.array(*map(_shard, choices))))
-    shard = ["positions", "values"]
-    search = partial(_search, matches, max_distance)
-    return tiles.map_tiles(tiles.into_tiles(entries, shard, strip_size), shard, search, "low bigint, high bigint")
+    shards = F.inline(F.array(*map(_shard, choices)))
+
+    def search(tiled: DataFrame) -> DataFrame:
+        needed = tiled.select("node", *_SHARD, "tile", "side")
+        return tiles.map_tiles(needed, _SHARD, partial(_search, matches, max_distance), "low bigint, high bigint")
+
+    stars = connected_components(search(tiles.crowded_strips(nodes.select("node", shards), _SHARD, strip_size)))
+    families = stars.select(F.explode(F.array("low", "high")).alias("node"), F.col("low").alias("family")).distinct()
+    entries = nodes.join(families, "node", "left").select("node", "family", shards)
+    return search(tiles.into_tiles(entries, _SHARD, strip_size)).unionByName(stars)
 
 
 def shard_positions(matches: int, width: int) -> list[tuple[int, ...]]:
@@ -106,7 +116,8 @@ def shard_positions(matches: int, width: int) -> list[tuple[int, ...]]:
 
 def _rooted(documents: DataFrame, shingle: int, max_distance: int) -> DataFrame:
     members = materialize(fingerprints(documents, shingle).withColumnRenamed("fingerprint", "node"))
-    return tiles.with_root(members, fingerprint_links(members.select("node").distinct(), max_distance))
+    nodes = materialize(members.select("node").distinct())
+    return tiles.with_root(members, fingerprint_links(nodes, max_distance))
 
 
 def _shard(positions: tuple[int, ...]) -> Column:

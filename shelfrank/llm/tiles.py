@@ -3,6 +3,9 @@
 Searches run on nodes, each of which stands for all rows with the same content. They deal nodes into buckets
 such that near ones meet. A crowded bucket is cut into strips, and every two strips make one tile of work,
 so no task holds more than two strips of it. Tasks report a spanning forest of their links, never all pairs.
+
+Tiles grow with the square of a crowd of near copies. A search therefore first looks at a crowd strip by strip,
+and names families of nodes that need no comparing among themselves. A bucket's largest family meets only the rest.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,22 +18,47 @@ from pyspark.sql import functions as F
 from shelfrank.llm import arrays, corpus
 from shelfrank.operators.graph import connected_components
 from shelfrank.operators.grouping import join_lookup, spread
+from shelfrank.storage.scratch import materialize
 
+_UNCROWDED_STRIPS = 2
 _PORTION_PAIRS = 1 << 20
 
 
+def crowded_strips(entries: DataFrame, bucket: Sequence[str], strip_size: int) -> DataFrame:
+    """The entries of crowded buckets, each once, with the ``bucket_size`` and their strip as a ``tile`` of its own."""
+    sizes = entries.groupBy(*bucket).agg(F.count("*").alias("bucket_size"))
+    crowded = materialize(sizes.where(F.col("bucket_size") > _UNCROWDED_STRIPS * strip_size).hint("rebalance"))
+    strip = F.pmod(F.xxhash64("node", *bucket), F.ceil(F.col("bucket_size") / strip_size))
+    return join_lookup(entries, crowded, bucket, "inner").withColumns({"tile": strip, "side": F.lit(0).cast("tinyint")})
+
+
 def into_tiles(entries: DataFrame, bucket: Sequence[str], strip_size: int) -> DataFrame:
     """Copy each ``node`` of a bucket to its tiles, adding ``tile`` and ``side``. Lone nodes need no tile.
 
     In a tile of one strip all sides are 0. In a tile of two strips they are -1 and 1, and only nodes of
     different sides are to be compared. Either way, a pair is due where its sides add up to 0.
+
+    Every pair is due exactly once, except for those within the bucket's largest ``family``, which never are.
+    A node whose family is null belongs to none.
     """
-    shared = entries.groupBy(*bucket).count().where("count > 1")
-    strips = shared.select(*bucket, F.ceil(F.col("count") / strip_size).alias("strips"))
-    dealt = join_lookup(entries, strips, bucket, "inner").withColumns(
-        {"own": F.pmod(F.xxhash64("node"), "strips"), "other": F.explode(F.sequence(F.lit(0), F.col("strips") - 1))}
+    families = entries.where(F.isnotnull("family")).groupBy(*bucket, "family").agg(F.count("*").alias("size"))
+    largest = families.groupBy(*bucket).agg(F.max(F.struct("size", "family")).alias("largest"))
+    shared = entries.groupBy(*bucket).count().where("count > 1").join(largest, list(bucket), "left")
+    settled = F.coalesce("largest.size", F.lit(0))
+    open_strips = F.ceil((F.col("count") - settled) / strip_size)
+    layout = shared.where(open_strips > 0).select(
+        *bucket,
+        F.col("largest.family").alias("largest"),
+        open_strips.alias("open_strips"),
+        F.ceil(settled / strip_size).alias("family_strips"),
     )
-    tile = F.least("own", "other") * F.col("strips") + F.greatest("own", "other")
+
+    in_family, strips = F.col("family") == F.col("largest"), F.col("open_strips") + F.col("family_strips")
+    lot = F.xxhash64("node")
+    own = F.when(in_family, F.col("open_strips") + F.pmod(lot, "family_strips")).otherwise(F.pmod(lot, "open_strips"))
+    others = F.sequence(F.lit(0), F.when(in_family, F.col("open_strips")).otherwise(strips) - 1)
+    dealt = join_lookup(entries, layout, bucket, "inner").withColumns({"own": own, "other": F.explode(others)})
+    tile = F.least("own", "other") * strips + F.greatest("own", "other")
     side = F.signum(F.col("own") - F.col("other")).cast("tinyint")
     return dealt.select(*entries.columns, tile.alias("tile"), side.alias("side"))
 

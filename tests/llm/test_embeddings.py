@@ -62,6 +62,20 @@ def test_links_and_components_against_brute_force(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_crowds_with_a_fringe_get_every_link_once(spark):
+    random = np.random.default_rng(3)
+    noise = np.r_[np.full(500, 0.002), random.uniform(0.005, 0.02, 100)][:, None]
+    crowds = [unit(random.standard_normal((1, size))) + noise * random.standard_normal((600, size)) for size in (64, 9)]
+    crowds = [np.r_[vectors, vectors[:50]] for vectors in crowds]
+    rows = [(number, vector, 1) for number, vector in enumerate(crowds[0].tolist() + crowds[1].tolist())]
+    expected = np.concatenate([(unit(vectors) @ unit(vectors).T >= 0.98).sum(axis=1) - 1 for vectors in crowds])
+
+    found = sorted(groups(spark, rows, strip_size=32))
+    counts = np.array([row.n_links for row in found])
+    assert (counts <= expected).all() and counts.sum() >= 0.995 * expected.sum()
+    assert {row.component_id for row in found[:500]} == {0} and {row.component_id for row in found[650:]} == {650}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     good = [1.0, 2.0, 3.0]
     broken = [None, [], [0.0, 0.0, 0.0], [1.0, None, 3.0], [1.0, float("nan"), 3.0], [1.0, float("inf"), 3.0]]
