@@ -10,6 +10,7 @@ too large for one row is never gathered: its turns are range-partitioned too, an
 """
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -44,7 +45,6 @@ _READ_BACK = (
     "conv_id bigint, earlier_tokens bigint, turns array<struct<role: string, text: string>>, "
     "loss_text string, formatted string"
 )
-_FORMATTED_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _TEMPLATE_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
 _ROUTING_CHARACTERS = 64
 _BATCH_LENGTH = 1 << 18
@@ -119,8 +119,8 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     table = trees.sparkSession.sparkContext.broadcast(pa.concat_arrays([vocabulary.token_table(), marks]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
-        rows = (row for batch in batches for tree in batch.to_struct_array() for row in _read_tree(table.value, tree))
-        return _in_batches(rows, "formatted")
+        portions = corpus.in_portions(batches, "token_ids", _BATCH_LENGTH)
+        return _in_batches((row for portion in portions for row in _read_trees(table.value, portion)), "formatted")
 
     needed = trees.select("token_ids", "loss_mask", "turns", "conversations", "earlier_tokens")
     return corpus.map_batches(needed, read, _READ_BACK)
@@ -161,18 +161,18 @@ def _trees_in_parts(turns: DataFrame, chain: Formatter) -> DataFrame:
 class _Tree:
     """A tree that grows by conversations in depth-first order, so that only its last path can still branch."""
 
-    token_ids: list[int] = field(default_factory=list)
-    position_ids: list[int] = field(default_factory=list)
-    loss_mask: list[bool] = field(default_factory=list)
+    token_ids: array = field(default_factory=partial(array, "i"))
+    loss_mask: bytearray = field(default_factory=bytearray)
+    turn_positions: list[np.ndarray] = field(default_factory=list)
     turns: list[dict] = field(default_factory=list)
     conversations: list[dict] = field(default_factory=list)
 
-    def add_turn(self, parent: int, token_ids: list[int], loss_mask: list[bool]) -> int:
+    def add_turn(self, parent: int, token_ids: array, loss_mask: bytes) -> int:
         """Append a turn below ``parent``, and return its number."""
         attends = _with_own_tokens(self.turns[parent]) if parent >= 0 else []
         start, position = len(self.token_ids), sum(span["end"] - span["start"] for span in attends)
         self.token_ids += token_ids
-        self.position_ids += range(position, position + len(token_ids))
+        self.turn_positions.append(np.arange(position, position + len(token_ids)))
         self.loss_mask += loss_mask
         self.turns.append({"start": start, "end": len(self.token_ids), "parent": parent, "uses": 0, "attends": attends})
         return len(self.turns) - 1
@@ -183,6 +183,16 @@ class _Tree:
             self.turns[number]["uses"] += 1
         self.conversations.append({"conv_id": conv_id, "last_turn": path[-1]})
 
+    def as_row(self) -> dict:
+        """The finished tree's values by column."""
+        return {
+            "token_ids": np.frombuffer(self.token_ids, np.int32),
+            "position_ids": np.concatenate(self.turn_positions),
+            "loss_mask": np.frombuffer(self.loss_mask, bool),
+            "turns": self.turns,
+            "conversations": self.conversations,
+        }
+
 
 def _with_own_tokens(turn: dict) -> list[dict]:
     """The intervals that a turn attends to, and its own; adjacent ones are joined."""
@@ -192,18 +202,21 @@ def _with_own_tokens(turn: dict) -> list[dict]:
     return [*attends, {"start": turn["start"], "end": turn["end"]}]
 
 
-def _turn_encoder(vocabulary: Vocabulary, trained_role: str) -> Callable[[Turn], tuple[list[int], list[bool]]]:
-    """A function from a turn to its token ids and their loss mask."""
+def _turn_encoder(vocabulary: Vocabulary, trained_role: str) -> Callable[[Turn], tuple[array, bytes]]:
+    """A function from a turn to its token ids and their loss mask, which has a byte for each."""
     start_id = max(vocabulary.ranks.values()) + 1
-    merge = lru_cache(_REMEMBERED_WORDS)(lambda word: tuple(vocabulary.merge(word.encode())))
+    merge = lru_cache(_REMEMBERED_WORDS)(lambda word: array("i", vocabulary.merge(word.encode())).tobytes())
 
-    def ids_of(text: str) -> list[int]:
-        return [token for word in vocabulary.split(text) for token in merge(word)]
+    def ids_of(text: str) -> array:
+        return array("i", b"".join(map(merge, vocabulary.split(text))))
 
-    def encode(turn: Turn) -> tuple[list[int], list[bool]]:
+    head_of = lru_cache(lambda role: array("i", [start_id]) + ids_of(quote(role) + "\n"))
+    foot = array("i", [start_id + 1]) + ids_of("\n")
+
+    def encode(turn: Turn) -> tuple[array, bytes]:
         role, text = turn
-        head, body, foot = [start_id, *ids_of(quote(role) + "\n")], ids_of(escape(text)), [start_id + 1, *merge("\n")]
-        return head + body + foot, [False] * len(head) + [role == trained_role] * len(body) + [False] * len(foot)
+        head, body = head_of(role), ids_of(escape(text))
+        return head + body + foot, bytes(len(head)) + bytes([role == trained_role]) * len(body) + bytes(len(foot))
 
     return encode
 
@@ -230,7 +243,7 @@ def _format(
         if tree.conversations:
             yield tree
 
-    return _in_batches(map(vars, trees()), "token_ids")
+    return _in_batches(map(_Tree.as_row, trees()), "token_ids")
 
 
 def _format_parts(
@@ -240,7 +253,7 @@ def _format_parts(
 
     def closed(part: _Tree, conv_id: int | None) -> dict:
         part.add_conversation(conv_id, list(range(len(part.turns))))
-        return vars(part)
+        return part.as_row()
 
     def parts() -> Iterator[dict]:
         for conv_id, rows in groupby(corpus.each_row(batches), itemgetter("conv_id")):
@@ -255,27 +268,36 @@ def _format_parts(
     return _in_batches(parts(), "token_ids")
 
 
-def _read_tree(token_table: pa.Array, tree: pa.StructScalar) -> Iterator[dict]:
-    tokens = token_table.take(tree["token_ids"].values)
+def _read_trees(token_table: pa.Array, trees: pa.RecordBatch) -> Iterator[dict]:
+    """Spell the tokens of all trees at once, end to end, and cut each conversation out of that."""
+    tokens = token_table.take(trees["token_ids"].flatten())
     text, bounds = arrays.content(tokens), arrays.offsets(arrays.sizes_of(tokens))
-    mask, turns = tree["loss_mask"].values.to_numpy(zero_copy_only=False), tree["turns"].as_py()
+    mask = trees["loss_mask"].flatten().to_numpy(zero_copy_only=False)
     starts, lengths = arrays.runs(mask)
     trained = np.c_[starts, starts + lengths][mask[starts]]
 
     def spelled(start: int, end: int) -> str:
         return text[bounds[start] : bounds[end]].decode()
 
-    for conversation in tree["conversations"].as_py():
-        seen = [(span["start"], span["end"]) for span in _with_own_tokens(turns[conversation["last_turn"]])]
-        formatted = "".join(spelled(*span) for span in seen)
-        under_mask = (run for span in seen for run in trained[slice(*np.searchsorted(trained[:, 0], span))])
-        yield {
-            "conv_id": conversation["conv_id"],
-            "earlier_tokens": tree["earlier_tokens"].as_py(),
-            "turns": [(unquote(role), unescape(said)) for role, said in _FORMATTED_TURN.findall(formatted)],
-            "loss_text": "".join(unescape(spelled(*run)) for run in under_mask),
-            "formatted": formatted,
-        }
+    outlines = trees.select(["turns", "conversations", "earlier_tokens"]).to_pylist()
+    for tree, first in zip(outlines, arrays.offsets(arrays.sizes_of(trees["token_ids"]))):
+        for conversation in tree["conversations"]:
+            path = _with_own_tokens(tree["turns"][conversation["last_turn"]])
+            seen = [(first + span["start"], first + span["end"]) for span in path]
+            formatted = "".join(spelled(*span) for span in seen)
+            under_mask = (run for span in seen for run in trained[slice(*np.searchsorted(trained[:, 0], span))])
+            yield {
+                "conv_id": conversation["conv_id"],
+                "earlier_tokens": tree["earlier_tokens"],
+                "turns": [(unquote(role), unescape(said)) for role, said in _split_turns(formatted)],
+                "loss_text": "".join(unescape(spelled(*run)) for run in under_mask),
+                "formatted": formatted,
+            }
+
+
+def _split_turns(formatted: str) -> Iterator[list[str]]:
+    """The quoted role and the escaped text of each turn."""
+    return (turn.removesuffix(f"{TURN_END}\n").split("\n", 1) for turn in formatted.split(TURN_START)[1:])
 
 
 def _in_batches(rows: Iterable[dict], sized_by: str) -> Iterator[corpus.Columns]:
