@@ -79,25 +79,24 @@ def _search(nodes: DataFrame, min_cosine: float, code: ProductCode, strip_size:
     decoded = corpus.map_portions(dealt, partial(_decode, code, min_cosine), schema, "vector", _PORTION_VALUES)
     decoded = materialize(decoded)
 
-    families = materialize(_families(decoded, min_cosine, strip_size))
+    passed = tiles.shared_entries(decoded.select("node", "scope", F.explode("filters").alias("filter")), _BUCKET)
+    families = materialize(_families(tiles.crowded_strips(passed, _BUCKET, strip_size), decoded, min_cosine))
     totals = families.groupBy("family").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
     within = join_lookup(families, totals, ["family"]).selectExpr("node", "total - copies AS partners", "root")
 
-    known = decoded.join(families.drop("copies"), "node", "left")
-    passed = known.select("node", "scope", "family", F.explode("filters").alias("filter"))
-    filled = tiles.into_tiles(passed, _BUCKET, strip_size).join(decoded.drop("scope"), "node")
+    entries = passed.join(families.drop("copies"), "node", "left")
+    filled = tiles.into_tiles(entries, _BUCKET, strip_size).join(decoded.drop("scope"), "node")
     between = tiles.map_tiles(filled, _BUCKET, partial(_verify, min_cosine), _FOUND)
     return between.unionByName(within)
 
 
-def _families(decoded: DataFrame, min_cosine: float, strip_size: int) -> DataFrame:
+def _families(crowded: DataFrame, decoded: DataFrame, min_cosine: float) -> DataFrame:
     """``(node, copies, family)`` of the nodes close to the centre of the most crowded filter that they pass.
 
     A centre is the mean of one strip. Any other direction would give true links too, only fewer of them.
     """
-    passed = decoded.select("node", "scope", F.explode("filters").alias("filter"))
-    crowded = tiles.crowded_strips(passed, _BUCKET, strip_size)
-    vectors = decoded.select("node", "copies", "vector")
+    # Once stored, crowds are known to be few, and no vector is shuffled just to find that it is in none.
+    crowded, vectors = materialize(crowded), decoded.select("node", "copies", "vector")
     first_strips = crowded.where("tile = 0").join(vectors, "node")
     centres = tiles.map_tiles(first_strips, _BUCKET, _centres, "scope bigint, filter bigint, centre array<double>")
     centres = materialize(centres.withColumn("family", F.monotonically_increasing_id()))

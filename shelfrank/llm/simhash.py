@@ -91,16 +91,15 @@ def fingerprint_links(
         shard_bytes = next(width for width in range(2, 9) if count <= strip_size * 256**width)
     # At least one match must be left for the lists of the index to find.
     choices = shard_positions(matches, min(shard_bytes, matches - 1))
-    shards = F.inline(F.array(*map(_shard, choices)))
+    entries = tiles.shared_entries(nodes.select("node", F.inline(F.array(*map(_shard, choices)))), _SHARD)
 
     def search(tiled: DataFrame) -> DataFrame:
         needed = tiled.select("node", *_SHARD, "tile", "side")
         return tiles.map_tiles(needed, _SHARD, partial(_search, matches, max_distance), "low bigint, high bigint")
 
-    stars = connected_components(search(tiles.crowded_strips(nodes.select("node", shards), _SHARD, strip_size)))
+    stars = connected_components(search(tiles.crowded_strips(entries, _SHARD, strip_size)))
     families = stars.select(F.explode(F.array("low", "high")).alias("node"), F.col("low").alias("family")).distinct()
-    entries = nodes.join(families, "node", "left").select("node", "family", shards)
-    return search(tiles.into_tiles(entries, _SHARD, strip_size)).unionByName(stars)
+    return search(tiles.into_tiles(entries.join(families, "node", "left"), _SHARD, strip_size)).unionByName(stars)
 
 
 def shard_positions(matches: int, width: int) -> list[tuple[int, ...]]:

@@ -24,16 +24,21 @@ _UNCROWDED_STRIPS = 2
 _PORTION_PAIRS = 1 << 20
 
 
-def crowded_strips(entries: DataFrame, bucket: Sequence[str], strip_size: int) -> DataFrame:
-    """The entries of crowded buckets, each once, with the ``bucket_size`` and their strip as a ``tile`` of its own."""
+def shared_entries(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Store the entries that are not alone in their bucket, with its ``bucket_size``."""
     sizes = entries.groupBy(*bucket).agg(F.count("*").alias("bucket_size"))
-    crowded = materialize(sizes.where(F.col("bucket_size") > _UNCROWDED_STRIPS * strip_size).hint("rebalance"))
+    return materialize(join_lookup(entries, sizes.where("bucket_size > 1"), bucket, "inner"))
+
+
+def crowded_strips(entries: DataFrame, bucket: Sequence[str], strip_size: int) -> DataFrame:
+    """The ``shared_entries`` of crowded buckets, each once, with their strip as a ``tile`` of its own."""
+    crowded = entries.where(F.col("bucket_size") > _UNCROWDED_STRIPS * strip_size)
     strip = F.pmod(F.xxhash64("node", *bucket), F.ceil(F.col("bucket_size") / strip_size))
-    return join_lookup(entries, crowded, bucket, "inner").withColumns({"tile": strip, "side": F.lit(0).cast("tinyint")})
+    return crowded.withColumns({"tile": strip, "side": F.lit(0).cast("tinyint")})
 
 
 def into_tiles(entries: DataFrame, bucket: Sequence[str], strip_size: int) -> DataFrame:
-    """Copy each ``node`` of a bucket to its tiles, adding ``tile`` and ``side``. Lone nodes need no tile.
+    """Copy each of the ``shared_entries`` to the tiles of its bucket, adding ``tile`` and ``side``.
 
     In a tile of one strip all sides are 0. In a tile of two strips they are -1 and 1, and only nodes of
     different sides are to be compared. Either way, a pair is due where its sides add up to 0.
@@ -43,24 +48,17 @@ def into_tiles(entries: DataFrame, bucket: Sequence[str], strip_size: int) -> Da
     """
     families = entries.where(F.isnotnull("family")).groupBy(*bucket, "family").agg(F.count("*").alias("size"))
     largest = families.groupBy(*bucket).agg(F.max(F.struct("size", "family")).alias("largest"))
-    shared = entries.groupBy(*bucket).count().where("count > 1").join(largest, list(bucket), "left")
-    settled = F.coalesce("largest.size", F.lit(0))
-    open_strips = F.ceil((F.col("count") - settled) / strip_size)
-    layout = shared.where(open_strips > 0).select(
-        *bucket,
-        F.col("largest.family").alias("largest"),
-        open_strips.alias("open_strips"),
-        F.ceil(settled / strip_size).alias("family_strips"),
-    )
-
-    in_family, strips = F.col("family") == F.col("largest"), F.col("open_strips") + F.col("family_strips")
-    lot = F.xxhash64("node")
-    own = F.when(in_family, F.col("open_strips") + F.pmod(lot, "family_strips")).otherwise(F.pmod(lot, "open_strips"))
-    others = F.sequence(F.lit(0), F.when(in_family, F.col("open_strips")).otherwise(strips) - 1)
-    dealt = join_lookup(entries, layout, bucket, "inner").withColumns({"own": own, "other": F.explode(others)})
+    settled, in_family = F.coalesce("largest.size", F.lit(0)), F.col("family") == F.col("largest.family")
+    open_strips, family_strips = F.ceil((F.col("bucket_size") - settled) / strip_size), F.ceil(settled / strip_size)
+    strips, lot = open_strips + family_strips, F.xxhash64("node")
+
+    own = F.when(in_family, open_strips + F.pmod(lot, family_strips)).otherwise(F.pmod(lot, open_strips))
+    others = F.sequence(F.lit(0), F.when(in_family, open_strips).otherwise(strips) - 1)
+    unsettled = join_lookup(entries, largest, bucket).where(open_strips > 0)
+    dealt = unsettled.withColumns({"own": own, "other": F.explode(others)})
     tile = F.least("own", "other") * strips + F.greatest("own", "other")
     side = F.signum(F.col("own") - F.col("other")).cast("tinyint")
-    return dealt.select(*entries.columns, tile.alias("tile"), side.alias("side"))
+    return dealt.select(*entries.drop("bucket_size").columns, tile.alias("tile"), side.alias("side"))
 
 
 def map_tiles(

@@ -6,9 +6,13 @@ from itertools import combinations
 from shelfrank.llm import tiles
 
 
+def entries_of(spark, count, bucket, family="NULL"):
+    nodes = spark.range(count).selectExpr("id AS node", f"{bucket} AS bucket", f"CAST({family} AS int) AS family")
+    return tiles.shared_entries(nodes, ["bucket"])
+
+
 def test_each_pair_outside_the_largest_family_is_due_once(spark):
-    family = "CASE WHEN id < 40 THEN 1 WHEN id < 60 THEN 2 END AS family"
-    entries = spark.range(90).selectExpr("id AS node", "id % 2 AS bucket", family)
+    entries = entries_of(spark, 90, "id % 2", "CASE WHEN id < 40 THEN 1 WHEN id < 60 THEN 2 END")
     members = defaultdict(list)
     for row in sorted(tiles.into_tiles(entries, ["bucket"], 4).collect(), key=lambda row: row.node):
         members[row.bucket, row.tile].append(row)
@@ -18,13 +22,13 @@ def test_each_pair_outside_the_largest_family_is_due_once(spark):
 
 
 def test_the_tiles_of_a_family_grow_with_its_size_only(spark):
-    entries = spark.range(20_000).selectExpr("id AS node", "0 AS bucket", "IF(id >= 10, 1, NULL) AS family")
+    entries = entries_of(spark, 20_000, "0", "IF(id >= 10, 1, NULL)")
     assert tiles.into_tiles(entries, ["bucket"], 100).count() == 19_990 + 10 * 201
-    assert tiles.into_tiles(entries.where("family = 1"), ["bucket"], 100).isEmpty()
+    assert tiles.into_tiles(entries_of(spark, 20_000, "0", "1"), ["bucket"], 100).isEmpty()
 
 
 def test_only_crowded_buckets_are_dealt_into_strips(spark):
-    entries = spark.range(1100).selectExpr("id AS node", "IF(id < 1000, 0, id) AS bucket")
+    entries = entries_of(spark, 1100, "IF(id < 1000, 0, id DIV 2)")
     strips = tiles.crowded_strips(entries, ["bucket"], 100).collect()
     assert sorted(row.node for row in strips) == list(range(1000))
     assert max(Counter(row.tile for row in strips).values()) < 150
