@@ -67,6 +67,7 @@ def number_in_reading_order(scan: DataFrame, name: str) -> DataFrame:
     )
     blocks = placed.groupBy(*block).agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
     shift = F.sum("rows").over(Window.orderBy(*block)) - F.col("last_place")
-    shifted = placed.join(blocks.select(*block, shift.alias("_shift")), block, "left")
+    # Once stored, the shifts are known to be few, and go to the rows instead of having all rows shuffled to them.
+    shifted = placed.join(materialize(blocks.select(*block, shift.alias("_shift"))), block, "left")
     known_shift = F.coalesce("_shift", F.raise_error("the input files were split differently in two passes"))
     return materialize(shifted.select((F.col("_place") + known_shift).alias(name), *scan.columns))

@@ -12,7 +12,8 @@ from shelfrank.schemas import FACT_COLUMNS
 from shelfrank.sources import datasets, films
 from shelfrank.sources.lines import read_numbered_lines
 from shelfrank.sources.scores import read_score_files
-from tests.builders import rows_of, write_film_files
+from shelfrank.storage.scratch import materialize
+from tests.builders import final_plan, rows_of, write_film_files
 
 
 def test_latin_1_lines_are_numbered_in_order_across_blocks(spark, tmp_path, settings):
@@ -29,6 +30,18 @@ def test_files_are_numbered_by_name_and_not_by_size(spark, tmp_path):
     assert rows_of(numbered, "line_no", "line") == [(1, "first"), (2, "second"), (3, "third")]
 
 
+def test_lines_are_numbered_without_being_shuffled(spark, tmp_path, monkeypatch):
+    def materialize_and_note(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    plans = []
+    monkeypatch.setattr("shelfrank.sources.lines.materialize", materialize_and_note)
+    (tmp_path / "large.txt").write_text(("x" * 999 + "\n") * 15_000)
+    assert read_numbered_lines(spark, tmp_path).count() == 15_000
+    assert "BroadcastHashJoin" in plans[-1] and "hashpartitioning" not in plans[-1]
+
+
 def test_the_fact_table_from_files_equals_that_from_tables_and_survives_csv(spark, small_data, tmp_path):
     write_film_files(small_data, tmp_path / "raw")
     expected = [row[1:] for row in rows_of(ingestion.build_fact_table(spark, small_data))]
