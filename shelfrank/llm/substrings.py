@@ -7,6 +7,10 @@ scheme comes from k-mer counting (Deorowicz et al., "KMC 2", 2015).
 
 Two things keep buckets small however skewed the corpus is. Equal super-k-mers of a batch are settled before the
 shuffle, and the windows of a very common minimiser are dealt by their own hashes. Neither changes the result.
+
+What a portion of text sends to one bucket travels as one parcel. The larger the corpus, the more buckets there are
+and the less a parcel holds, so parcels are coded against what all of them share: a compression dictionary, and
+the widths of their numbers.
 """
 
 from collections.abc import Iterator
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm import arrays, corpus
 from shelfrank.llm.words import Words, repeated_windows, window_hashes
 from shelfrank.operators.grouping import task_count
+from shelfrank.storage.scratch import materialize, scratch_scope
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
@@ -30,7 +35,7 @@ BUCKET_BYTES = 8 << 20
 
 _PLACE = ("id_key", "text_key", "start")
 _NUMBERS = (*_PLACE, "windows")
-_PARCELS = "bucket bigint, id_key binary, text_key binary, start binary, windows binary, strings binary"
+_PARCELS = "bucket bigint, numbers binary, strings binary"
 _SPANS = "id_key bigint, text_key bigint, start bigint, end bigint"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, "
@@ -41,6 +46,10 @@ _PARCELLED_TEXT_BYTES = 4 << 20
 _USUAL_WORD_BYTES = 6
 _PROBE_ONE_IN = 256
 _MOST_COMMON_MINIMISERS = 1_000_000
+_SAMPLE_STRINGS = 20_000
+_SAMPLE_STRING_BYTES = 1024
+_DICTIONARY_BYTES = 256 << 10
+_SAMPLE_BYTES_PER_DICTIONARY_BYTE = 12
 
 
 def remove_repeated_passages(
@@ -63,13 +72,22 @@ def remove_repeated_passages(
         raise ValueError("windows and minimisers need at least one word")
     shape = _Shape(window, min(minimiser, window))
     texts = documents.select(corpus.doc_id(), *corpus.document_key(), corpus.whole_text())
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    text_bytes, widths = _measure(texts, shape)
+    if not widths["text_key"]:
+        texts = texts.withColumn("text_key", F.lit(0).cast("bigint"))
     buckets = max(int(text_bytes * shape.growth / bucket_bytes), task_count(texts))
-    common = texts.sparkSession.sparkContext.broadcast(_common_minimisers(texts, shape, bucket_bytes))
-
-    parcels = corpus.map_batches(texts, partial(_parcels, shape, common, buckets), _PARCELS)
+    spark = texts.sparkSession
+    with scratch_scope(spark, "probe"):
+        probe = materialize(_probe(texts, shape))
+        common = spark.sparkContext.broadcast(_common_minimisers(probe, shape, bucket_bytes))
+        packing = spark.sparkContext.broadcast(_Packing(widths, _dictionary(_sample_strings(probe))))
     build = corpus.batch_builder(_SPANS)
-    spans = parcels.groupBy("bucket").applyInArrow(lambda bucket: pa.table(build(_repeats(window, bucket))), _SPANS)
+
+    def repeats(bucket: pa.Table) -> pa.Table:
+        return pa.table(build(_repeats(window, *packing.value.unpack(bucket))))
+
+    parcels = corpus.map_batches(texts, partial(_parcels, shape, common, packing, buckets), _PARCELS)
+    spans = parcels.groupBy("bucket").applyInArrow(repeats, _SPANS)
     removals = spans.groupBy("id_key", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = texts.join(removals, ["id_key", "text_key"], "left").select("doc_id", "text", "spans")
     return corpus.map_portions(marked, _cut_out, _RESULT)
@@ -90,23 +108,100 @@ class _Shape:
         """The mean number of windows in a super-k-mer."""
         return (self.choices + 1) / 2
 
+    @property
+    def most_windows(self) -> int:
+        """The number of windows at which a super-k-mer is cut."""
+        return 4 * self.choices
+
     @property
     def growth(self) -> float:
         """The mean number of super-k-mers that a word is part of."""
         return 1 + (self.window - 1) / self.usual_windows
 
 
-def _common_minimisers(texts: DataFrame, shape: _Shape, bucket_bytes: int) -> np.ndarray:
-    """The minimisers that would fill half a bucket alone. They only steer the routing, so an estimate will do."""
+@dataclass(frozen=True)
+class _Packing:
+    """The code of the parcels: the bytes that each number of a super-k-mer takes, and a dictionary for its string."""
+
+    widths: dict[str, int]
+    dictionary: bytes
+
+    def pack(self, bucket: np.ndarray, found: dict[str, np.ndarray], strings: pa.Array) -> corpus.Columns:
+        """One parcel for each bucket that any of these super-k-mers goes to."""
+        order = np.lexsort((found["id_key"], bucket))
+        firsts, sizes = arrays.runs(bucket[order])
+        numbers = np.stack([found[name][order] for name in _NUMBERS], axis=1).astype("<i8")
+        records = numbers.view(np.uint8)[:, self._used_bytes]
+        compressor = zstandard.ZstdCompressor(dict_data=self._loaded_dictionary, write_dict_id=False)
+        return {
+            "bucket": bucket[order[firsts]],
+            "numbers": [records[first : first + size].tobytes() for first, size in zip(firsts, sizes)],
+            "strings": list(map(compressor.compress, arrays.joined(strings.take(order), sizes, "\n").to_pylist())),
+        }
+
+    def unpack(self, parcels: pa.Table) -> tuple[dict[str, np.ndarray], pa.Array]:
+        """The numbers and the strings of the super-k-mers in one or more parcels."""
+        records = np.frombuffer(b"".join(parcels["numbers"].to_pylist()), np.uint8).reshape(-1, self._used_bytes.sum())
+        numbers = np.zeros((len(records), len(self._used_bytes)), np.uint8)
+        numbers[:, self._used_bytes] = records
+        decompressor = zstandard.ZstdDecompressor(self._loaded_dictionary)
+        lines = b"\n".join(map(decompressor.decompress, parcels["strings"].to_pylist()))
+        return dict(zip(_NUMBERS, numbers.view("<i8").T)), pa.array(lines.split(b"\n"), pa.large_binary())
+
+    @property
+    def _used_bytes(self) -> np.ndarray:
+        return np.concatenate([np.arange(8) < self.widths[name] for name in _NUMBERS])
 
-    def routes(batch: pa.RecordBatch) -> corpus.Columns:
+    @property
+    def _loaded_dictionary(self) -> zstandard.ZstdCompressionDict | None:
+        return zstandard.ZstdCompressionDict(self.dictionary) if self.dictionary else None
+
+
+def _measure(texts: DataFrame, shape: _Shape) -> tuple[int, dict[str, int]]:
+    """The bytes of all texts, and of each number of a super-k-mer. Where no id repeats, text hashes take none."""
+    size = F.octet_length("text")
+    by_id = texts.groupBy("id_key").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+    figures = by_id.agg(F.sum("size"), F.max("size"), F.min("id_key"), F.max("id_key"), F.max("rows")).first()
+    text_bytes, longest, least_id, greatest_id, rows_per_id = (figure or 0 for figure in figures)
+    bits = {
+        "id_key": 64 if least_id < 0 else greatest_id.bit_length(),
+        "text_key": 64 if rows_per_id > 1 else 0,
+        "start": longest.bit_length(),
+        "windows": shape.most_windows.bit_length(),
+    }
+    return text_bytes, {name: (count + 7) // 8 for name, count in bits.items()}
+
+
+def _probe(texts: DataFrame, shape: _Shape) -> DataFrame:
+    """The super-k-mers of a share of the documents. They only steer routing and coding, so estimates will do."""
+
+    def sent(batch: pa.RecordBatch) -> corpus.Columns:
         found, strings = _super_kmers(shape, np.empty(0, np.uint64), batch)
-        return {"route": found["route"][arrays.sizes_of(strings) > 0].view(np.int64)}
+        spelled = arrays.sizes_of(strings) > 0
+        return {"route": found["route"][spelled].view(np.int64), "string": strings.filter(spelled)}
+
+    drawn = texts.where(F.xxhash64("id_key", "text_key") % _PROBE_ONE_IN == 0)
+    return corpus.map_portions(drawn, sent, "route bigint, string binary", limit=_PARCELLED_TEXT_BYTES)
+
+
+def _sample_strings(probe: DataFrame) -> list[bytes]:
+    short = probe.select("string").where(F.length("string") <= _SAMPLE_STRING_BYTES).distinct()
+    return short.orderBy(F.xxhash64("string")).limit(_SAMPLE_STRINGS).toArrow()["string"].to_pylist()
 
-    probe = texts.where(F.xxhash64("id_key", "text_key") % _PROBE_ONE_IN == 0)
-    counts = corpus.map_portions(probe, routes, "route bigint", limit=_PARCELLED_TEXT_BYTES).groupBy("route").count()
+
+def _dictionary(sample: list[bytes]) -> bytes:
+    """A compression dictionary for strings like these; empty if they are too few to learn from."""
+    size = min(sum(map(len, sample)) // _SAMPLE_BYTES_PER_DICTIONARY_BYTE, _DICTIONARY_BYTES)
+    try:
+        return zstandard.train_dictionary(size, sample, k=64, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
+def _common_minimisers(probe: DataFrame, shape: _Shape, bucket_bytes: int) -> np.ndarray:
+    """The minimisers that would fill half a bucket alone."""
     bytes_per_sighting = _PROBE_ONE_IN * shape.usual_windows * shape.growth * _USUAL_WORD_BYTES
-    crowded = counts.where(F.col("count") * bytes_per_sighting > bucket_bytes / 2)
+    crowded = probe.groupBy("route").count().where(F.col("count") * bytes_per_sighting > bucket_bytes / 2)
     worst = crowded.orderBy(F.desc("count"), "route").limit(_MOST_COMMON_MINIMISERS)
     return np.sort(worst.toArrow()["route"].to_numpy().view(np.uint64))
 
@@ -131,7 +226,7 @@ def _super_kmers(shape: _Shape, common: np.ndarray, batch: pa.RecordBatch) -> tu
     window_counts = words.window_counts(shape.window)
     routes, row = _routes(shape, common, words), arrays.owners(window_counts)
     # Periodic text keeps one minimiser without end, so runs are cut into equal, and thus repeated, pieces.
-    piece = arrays.ranges(0, arrays.runs(routes, row)[1]) // (4 * shape.choices)
+    piece = arrays.ranges(0, arrays.runs(routes, row)[1]) // shape.most_windows
     firsts, windows = arrays.runs(routes, row, piece)
     row, start = row[firsts], arrays.ranges(0, window_counts)[firsts]
 
@@ -158,30 +253,18 @@ def _earliest_and_later(classes: np.ndarray, *place: np.ndarray) -> tuple[np.nda
 
 
 def _parcels(
-    shape: _Shape, common: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
+    shape: _Shape, common: Broadcast, packing: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[corpus.Columns]:
     """Compress the super-k-mers that a portion of text sends to one bucket into a single row."""
     for batch in corpus.in_portions(batches, "text", _PARCELLED_TEXT_BYTES):
         found, strings = _super_kmers(shape, common.value, batch)
-        bucket = (arrays.scramble(found["route"]) % buckets).astype(np.int64)
-        order = np.lexsort((found["id_key"], bucket))
-        firsts, sizes = arrays.runs(bucket[order])
-        groups = [order[first : first + size] for first, size in zip(firsts, sizes)]
-        lines = arrays.joined(strings.take(order), sizes, "\n")
-        yield {
-            "bucket": bucket[order[firsts]],
-            **{name: [arrays.pack_integers(found[name][group]) for group in groups] for name in _NUMBERS},
-            "strings": [zstandard.compress(text.as_py()) for text in lines],
-        }
+        yield packing.value.pack((arrays.scramble(found["route"]) % buckets).astype(np.int64), found, strings)
 
 
-def _repeats(window: int, parcels: pa.Table) -> corpus.Columns:
+def _repeats(window: int, found: dict[str, np.ndarray], strings: pa.Array) -> corpus.Columns:
     """The word spans covered by those windows of a bucket that are not the earliest of their kind."""
-    id_key, text_key, start, windows = (
-        np.concatenate([arrays.unpack_integers(packed) for packed in parcels[name].to_pylist()]) for name in _NUMBERS
-    )
-    lines = b"\n".join(map(zstandard.decompress, parcels["strings"].to_pylist()))
-    words = Words.of(pa.array(lines.split(b"\n"), pa.large_binary()).view(pa.large_string()))
+    id_key, text_key, start, windows = (found[name] for name in _NUMBERS)
+    words = Words.of(strings.view(pa.large_string()))
     window_counts = words.window_counts(window)
     repeated, classes = repeated_windows(words.numbers(), words.window_starts(window), window)
     owner, shift = arrays.owners(window_counts)[repeated], arrays.ranges(0, window_counts)[repeated]

@@ -72,6 +72,31 @@ def test_a_common_minimiser_is_dealt_over_many_routes():
     assert loads(routes[counts > 5])[1].max() < 30
 
 
+@pytest.mark.parametrize("first_id", [0, 250, -40, 2**63 - 1000])
+def test_distinct_ids_of_any_size_order_the_documents(spark, first_id):
+    rows = list(enumerate((text for _, text in reversed(planted_rows())), first_id))
+    assert found(documents(spark, rows)) == brute_force(rows, 20)
+
+
+def test_parcels_stay_small_and_whole_with_a_bucket_for_every_super_kmer():
+    def super_kmers(ids):
+        batch = pa.record_batch({"id_key": ids, "text_key": [0] * len(ids), "text": [prose(n, 400) for n in ids]})
+        return substrings._super_kmers(substrings._Shape(20, 4), np.empty(0, np.uint64), batch)
+
+    def listed(numbers, strings):
+        return sorted(zip(*(numbers[name].tolist() for name in widths), strings.to_pylist()))
+
+    widths = {"id_key": 1, "text_key": 0, "start": 2, "windows": 1}
+    packing = substrings._Packing(widths, substrings._dictionary(super_kmers(range(200, 500))[1].to_pylist()))
+    numbers, strings = super_kmers(range(200))
+    sizes = []
+    for buckets in (50, 2**40):
+        parcels = packing.pack((numbers["route"] % buckets).astype(np.int64), numbers, strings)
+        assert listed(*packing.unpack(pa.table(parcels))) == listed(numbers, strings)
+        sizes.append(sum(map(len, parcels["numbers"] + parcels["strings"])))
+    assert sizes[1] < 1.35 * sizes[0]
+
+
 def test_an_empty_table(spark):
     assert not found(documents(spark, []))
 
