@@ -10,7 +10,7 @@ are never shuffled. Words and ids travel as one compressed parcel per block and
 """
 
 from collections.abc import Iterable, Iterator
-from functools import cache, partial
+from functools import lru_cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -41,6 +41,7 @@ _ENCODED = "doc_id bigint, ids array<int>"
 _BLOCKS_PER_SHELF = 4
 _PORTION_BYTES = 512 << 10
 _PORTION_TOKENS = 256 << 10
+_REMEMBERED_WORDS = 1 << 21
 # This byte never occurs in UTF-8.
 _SEPARATOR = b"\xff"
 
@@ -148,9 +149,12 @@ def _explode_block(vocabulary: Vocabulary, tasks: int, portions: Iterable[pa.Rec
 
 
 def _merge_distinct_words(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
-    """Answer each parcel of words with their ids. The task remembers its share of the corpus's distinct words."""
+    """Answer each parcel of words with their ids. The task remembers its share of the corpus's distinct words.
 
-    @cache
+    Where too few tasks leave it more than it can hold, it forgets the rarest, and merges them again if they return.
+    """
+
+    @lru_cache(_REMEMBERED_WORDS)
     def merged(word: bytes) -> bytes:
         return np.array(vocabulary.value.merge(word), "<i4").tobytes()
 
