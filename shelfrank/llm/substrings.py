@@ -185,8 +185,10 @@ def _probe(texts: DataFrame, shape: _Shape) -> DataFrame:
 
 
 def _sample_strings(probe: DataFrame) -> list[bytes]:
-    short = probe.select("string").where(F.length("string") <= _SAMPLE_STRING_BYTES).distinct()
-    return short.orderBy(F.xxhash64("string")).limit(_SAMPLE_STRINGS).toArrow()["string"].to_pylist()
+    """A bounded draw by hash. It is thinned where it lies, since a limit alone would gather as many from every task."""
+    lot, one_in = F.xxhash64("string"), probe.count() // _SAMPLE_STRINGS + 1
+    drawn = probe.select("string").where((lot % one_in == 0) & (F.length("string") <= _SAMPLE_STRING_BYTES))
+    return [bytes(row["string"]) for row in drawn.distinct().orderBy(lot).take(_SAMPLE_STRINGS)]
 
 
 def _dictionary(sample: list[bytes]) -> bytes:
