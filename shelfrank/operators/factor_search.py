@@ -1,8 +1,9 @@
-"""Each user's items with the largest dot products, at a cost per user that does not grow with the catalogue.
+"""Each user's unheld items with the largest dot products, exactly.
 
 Only the direction of a user's vector decides their order of the items. Users are therefore clustered into a fixed
 number of tastes, every item is scored once against each taste, and a user is scored against the shortlists of
-their nearest tastes. Scores are exact, but an item that is on none of those shortlists is missed.
+their nearest tastes. That only gives a score to beat: ``factor_cells`` then finds every item of the catalogue that
+belongs on the list.
 """
 
 from collections.abc import Iterator
@@ -10,30 +11,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.grouping import join_lookup, number_rows, spread, top_k
+from shelfrank.operators.factor_cells import ITEMS_PER_CELL, as_matrix, exact_lists, row_products
+from shelfrank.operators.grouping import spread, top_k
 from shelfrank.operators.ranking import LIST_LENGTH, best_per_user
 from shelfrank.schemas import PAIR
 from shelfrank.storage.scratch import materialize
 from shelfrank.storage.shipping import ship_library
 
 _CLUSTERING_PASSES = 8
-_PLACES_PER_PAGE = 1024
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """The index has ``tastes`` lists of ``shortlist`` items and is broadcast. A user looks at ``probes`` of them.
 
-    The tastes are fitted on the first ``sampled_users`` users by hash; all users and items are then served.
+    The tastes are fitted on the first ``sampled_users`` users by hash. The whole catalogue is searched in cells of
+    ``cell_size`` items. These settings affect only the speed.
     """
 
     tastes: int = 256
     shortlist: int = 128
     probes: int = 3
     sampled_users: int = 20_000
+    cell_size: int = ITEMS_PER_CELL
 
 
 DEFAULT_SEARCH = SearchSettings()
@@ -53,11 +56,11 @@ class TasteIndex:
     def build(cls, users: DataFrame, items: DataFrame, settings: SearchSettings = DEFAULT_SEARCH) -> "TasteIndex":
         """Index at least one ``(item_id, vector)`` for at least one ``(user_id, vector)``."""
         sample = users.orderBy(F.xxhash64("user_id"), "user_id").limit(settings.sampled_users).toArrow()
-        tastes = _cluster_directions(_matrix(sample["vector"].combine_chunks()), settings.tastes)
+        tastes = _cluster_directions(as_matrix(sample["vector"].combine_chunks()), settings.tastes)
 
         def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (batch.sort_by("item_id") for batch in batches):
-                appeal = tastes @ _matrix(batch["vector"]).T
+                appeal = tastes @ as_matrix(batch["vector"]).T
                 best = np.argsort(-appeal, axis=1, kind="stable")[:, : settings.shortlist]
                 taste = np.repeat(np.arange(len(tastes)), best.shape[1])
                 chosen = batch.take(best.ravel()).append_column("taste", pa.array(taste))
@@ -69,7 +72,7 @@ class TasteIndex:
         listed = top_k(offered, ["taste"], [F.desc("appeal"), "item_id"], settings.shortlist).toArrow().sort_by("taste")
         coded = listed["item_id"].combine_chunks().dictionary_encode()
         numbers = coded.indices.to_numpy()
-        vectors = _matrix(listed["vector"].combine_chunks())[np.unique(numbers, return_index=True)[1]]
+        vectors = as_matrix(listed["vector"].combine_chunks())[np.unique(numbers, return_index=True)[1]]
         return cls(tastes, coded.dictionary, vectors, numbers.reshape(len(tastes), -1), settings.probes)
 
     def probed_items(self, vector: np.ndarray) -> np.ndarray:
@@ -79,9 +82,9 @@ class TasteIndex:
     def best_items(self, users: pa.RecordBatch) -> pa.RecordBatch:
         """``(user_id, item_id, score)`` for each user's best ``depth`` probed items, and any that tie with them."""
         items, scores = [], []
-        for vector, depth in zip(_matrix(users["vector"]), users["depth"].to_numpy()):
+        for vector, depth in zip(as_matrix(users["vector"]), users["depth"].to_numpy()):
             probed = self.probed_items(vector)
-            products = self.vectors[probed] @ vector
+            products = row_products(self.vectors[probed], vector)
             good = products >= np.sort(products)[-min(depth, len(products))]
             items.append(probed[good])
             scores.append(products[good])
@@ -93,10 +96,9 @@ class TasteIndex:
 def best_unheld_items(
     users: DataFrame, items: DataFrame, held: DataFrame, k: int = LIST_LENGTH, settings: SearchSettings = DEFAULT_SEARCH
 ) -> DataFrame:
-    """``(user_id, rank, item_id, score)`` for ``k`` unheld items of each user, or all if there are fewer.
+    """``(user_id, rank, item_id, score)`` for the ``k`` best unheld items of each user, or all if there are fewer.
 
-    A user who holds too much of their shortlists also gets the items of largest norm, as many as they hold and
-    ``k`` more. That always suffices, and costs no more than their own history.
+    The lists are those of scoring every item. The smaller id wins ties.
     """
     if users.isEmpty() or items.isEmpty():
         return held.limit(0).select("user_id", F.lit(1).alias("rank"), "item_id", F.lit(0.0).alias("score"))
@@ -107,19 +109,10 @@ def best_unheld_items(
         lambda batches: map(index.value.best_items, batches), "user_id string, item_id string, score double"
     )
     lists = materialize(best_per_user(probed.join(held, PAIR, "left_anti"), "score", k))
-
-    wanting = materialize(seekers.join(lists.where(F.col("rank") == k), "user_id", "left_anti"))
-    if not wanting.isEmpty():
-        known = held.select(*PAIR).union(lists.select(*PAIR))
-        further = _largest_items(wanting, items).join(known, PAIR, "left_anti")
-        lists = best_per_user(lists.drop("rank").unionByName(further), "score", k)
+    lists = exact_lists(lists, users, items, held, k, index.value.tastes, settings.cell_size)
     return lists.select("user_id", "rank", "item_id", "score")
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def _cluster_directions(vectors: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means, started from the first vectors."""
 
@@ -133,17 +126,3 @@ def _cluster_directions(vectors: np.ndarray, count: int) -> np.ndarray:
         np.add.at(sums, (directions @ centres.T).argmax(axis=1), directions)
         centres = unit(sums)
     return centres
-
-
-def _dot(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, part: total + part)
-
-
-def _largest_items(seekers: DataFrame, items: DataFrame) -> DataFrame:
-    """Score each user against the ``depth`` items of largest norm. A deep search is dealt out by pages."""
-    by_norm = items.select("item_id", F.col("vector").alias("traits"), _dot("vector", "vector").alias("square"))
-    placed = number_rows(by_norm, [], [F.desc("square"), "item_id"], "place")
-    pages = seekers.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_PAGE))))
-    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_PAGE - 1, "depth"))
-    asked = spread(pages, "user_id", "first").withColumn("place", F.explode(places))
-    return join_lookup(asked, placed, ["place"], "inner").select(*PAIR, _dot("vector", "traits").alias("score"))

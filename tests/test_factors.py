@@ -18,6 +18,35 @@ def vectors(spark, kind, matrix):
     return frame(spark, f"{kind}_id string, vector array<double>", [(str(n), row) for n, row in enumerate(matrix)])
 
 
+def assert_exact_search(spark, users, items, held, k, search=factor_search.DEFAULT_SEARCH):
+    ids = np.arange(len(items)).astype(str)
+    expected = []
+    for user, own in enumerate(held):
+        order = np.lexsort((ids, -(items * users[user]).sum(axis=1)))
+        expected += [(str(user), rank, str(item)) for rank, item in enumerate(order[~np.isin(order, own)][:k], 1)]
+    pairs = pairs_of(spark, [(str(user), str(item)) for user, own in enumerate(held) for item in own])
+    frames = vectors(spark, "user", users), vectors(spark, "item", items)
+    found = factor_search.best_unheld_items(*frames, pairs, k, search)
+    assert rows_of(found, "user_id", "rank", "item_id") == sorted(expected)
+
+
+def test_holders_of_their_best_items_get_the_next_best_of_a_large_catalogue(spark):
+    rng = np.random.default_rng(6)
+    users = rng.standard_normal((40, 16))
+    items = rng.standard_normal((40_000, 16)) * rng.lognormal(0, 0.5, (40_000, 1))
+    held = [np.argsort(-(items @ user))[: [0, 125, 400, 3000][n % 4]] for n, user in enumerate(users)]
+    assert_exact_search(spark, users, items, held, 10)
+
+
+def test_a_narrow_index_loses_nothing_with_ties_zero_vectors_and_negative_scores(spark):
+    rng = np.random.default_rng(7)
+    users = np.r_[np.zeros((1, 3)), -np.ones((1, 3)), rng.integers(-4, 5, (38, 3))]
+    items = rng.integers(0, 4, (700, 3)) * 2.0 ** rng.integers(-2, 2, (700, 1))
+    held = [rng.choice(700, [0, 5, 500, 697, 700][n % 5], replace=False) for n in range(len(users))]
+    narrow = factor_search.SearchSettings(tastes=2, shortlist=8, probes=1, cell_size=8)
+    assert_exact_search(spark, users, items, held, 5, narrow)
+
+
 def test_every_list_is_filled_however_much_its_user_holds(spark):
     rng = np.random.default_rng(4)
     users = np.r_[rng.integers(-4, 5, (40, 3)), np.zeros((1, 3))]
