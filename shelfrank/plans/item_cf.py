@@ -159,11 +159,16 @@ def basket_pair_counts(events: DataFrame, basket_size: int = USER_BASKET_SIZE) -
     return baskets.count_pairs(_members(events), size=basket_size)
 
 
-def basket_similarity(events: DataFrame, basket_size: int | None = USER_BASKET_SIZE) -> DataFrame:
-    """The similarity stage, without storing the stages before it. With no ``basket_size``, nothing is cut."""
+def basket_similarity(
+    events: DataFrame, basket_size: int | None = USER_BASKET_SIZE, one_way: bool = False
+) -> DataFrame:
+    """The similarity stage, without storing the stages before it. With no ``basket_size``, nothing is cut.
+
+    Uncut baskets give the pairs for symmetric neighbours, and with ``one_way`` those for one-way neighbours too.
+    """
     totals = implicit.item_totals(implicit.visit_scores(events), "score")
     if basket_size is None:
-        return overlaps.whole_basket_similarity(_members(events), materialize(totals))
+        return overlaps.whole_basket_similarity(_members(events), materialize(totals), one_way=one_way)
     return neighbors.item_similarity(basket_pair_counts(events, basket_size), totals)
 
 
@@ -171,7 +176,8 @@ def unstaged_candidates(
     events: DataFrame, k: int, symmetric: bool = False, basket_size: int | None = USER_BASKET_SIZE
 ) -> DataFrame:
     """Each user's ``k`` best candidates, for callers that have no use for the stages."""
-    nearest = neighbors.top_neighbors(basket_similarity(events, basket_size), symmetric=symmetric)
+    similarity = basket_similarity(events, basket_size, one_way=not symmetric)
+    nearest = neighbors.top_neighbors(similarity, symmetric=symmetric)
     return neighbors.neighbor_candidates(*materialize_all(implicit.implicit_ratings(events), nearest), k=k)
 
 

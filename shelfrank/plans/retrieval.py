@@ -41,15 +41,19 @@ def retrieval_quality(candidates: DataFrame, truth: DataFrame, depths: Sequence[
 def compare_sources(split: DataFrame, depth: int = LIST_LENGTH) -> DataFrame:
     """The ``retrieval_quality`` of every ``source`` of candidates that the library has, on one split.
 
-    All sources see whole histories. 'item_cf' keeps of each item's neighbours those with larger ids.
+    All sources see whole histories. 'item_cf' takes each item's nearest neighbours among the larger ids.
     """
     spark = split.sparkSession
     train, truth = train_and_truth(split)
-    similarity = item_cf.basket_similarity(train, basket_size=None)
-    ratings, nearest = materialize_all(implicit_ratings(train), neighbors.top_neighbors(similarity, symmetric=True))
+    similarity = materialize(item_cf.basket_similarity(train, basket_size=None, one_way=True))
+    ratings, one_way, two_way = materialize_all(
+        implicit_ratings(train),
+        neighbors.top_neighbors(similarity),
+        neighbors.top_neighbors(similarity, symmetric=True),
+    )
     sources = {
-        "item_cf": lambda: neighbors.neighbor_candidates(ratings, nearest.where("item_id < neighbor_id"), k=depth),
-        "item_cf_symmetric": lambda: neighbors.neighbor_candidates(ratings, nearest, k=depth),
+        "item_cf": lambda: neighbors.neighbor_candidates(ratings, one_way, k=depth),
+        "item_cf_symmetric": lambda: neighbors.neighbor_candidates(ratings, two_way, k=depth),
         "latent_factors": lambda: factor_candidates(ratings, depth),
         "popular": lambda: top_up(empty_frame(spark, item_cf.STAGE_SCHEMAS["candidates"]), train, ratings, depth),
     }

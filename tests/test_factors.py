@@ -104,8 +104,7 @@ def test_the_comparison_counts_the_hits_of_each_source(spark, tmp_path):
     data_dir = write_odd_tables(tmp_path)
     train = inputs.train_rows(spark, data_dir)
     no_lists = frame(spark, "user_id string, item_id string, rank int", [])
-    nearest = neighbors.top_neighbors(item_cf.basket_similarity(train, None), symmetric=True)
-    one_way = materialize(nearest.where("item_id < neighbor_id"))
+    one_way = materialize(neighbors.top_neighbors(item_cf.basket_similarity(train, basket_size=train.count())))
     sources = {
         "item_cf": neighbors.neighbor_candidates(implicit_ratings(train), one_way),
         "item_cf_symmetric": item_cf.whole_history_candidates(train, 10),

@@ -3,8 +3,10 @@
 import logging
 import random
 
-from shelfrank.operators import baskets, neighbors, overlaps
-from shelfrank.plans import item_cf
+from pyspark.sql import functions as F
+
+from shelfrank.operators import baskets, neighbors, overlaps, splits
+from shelfrank.plans import item_cf, retrieval
 from tests.builders import frame, log_of, pairs_of, rows_of, visit
 
 
@@ -32,6 +34,28 @@ def test_neighbours_through_many_long_baskets_have_exact_counts_and_high_recall(
     spark.catalog.clearCache()
 
 
+def test_one_way_neighbours_through_two_long_baskets_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "_PLACES_PER_BLOCK", 8)
+    rng = random.Random(3)
+    lengths = [300, 120] + [rng.randint(1, 10) for _ in range(40)]
+    entries = [(str(user), str(n)) for user, size in enumerate(lengths) for n in rng.sample(range(320), size)]
+    members = pairs_of(spark, entries)
+    totals = frame(spark, "item_id string, total bigint", [(str(n), rng.randint(1, 30)) for n in range(5, 320)])
+
+    similarity = overlaps.whole_basket_similarity(members, totals, k=5, longest_paired=40, one_way=True)
+    everything = neighbors.item_similarity(baskets.count_whole_pairs(members), totals)
+    assert rows_of(neighbors.top_neighbors(similarity, 5)) == rows_of(neighbors.top_neighbors(everything, 5))
+    assert similarity.count() < everything.count() / 4
+
+
+def test_the_comparison_finds_a_larger_id_behind_many_nearer_smaller_ones(spark):
+    visits = [visit("collector", f"I{n:03d}", like_num=1) for n in range(600)]
+    train = log_of(spark, [*visits, visit("guest", "I598", like_num=1)]).withColumn("side", F.lit(splits.TRAIN))
+    test = log_of(spark, [visit("guest", "I599", label=1)]).withColumn("side", F.lit(splits.TEST))
+    hits = dict(rows_of(retrieval.compare_sources(train.union(test)), "source", "hits"))
+    assert (hits["item_cf"], hits["item_cf_symmetric"]) == (1, 0)
+
+
 def test_an_item_far_down_a_long_basket_can_be_recommended(spark):
     visits = [visit("collector", f"I{n:03d}", label=1) for n in range(600)]
     log = log_of(spark, [*visits, visit("collector", "I999", like_num=1), visit("guest", "I000", label=1)])
