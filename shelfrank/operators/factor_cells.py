@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.grouping import join_lookup, number_rows, spread
+from shelfrank.operators.grouping import join_lookup, number_rows, tasks_for
 from shelfrank.operators.ranking import best_per_user, with_score_to_beat
 from shelfrank.schemas import PAIR
 from shelfrank.storage.scratch import Passes, materialize
@@ -24,6 +24,7 @@ from shelfrank.storage.shipping import ship_library
 ITEMS_PER_CELL = 256
 
 _USERS_PER_CREW = 512
+_VISITS_PER_TASK = 400_000
 _GRADES_PER_DOUBLING = 2
 _SECTIONS_PER_DOUBLING = 32
 _SECTIONS_PER_WAVE = 64
@@ -81,10 +82,10 @@ def exact_lists(
     held_by_cell = materialize(housed.groupBy("user_id", "cell").agg(F.collect_set("item_id").alias("held")))
 
     def improved(so_far: DataFrame, wave: Wave) -> DataFrame:
-        visits = materialize(wave.visits(with_score_to_beat(users, so_far, "score", k)))
+        visits = materialize(wave.visits(with_score_to_beat(users, so_far, "score", k)).drop("vector"))
         if visits.isEmpty():
             return so_far
-        found = _best_in_cells(visits, cells, held_by_cell, k).unionByName(so_far.drop("rank"))
+        found = _best_in_cells(visits, users, cells, held_by_cell, k).unionByName(so_far.drop("rank"))
         return best_per_user(found.groupBy(*PAIR).agg(F.max("score").alias("score")), "score", k)
 
     passes = Passes()
@@ -144,20 +145,30 @@ def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * right).sum(axis=1)
 
 
-def _best_in_cells(visits: DataFrame, cells: DataFrame, held_by_cell: DataFrame, k: int) -> DataFrame:
-    """``(user_id, item_id, score)`` for at most ``k`` items per visit. A busy cell's visitors come in many crews."""
+def _best_in_cells(visits: DataFrame, users: DataFrame, cells: DataFrame, held_by_cell: DataFrame, k: int) -> DataFrame:
+    """``(user_id, item_id, score)`` for at most ``k`` items per visit. A busy cell's visitors come in many crews.
 
-    def score_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for crew, cell in zip(batch["users"], batch["items"]):
-                yield _best_in_tile(crew.values, cell.values, k)
+    A visit gets its user's vector last, so that the copies of a vector cross a single shuffle.
+    """
+
+    def score_tile(crew: pa.Table, cell: pa.Table) -> pa.Table:
+        if not len(crew):
+            return pa.table([crew["user_id"], crew["user_id"], crew["to_beat"]], [*PAIR, "score"])
+        visitors = crew.to_struct_array().combine_chunks()
+        return pa.Table.from_batches([_best_in_tile(visitors, cell["items"][0].values, k)])
 
     demand = visits.groupBy("cell").agg(F.ceil(F.count("*") / _USERS_PER_CREW).alias("crews"))
-    visitors = join_lookup(visits, demand, ["cell"]).join(held_by_cell, ["user_id", "cell"], "left")
-    grouped = visitors.groupBy("cell", F.pmod(F.xxhash64("user_id"), "crews").alias("crew"))
-    crews = grouped.agg(F.collect_list(F.struct("user_id", "vector", "to_beat", "held")).alias("users"))
-    tiles = join_lookup(spread(crews, "cell", "crew"), cells, ["cell"]).select("users", "items")
-    return tiles.mapInArrow(score_tiles, "user_id string, item_id string, score double")
+    placed = join_lookup(visits, demand, ["cell"]).join(held_by_cell, ["user_id", "cell"], "left")
+    crews = placed.join(users.select("user_id", "vector"), "user_id", "left").select(
+        "cell", F.pmod(F.xxhash64("user_id"), "crews").alias("crew"), "user_id", "vector", "to_beat", "held"
+    )
+    copies = cells.join(demand, "cell").select(
+        F.col("cell").alias("home"), F.explode(F.sequence(F.lit(0), F.col("crews") - 1)).alias("copy"), "items"
+    )
+    tasks = tasks_for(visits, visits.count(), _VISITS_PER_TASK)
+    by_crew = crews.repartition(tasks, "cell", "crew").groupBy("cell", "crew")
+    by_copy = copies.repartition(tasks, "home", "copy").groupBy("home", "copy")
+    return by_crew.cogroup(by_copy).applyInArrow(score_tile, "user_id string, item_id string, score double")
 
 
 def _best_in_tile(users: pa.StructArray, items: pa.StructArray, k: int) -> pa.RecordBatch:
