@@ -1,8 +1,8 @@
-"""A group of users is sent only the neighbours that can reach one of its lists."""
+"""Users are sent only the neighbours that can reach their lists."""
 
-from shelfrank.operators import user_groups
+from shelfrank.operators import neighbors, user_groups
 from shelfrank.operators.parcels import parcels_of
-from tests.builders import frame, rows_of
+from tests.builders import frame, pairs_of, rows_of, shuffled_rows
 
 OWNED = "user_id string, item_id string, is_held boolean"
 EDGES = "item_id string, neighbor_id string, sim double"
@@ -23,3 +23,12 @@ def test_owned_repeated_and_tied_neighbours_do_not_shorten_a_list(spark):
     edges = [("I", "z", None), *[("I", "c", 2.0)] * 5, *(("I", other, 1.0) for other in "hgfedcba")]
     found = user_groups.candidates_by_group(owned, frame(spark, EDGES, edges), 3, groups=2)
     assert rows_of(found) == [("U", "c", 2.0, 1), ("U", "d", 1.0, 2), ("U", "e", 1.0, 3)]
+
+
+def test_a_heavy_user_does_not_have_every_list_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_MOST_ITEMS_OF_GROUPED_USER", 5)
+    edges = [(f"I{n}", f"N{n}-{rank}", 1 / (n + rank), rank) for n in range(1000) for rank in (1, 2, 3)]
+    held = pairs_of(spark, [("guest", f"I{n}") for n in range(10)])
+    found = neighbors.neighbor_candidates(held, frame(spark, f"{EDGES}, rank int", edges), k=3)
+    assert rows_of(found, "rank", "item_id", "cf_score") == [(1, "N0-1", 1.0), (2, "N0-2", 0.5), (3, "N1-1", 0.5)]
+    assert shuffled_rows(found) < 100
