@@ -1,10 +1,14 @@
 """An experiment's passes over the log and the candidates are few and cheap."""
 
+import threading
+
 import pytest
 
-from shelfrank.operators import events, splits
+from shelfrank.operators import classifiers, events, facts, grouping, splits
+from shelfrank.operators.profiles import FEATURES
 from shelfrank.plans import evaluation, experiment
-from tests.builders import final_plan, frame, log_of, rows_of, shuffled_rows, visit
+from shelfrank.plans.training import TrainingData
+from tests.builders import final_plan, frame, log_of, pairs_of, rows_of, shuffled_rows, visit
 
 
 @pytest.fixture
@@ -46,3 +50,61 @@ def test_breakdowns_get_the_scores_of_test_users_without_joining_again(spark, ho
     scores = evaluation.evaluate(holdout, scored.drop("rank"), scored.drop("rank"), scored).test_scores
     assert rows_of(scores) == [(0.75, 1)]
     assert "Join" not in final_plan(scores)
+
+
+def test_ratings_are_shuffled_or_sorted_only_for_lookups_too_large_to_hash(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rated = [(1, "1", "a", 5, 10), (2, "1", "b", 2, 20), (3, "2", "a", 4, 30)]
+    ratings = frame(spark, "line_no bigint, user_id string, item_id string, rating int, event_ts bigint", rated)
+    users = frame(spark, "user_id string, age int, gender int, user_level int", [("1", 40, 1, 2)])
+    movies = frame(spark, "item_id string, title string, category string", [("a", "Title", "Drama")])
+
+    def assert_joined_by(method):
+        fact = facts.build_fact(ratings, users, movies).select("line_no", "age", "price", "category")
+        assert rows_of(fact) == [(1, 40, 81.0, "Drama"), (2, 40, 36.0, "unknown"), (3, 25, 81.0, "Drama")]
+        assert final_plan(fact).count(method) == 2
+
+    assert_joined_by("BroadcastHashJoin")
+    monkeypatch.setattr(grouping, "_MOST_BROADCAST_ROWS", 1)
+    assert_joined_by("ShuffledHashJoin")
+    monkeypatch.setattr(grouping, "_MOST_HASHED_ROWS_PER_TASK", 0)
+    assert_joined_by("SortMergeJoin")
+
+
+def test_pairs_get_their_features_without_a_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data = TrainingData.of_whole_log(log_of(spark, [visit("U", "I", age=30, interaction_rate=2.0, label=1)]))
+    found = data.profiles.add_features(pairs_of(spark, [("U", "I"), ("V", "I"), ("U", None)]))
+    assert rows_of(found, "up_age", "ip_interaction_rate") == [(0.0, 2.0), (30.0, 0.0), (30.0, 2.0)]
+    assert shuffled_rows(found) == 0
+
+
+def test_candidates_are_shuffled_once_to_rank_and_diversify(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = log_of(spark, [visit("V", f"I{n}", category="toys") for n in range(5)])
+    fused = frame(spark, "user_id string, item_id string, fused double", [("U", f"I{n}", 9.0 - n) for n in range(6)])
+    lists = evaluation.final_lists(fused, log)
+    assert [item for _, item in rows_of(lists, "rank", "item_id")] == ["I0", "I1", "I2", "I3", "I5", "I4"]
+    assert shuffled_rows(lists) == 6
+
+
+def test_many_rows_are_fitted_in_turn_and_give_the_same_models(spark, monkeypatch):
+    schema = "row_no bigint, label int, weight double, " + ", ".join(f"{name} double" for name in FEATURES)
+    rows = frame(spark, schema, [(n, int(n % 5 > 2), 1.0, *(n % m for m in range(2, 10))) for n in range(40)])
+    threads, new_estimator = [], classifiers.new_estimator
+
+    def watched(name):
+        estimator = new_estimator(name)
+        fit = estimator.fit
+        estimator.fit = lambda vectors: threads.append(threading.get_ident()) or fit(vectors)
+        return estimator
+
+    def predictions():
+        models = classifiers.fit_classifiers(rows, [classifiers.LOGISTIC, classifiers.FOREST]).values()
+        return [p_buy for model in models for *_, p_buy in rows_of(classifiers.predict(model, rows))]
+
+    side_by_side = predictions()
+    monkeypatch.setattr(classifiers, "new_estimator", watched)
+    monkeypatch.setattr(classifiers, "_MOST_SHARED_ROWS_PER_CORE", 1)
+    assert predictions() == pytest.approx(side_by_side, rel=1e-9)
+    assert threads == [threading.get_ident()] * 2
