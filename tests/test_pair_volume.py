@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import baskets, grouping, neighbors
 from shelfrank.plans.item_cf import STAGE_SCHEMAS
+from shelfrank.storage.scratch import materialize
 from tests.builders import final_plan, frame, pairs_of, rows_of, shuffled_rows
 
 
@@ -72,3 +73,15 @@ def test_totals_are_broadcast_only_up_to_a_bound(spark, settings, monkeypatch):
     monkeypatch.setattr(grouping, "_MOST_BROADCAST_ROWS", 1)
     joined = neighbors.item_similarity(counts, totals)
     assert "Broadcast" not in final_plan(joined) and rows_of(joined) == [("a", "b", 3, 0.5)]
+
+
+def test_pairs_of_a_large_catalogue_are_sorted_once_and_can_still_be_thinned(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(grouping, "_MOST_BROADCAST_ROWS", 1)
+    items = [f"I{n:02}" for n in range(60)]
+    counts = frame(spark, STAGE_SCHEMAS["cooccurrence"], [(*pair, 2) for pair in combinations(items, 2)])
+    totals = frame(spark, STAGE_SCHEMAS["item_totals"], [(item, 4) for item in items])
+    similarity = neighbors.item_similarity(counts, totals)
+    assert rows_of(similarity) == [(*pair, 2, 0.5) for pair in combinations(items, 2)]
+    assert shuffled_rows(neighbors.top_neighbors(materialize(similarity), 1)) == len(items) - 1
+    assert final_plan(similarity).count("SortMergeJoin") == 1
